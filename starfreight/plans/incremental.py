@@ -1,0 +1,82 @@
+"""Incremental merge of newly arrived order lines into an existing star.
+
+Existing members and facts keep their keys and ids.  A tuple first seen in
+the batch becomes a new member numbered after the previous maximum key, in
+order of the smallest batch line carrying it; surviving batch lines become
+facts numbered after the previous maximum id, by line number.  Only the
+batch is parsed, and the new version lists the previous table parts plus the
+new ones, so nothing already written is copied.  Lines already in the star
+(matched by line number) are skipped, so replaying a batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starfreight import schemas
+from starfreight.operators import dimensions as dims
+from starfreight.operators import facts
+from starfreight.operators.clean import clean_order_lines, surviving_lines
+from starfreight.operators.numbering import dense_number
+from starfreight.plans.star import KEYED_LINES, Workspace, commit_star, read_star, star_parts
+from starfreight.sources.storage import new_version
+from starfreight.sources.tables import read_table
+
+
+def _max(df: DataFrame, col: str) -> F.Column:
+    return F.coalesce(df.agg(F.max(col)).scalar(), F.lit(0))
+
+
+def new_members(batch: DataFrame, existing: DataFrame, name: str) -> DataFrame:
+    """Batch tuples of dimension ``name`` that ``existing`` lacks, keyed after its max."""
+    grain, key, renames = dims.DATA_DIMENSIONS[name]
+    groups = batch.groupBy(*grain).agg(F.min("line_no").alias("_first"))
+    dim_cols = [renames.get(c, c) for c in grain]
+    known = existing.select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(dim_cols)])
+    cond = None
+    for i, c in enumerate(grain):
+        part = groups[c].eqNullSafe(known[f"_k_{i}"])
+        cond = part if cond is None else cond & part
+    fresh = groups.join(known, cond, "left_anti")
+    numbered = dense_number(fresh, "_first", key, _max(existing, key))
+    return dims.shape_dimension(name, numbered.select(key, *grain, "_first"))
+
+
+def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
+    """Merge raw batch lines into star ``base_version``; returns the new version."""
+    spark = ws.spark
+    store = ws.star
+    base = read_star(ws, base_version, keyed=True)
+    parts = star_parts(ws, base_version)
+    version = new_version()
+
+    seen = base[KEYED_LINES].select("line_no")
+    batch = surviving_lines(clean_order_lines(batch_raw)).join(seen, "line_no", "left_anti")
+    store.write(version, "_batch", batch)
+    batch = spark.read.schema(schemas.STAGING).parquet(store.path(version, "_batch"))
+
+    merged: dict[str, DataFrame] = {}
+    for name in dims.DATA_DIMENSIONS:
+        part = store.path(version, name)
+        store.write(version, name, new_members(batch, base[name], name))
+        parts[name] = parts[name] + [part]
+        merged[name] = spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(*parts[name])
+
+    category_lookup = read_table(spark, ws.source_dir, "category_lookup")
+    region_lookup = read_table(spark, ws.source_dir, "region_lookup")
+    keyed = facts.number_facts(
+        facts.attach_keys(
+            batch, merged["dim_date"], merged["dim_customer"], merged["dim_product"],
+            merged["dim_shipping_mode"], category_lookup, region_lookup,
+        ),
+        _max(base[KEYED_LINES], "fact_id"),
+    )
+    store.write(version, KEYED_LINES, keyed)
+    parts[KEYED_LINES] = parts[KEYED_LINES] + [store.path(version, KEYED_LINES)]
+    keyed_back = spark.read.parquet(store.path(version, KEYED_LINES))
+    for name, build in facts.FACT_BUILDERS.items():
+        store.write(version, name, build(keyed_back))
+        parts[name] = parts[name] + [store.path(version, name)]
+    commit_star(store, version, parts, {"source": ws.source_dir, "merged_into": base_version})
+    return version
