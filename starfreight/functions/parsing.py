@@ -39,7 +39,7 @@ def null_if_missing(c: Column | str) -> Column:
 
 
 def _part(parts: Column, i: int, default: int | None = None) -> Column:
-    value = F.get(parts, i).cast("int")
+    value = F.get(parts, i).try_cast("int")
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
@@ -47,19 +47,21 @@ def parse_timestamp(c: Column | str) -> Column:
     """Text to a time-zone-free timestamp, or null.
 
     The whole text must have one of the accepted shapes and name a real
-    calendar time; impossible dates such as 2016-13-40 give null.
+    calendar time; impossible dates such as 2016-13-40 give null.  The text
+    is split once and the date fields are picked by shape outside of any
+    branch, so common-subexpression elimination evaluates the split and each
+    shape test once per row.  Missing-value tokens match neither shape.
     """
-    c = null_if_missing(c)
+    c = _col(c)
     parts = F.split(c, "[-/ :]")
-    us = F.try_make_timestamp_ntz(
-        _part(parts, 2), _part(parts, 0), _part(parts, 1),
-        _part(parts, 3, 0), _part(parts, 4, 0), _part(parts, 5, 0),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(parts, 0), _part(parts, 1), _part(parts, 2),
-        _part(parts, 3, 0), _part(parts, 4, 0), _part(parts, 5, 0),
-    )
-    return F.when(c.rlike(US_TIMESTAMP), us).when(c.rlike(ISO_TIMESTAMP), iso)
+    us = c.rlike(US_TIMESTAMP)
+    iso = c.rlike(ISO_TIMESTAMP)
+    year = F.when(us, F.get(parts, 2)).otherwise(F.get(parts, 0)).try_cast("int")
+    month = F.when(us, F.get(parts, 0)).otherwise(F.get(parts, 1)).try_cast("int")
+    day = F.when(us, F.get(parts, 1)).otherwise(F.get(parts, 2)).try_cast("int")
+    made = F.try_make_timestamp_ntz(
+        year, month, day, _part(parts, 3, 0), _part(parts, 4, 0), _part(parts, 5, 0))
+    return F.when(us | iso, made)
 
 
 def parse_number(c: Column | str) -> Column:

@@ -28,8 +28,8 @@ from starfreight.streaming import ingest as streaming
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    config.configure(spark)
-    return clean_order_lines(read_table(spark, source_dir, "order_lines"))
+    """Cleaned order lines: the staging table of ``source_dir``'s export."""
+    return star_plan.current_staging(spark, source_dir)
 
 
 def _alive(spark: SparkSession, source_dir: str) -> DataFrame:

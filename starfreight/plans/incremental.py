@@ -56,11 +56,12 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     store.write(version, "_batch", batch)
     batch = spark.read.schema(schemas.STAGING).parquet(store.path(version, "_batch"))
 
+    store.write_all(version, {
+        name: new_members(batch, base[name], name) for name in dims.DATA_DIMENSIONS
+    })
     merged: dict[str, DataFrame] = {}
     for name in dims.DATA_DIMENSIONS:
-        part = store.path(version, name)
-        store.write(version, name, new_members(batch, base[name], name))
-        parts[name] = parts[name] + [part]
+        parts[name] = parts[name] + [store.path(version, name)]
         merged[name] = spark.read.schema(schemas.STAR_SCHEMAS[name]).parquet(*parts[name])
 
     category_lookup = read_table(spark, ws.source_dir, "category_lookup")
@@ -75,8 +76,8 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     store.write(version, KEYED_LINES, keyed)
     parts[KEYED_LINES] = parts[KEYED_LINES] + [store.path(version, KEYED_LINES)]
     keyed_back = spark.read.parquet(store.path(version, KEYED_LINES))
-    for name, build in facts.FACT_BUILDERS.items():
-        store.write(version, name, build(keyed_back))
+    store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})
+    for name in facts.FACT_BUILDERS:
         parts[name] = parts[name] + [store.path(version, name)]
     commit_star(store, version, parts, {"source": ws.source_dir, "merged_into": base_version})
     return version

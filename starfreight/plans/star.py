@@ -61,32 +61,53 @@ def workspace(spark: SparkSession, source_dir: str, inputs=STAR_INPUTS) -> Works
 
 
 def build_star(
-    lines: DataFrame, category_lookup: DataFrame, region_lookup: DataFrame
+    lines: DataFrame, category_lookup: DataFrame, region_lookup: DataFrame,
+    checkpoint: bool = True,
 ) -> dict[str, DataFrame]:
-    """The ten star tables as lazy DataFrames over cleaned ``lines``.
+    """The ten star tables over cleaned ``lines``, without the versioned store.
 
-    Useful for small inputs and tests; :func:`transform` writes the same
-    tables stage by stage for large ones.
+    With ``checkpoint`` the dimensions and the keyed lines are checkpointed
+    (to the session's checkpoint folder) as soon as they are built, so the
+    facts and any number of reports over them reuse one computation.
+    :func:`transform` writes the same tables into the store instead.
     """
+    def cut(df: DataFrame) -> DataFrame:
+        return df.checkpoint() if checkpoint else df
+
     alive = surviving_lines(lines)
-    star = {name: dims.data_dimension(alive, name) for name in dims.DATA_DIMENSIONS}
+    star = {name: cut(dims.data_dimension(alive, name)) for name in dims.DATA_DIMENSIONS}
     star["dim_category"] = dims.dim_category(category_lookup)
     star["dim_order_region"] = dims.dim_order_region(region_lookup)
-    keyed = facts.number_facts(
+    keyed = cut(facts.number_facts(
         facts.attach_keys(
             alive, star["dim_date"], star["dim_customer"], star["dim_product"],
             star["dim_shipping_mode"], category_lookup, region_lookup,
         )
-    )
+    ))
     for name, build in facts.FACT_BUILDERS.items():
         star[name] = build(keyed)
+    star[KEYED_LINES] = keyed
     return star
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input held in fewer splits than the cluster has cores.
+
+    An export stored as one large row group is read by a single task; before
+    the heavy parsing such an input is dealt round-robin over all cores.  An
+    input that already has enough splits is returned untouched, so large
+    inputs gain no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract(ws: Workspace) -> str:
     """Clean the raw export into a new committed staging version; returns it."""
     raw = read_table(ws.spark, ws.source_dir, "order_lines")
-    staged = clean_order_lines(raw)
+    staged = clean_order_lines(spread(raw))
     version = new_version()
     ws.staging.write(version, "staging", staged)
     ws.staging.commit(version, {"source": ws.source_dir})
@@ -110,12 +131,14 @@ def transform(ws: Workspace, staged: DataFrame) -> str:
     category_lookup = read_table(spark, ws.source_dir, "category_lookup")
     region_lookup = read_table(spark, ws.source_dir, "region_lookup")
 
-    written: dict[str, DataFrame] = {}
-    for name in dims.DATA_DIMENSIONS:
-        store.write(version, name, dims.data_dimension(alive, name))
-        written[name] = store.read(version, name, schemas.STAR_SCHEMAS[name])
-    store.write(version, "dim_category", dims.dim_category(category_lookup))
-    store.write(version, "dim_order_region", dims.dim_order_region(region_lookup))
+    dimension_tables = {name: dims.data_dimension(alive, name) for name in dims.DATA_DIMENSIONS}
+    dimension_tables["dim_category"] = dims.dim_category(category_lookup)
+    dimension_tables["dim_order_region"] = dims.dim_order_region(region_lookup)
+    store.write_all(version, dimension_tables)
+    written = {
+        name: store.read(version, name, schemas.STAR_SCHEMAS[name])
+        for name in dims.DATA_DIMENSIONS
+    }
 
     keyed = facts.number_facts(
         facts.attach_keys(
@@ -125,8 +148,7 @@ def transform(ws: Workspace, staged: DataFrame) -> str:
     )
     store.write(version, KEYED_LINES, keyed)
     keyed_back = store.read(version, KEYED_LINES)
-    for name, build in facts.FACT_BUILDERS.items():
-        store.write(version, name, build(keyed_back))
+    store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})
     parts = {name: [store.path(version, name)] for name in (*schemas.STAR_TABLES, KEYED_LINES)}
     commit_star(store, version, parts, {"source": ws.source_dir})
     return version
@@ -157,6 +179,16 @@ def refresh(ws: Workspace) -> str:
     return transform(ws, read_staging(ws, staging_version))
 
 
+def current_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest committed staging table of ``source_dir``, extracted if there is none.
+
+    Reports over cleaned lines read it, so the export is parsed once per
+    input rather than once per report.
+    """
+    ws = workspace(spark, source_dir)
+    return read_staging(ws, ws.staging.latest() or extract(ws))
+
+
 def read_star(ws: Workspace, version: str, keyed: bool = False) -> dict[str, DataFrame]:
     """The star tables of ``version``; with ``keyed`` also the keyed lines.
 
@@ -203,6 +235,7 @@ def dated_star(lines: DataFrame) -> dict[str, DataFrame]:
     For lines that carry no lookups: ``lines`` needs line_no, order_ts,
     ship_ts, sales, profit, days_real and days_scheduled; delay and lateness
     are derived when absent.  Enough for every dashboard series, trend and KPI.
+    The date dimension and the numbered lines are checkpointed once built.
     """
     from starfreight.operators.clean import is_late
     from starfreight.operators.joins import lookup_key
@@ -213,11 +246,11 @@ def dated_star(lines: DataFrame) -> dict[str, DataFrame]:
     if "is_late" not in lines.columns:
         lines = lines.withColumn("is_late", is_late(F.col("shipping_delay")))
     alive = surviving_lines(lines)
-    dim_date = dims.dim_date(alive)
+    dim_date = dims.dim_date(alive).checkpoint()
     keyed = lookup_key(
         alive.select("line_no", "order_ts", "sales", "profit", "shipping_delay", "is_late"),
         dim_date, [("order_ts", "date_time")], "date_id")
-    ids = dense_number(keyed, "line_no", "fact_id")
+    ids = dense_number(keyed, "line_no", "fact_id").checkpoint()
     return {
         "dim_date": dim_date,
         "fact_sales": ids.select(F.col("fact_id").alias("sales_fact_id"), "date_id",

@@ -11,12 +11,19 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-COMMIT_MARKER = "_committed"
+COMMIT_MARKER = "_committed.json"
+
+# Independent tables are written by concurrent Spark jobs, so small tables do
+# not leave the cluster idle while they wait their turn.
+WRITE_THREADS = 4
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,6 +45,36 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; fails if it already exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to a temporary name and rename it to ``path``."""
+    tmp = f"{path}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, tmp, text)
+    fs, src = _fs(spark, tmp)
+    _, dst = _fs(spark, path)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not publish {path}")
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the size, file count and modification time of inputs.
 
@@ -62,6 +99,14 @@ def new_version() -> str:
     return f"v{now}-{uuid.uuid4().hex[:8]}"
 
 
+def run_concurrently(tasks: list[Callable[[], object]], threads: int = WRITE_THREADS) -> list:
+    """Run independent Spark actions from a small thread pool; results in order."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 class VersionedStore:
     """Sets of tables written together under ``root/<version>/<table>``."""
 
@@ -78,16 +123,21 @@ class VersionedStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_all(self, version: str, tables: dict[str, DataFrame]) -> None:
+        """Write several independent tables of one version concurrently."""
+        run_concurrently([
+            (lambda n=name, d=df: self.write(version, n, d)) for name, df in tables.items()
+        ])
+
     def commit(self, version: str, info: dict[str, str] | None = None) -> None:
-        """Make ``version`` visible: its marker is written last."""
-        rows = [(k, v) for k, v in sorted((info or {}).items())] or [("version", version)]
-        marker = self.spark.createDataFrame(rows, "key string, value string")
-        marker.coalesce(1).write.mode("errorifexists").json(self.path(version, COMMIT_MARKER))
+        """Make ``version`` visible by publishing its marker, after all its tables."""
+        body = json.dumps({"version": version, **(info or {})}, sort_keys=True)
+        publish_text(self.spark, self.path(version, COMMIT_MARKER), body)
 
     def committed_versions(self) -> list[str]:
         return [
             v for v in list_dirs(self.spark, self.root)
-            if exists(self.spark, f"{self.path(v, COMMIT_MARKER)}/_SUCCESS")
+            if exists(self.spark, self.path(v, COMMIT_MARKER))
         ]
 
     def latest(self) -> str | None:
@@ -101,7 +151,4 @@ class VersionedStore:
         return reader.parquet(self.path(version, table))
 
     def info(self, version: str) -> dict[str, str]:
-        rows = self.spark.read.schema("key string, value string").json(
-            self.path(version, COMMIT_MARKER)
-        ).collect()
-        return {r["key"]: r["value"] for r in rows}
+        return json.loads(read_text(self.spark, self.path(version, COMMIT_MARKER)))
