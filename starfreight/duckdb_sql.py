@@ -42,9 +42,6 @@ def _ts(c: str) -> str:
             f"WHEN regexp_full_match({c}, '{_ISO}') THEN {iso} END")
 
 
-_TEXT_COLS = ("segment", "city", "state", "country", "category_name", "department",
-              "shipping_mode", "region", "order_status", "payment_type")
-
 CLEANED_LINES = f"""
 cleaned0 AS (
   SELECT line_no, ingest_ts, order_id,
@@ -157,7 +154,7 @@ STAR_ROW_COUNTS = STAR + "\nUNION ALL\n".join(
 )
 
 # Dashboard series, stated directly over surviving lines by order date.
-_SERIES = """
+DASHBOARD_SERIES = """
 daily_sales AS (SELECT CAST(order_ts AS DATE) AS full_date, sum(sales) AS total_sales
   FROM alive GROUP BY 1 HAVING count(sales) > 0),
 daily_profit AS (SELECT CAST(order_ts AS DATE) AS full_date, sum(profit) AS total_profit
@@ -186,7 +183,7 @@ predicted AS (
   FROM trend, range(8) AS r(i)
 )"""
 
-_DASH = _with(CLEANED_LINES, _SERIES)
+_DASH = _with(CLEANED_LINES, DASHBOARD_SERIES)
 
 DAILY_SALES = _DASH + "SELECT full_date, total_sales FROM daily_sales"
 DAILY_PROFIT = _DASH + "SELECT full_date, total_profit FROM daily_profit"

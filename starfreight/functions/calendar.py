@@ -15,16 +15,32 @@ FORECAST_LABELS = (
 FORECAST_HORIZON = 8
 
 
+# English month abbreviations, January first.
+MONTH_ABBREVIATIONS = (
+    "Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
+)
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def month_label(date_col: Column | str) -> Column:
-    """English month abbreviation and year, such as 'Mar 2015'."""
-    c = F.col(date_col) if isinstance(date_col, str) else date_col
-    return F.date_format(c, "MMM yyyy")
+    """English month abbreviation and year, such as 'Mar 2015'.
+
+    Built from the calendar fields rather than a formatter, so neither the
+    session time zone nor the JVM locale can change it.
+    """
+    c = _col(date_col)
+    name = F.get(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(c) - 1)
+    return F.concat(name, F.lit(" "), F.lpad(F.year(c).cast("string"), 4, "0"))
 
 
 def order_month(ts_col: Column | str) -> Column:
-    """yyyy-MM text of a timestamp; null stays null."""
-    c = F.col(ts_col) if isinstance(ts_col, str) else ts_col
-    return F.date_format(c, "yyyy-MM")
+    """yyyy-MM text of a time-zone-free timestamp; null stays null."""
+    c = _col(ts_col)
+    return F.concat(F.lpad(F.year(c).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad(F.month(c).cast("string"), 2, "0"))
 
 
 def forecast_label(position: Column, labels: tuple[str, ...] = FORECAST_LABELS) -> Column:

@@ -4,9 +4,9 @@ Features are only those fixed when the order is placed: shipping mode,
 region, state, country, segment, category, department, price, quantity,
 discount, scheduled days and the order's calendar position.  Never the
 actual shipping days, ship or arrival time, or the lateness itself.  The
-pipeline (indexing, one-hot encoding, gradient-boosted trees) is fitted on
-lines ordered before a cutoff, saved, and reloaded to score later lines, so
-training and scoring run as distributed Spark ML jobs.
+pipeline (indexing, one-hot encoding, L2-regularised logistic regression
+fitted by distributed L-BFGS, one pass over the data per iteration) is fitted
+on lines ordered before a cutoff, saved, and reloaded to score later lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -56,8 +56,8 @@ def late_pipeline() -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + NUMERIC, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
-                      seed=7),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                           regParam=0.001),
     ])
 
 

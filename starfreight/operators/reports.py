@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from starfreight.operators.dimensions import GEOGRAPHY_GRAIN
 from starfreight.operators.joins import lookup_key
 
-_ONE = F.lit(1)
 DAY_MICROS = 86_400_000_000
 
 
+def rows() -> F.Column:
+    """Count of rows, nulls included."""
+    return F.count(F.lit(1))
+
+
 def micros_between(start: str, end: str) -> F.Column:
     """Exact microseconds from ``start`` to ``end`` of two time-zone-free timestamps."""
     return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
@@ -25,7 +29,7 @@ def micros_between(start: str, end: str) -> F.Column:
 
 def sales_by_category_month(lines: DataFrame) -> DataFrame:
     return lines.groupBy("category_name", "order_month").agg(
-        F.count(_ONE).alias("lines"),
+        rows().alias("lines"),
         F.sum("sales").alias("total_sales"),
         F.sum("profit").alias("total_profit"),
     )
@@ -33,10 +37,10 @@ def sales_by_category_month(lines: DataFrame) -> DataFrame:
 
 def delay_by_region(lines: DataFrame) -> DataFrame:
     return lines.groupBy("region").agg(
-        F.count(_ONE).alias("lines"),
+        rows().alias("lines"),
         F.count("shipping_delay").alias("delay_lines"),
         F.avg("shipping_delay").alias("avg_delay"),
-        (F.count_if(F.col("is_late")) / F.count(_ONE)).alias("late_rate"),
+        (F.count_if(F.col("is_late")) / rows()).alias("late_rate"),
     )
 
 
@@ -44,7 +48,7 @@ def loss_making_products(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("product_id")
         .agg(
-            F.count(_ONE).alias("lines"),
+            rows().alias("lines"),
             F.sum("sales").alias("total_sales"),
             F.sum("profit").alias("total_profit"),
         )
@@ -61,7 +65,7 @@ def top_customers_by_sales(lines: DataFrame, k: int = 10) -> DataFrame:
     """
     per_customer = (
         lines.groupBy("customer_id")
-        .agg(F.count(_ONE).alias("lines"), F.sum("sales").alias("total_sales"))
+        .agg(rows().alias("lines"), F.sum("sales").alias("total_sales"))
         .where(F.col("total_sales").isNotNull())
     )
     grand_total = per_customer.agg(F.sum("total_sales")).scalar()
@@ -77,7 +81,7 @@ def top_customers_by_sales(lines: DataFrame, k: int = 10) -> DataFrame:
 def sales_by_geography(lines: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Lines and sales per geography member; grouped before the join."""
     grouped = lines.groupBy(*GEOGRAPHY_GRAIN).agg(
-        F.count(_ONE).alias("lines"), F.sum("sales").alias("total_sales"))
+        rows().alias("lines"), F.sum("sales").alias("total_sales"))
     keyed = lookup_key(grouped, dim_geography, [(c, c) for c in GEOGRAPHY_GRAIN],
                        "geography_id")
     return keyed.select("geography_id", *GEOGRAPHY_GRAIN, "lines", "total_sales")
@@ -90,13 +94,13 @@ def customer_state_drift(lines: DataFrame) -> DataFrame:
     exactly the number of customer-dimension rows it has.
     """
     tuples = lines.groupBy("customer_id", "segment", "city", "state", "country").agg(
-        F.count(_ONE).alias("_lines"))
+        rows().alias("_lines"))
     return (
         tuples.groupBy("customer_id")
         .agg(
             F.countDistinct("state").alias("states"),
             F.sum("_lines").alias("lines"),
-            F.count(_ONE).alias("dim_rows"),
+            rows().alias("dim_rows"),
         )
         .where(F.col("states") > 1)
         .select("customer_id", "states", F.col("lines").cast("long").alias("lines"), "dim_rows")
@@ -108,7 +112,7 @@ def product_price_changes(lines: DataFrame) -> DataFrame:
     per_price = lines.groupBy("product_id", "price").agg(
         F.min("order_ts").alias("first_order_ts"),
         F.max("order_ts").alias("last_order_ts"),
-        F.count(_ONE).alias("lines"),
+        rows().alias("lines"),
     )
     prices = F.count("price").over(Window.partitionBy("product_id"))
     return (
@@ -122,7 +126,7 @@ def late_arrival_report(lines: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per order month: lines arriving more than ``grace_days`` after shipping."""
     lag = micros_between("ship_ts", "ingest_ts")
     return lines.groupBy("order_month").agg(
-        F.count(_ONE).alias("lines"),
+        rows().alias("lines"),
         F.count_if(lag > grace_days * DAY_MICROS).alias("late_arrivals"),
         F.max(F.floor(lag / F.lit(DAY_MICROS))).cast("long").alias("max_lag_days"),
     )
@@ -133,7 +137,7 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
     return (
         raw.groupBy("order_item_id")
         .agg(
-            F.count(_ONE).alias("copies"),
+            rows().alias("copies"),
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
             F.min("ingest_ts").alias("first_ingest_ts"),
@@ -149,7 +153,7 @@ def lookup_coverage(lines: DataFrame, column: str, lookup: DataFrame, lookup_col
     data = (
         lines.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("name"))
-        .agg(F.count(_ONE).alias("lines"))
+        .agg(rows().alias("lines"))
     )
     known = lookup.select(F.col(lookup_col).alias("name"), F.lit(True).alias("_in_lookup"))
     both = data.join(known, "name", "full_outer")
@@ -164,7 +168,7 @@ def lookup_coverage(lines: DataFrame, column: str, lookup: DataFrame, lookup_col
 
 def late_rate_by_shipping_mode(fact_shipping: DataFrame, dim_shipping_mode: DataFrame) -> DataFrame:
     grouped = fact_shipping.groupBy("shipping_mode_id").agg(
-        F.count(_ONE).alias("lines"),
+        rows().alias("lines"),
         F.count_if(F.col("is_late")).alias("late_lines"),
         F.avg("shipping_delay").alias("avg_delay"),
     )
