@@ -38,6 +38,15 @@ def null_if_missing(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
+def _fields(c: Column) -> Column:
+    """The digit groups of a date text: separators become spaces, then one split.
+
+    Splitting on a single literal character avoids compiling a pattern per
+    row, which a character-class split would do.
+    """
+    return F.split(F.translate(c, "-/:", "   "), " ")
+
+
 def _part(parts: Column, i: int, default: int | None = None) -> Column:
     value = F.get(parts, i).try_cast("int")
     return value if default is None else F.coalesce(value, F.lit(default))
@@ -53,7 +62,7 @@ def parse_timestamp(c: Column | str) -> Column:
     shape test once per row.  Missing-value tokens match neither shape.
     """
     c = _col(c)
-    parts = F.split(c, "[-/ :]")
+    parts = _fields(c)
     us = c.rlike(US_TIMESTAMP)
     iso = c.rlike(ISO_TIMESTAMP)
     year = F.when(us, F.get(parts, 2)).otherwise(F.get(parts, 0)).try_cast("int")
@@ -80,7 +89,7 @@ def parse_date_strict(c: Column | str) -> Column:
     Used where a bad date must stop the job rather than drop the row.
     """
     c = _col(c)
-    parts = F.split(c, "-")
+    parts = _fields(c)
     made = F.try_make_timestamp_ntz(_part(parts, 0), _part(parts, 1), _part(parts, 2),
                                     F.lit(0), F.lit(0), F.lit(0))
     valid = c.rlike(ISO_DATE) & made.isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starfreight import config, schemas
 from starfreight.operators import approx, integrity, late_model, quality, reports
 from starfreight.operators import series as series_ops
-from starfreight.operators.clean import clean_order_lines, quarantined_lines, surviving_lines
+from starfreight.operators.clean import quarantined_lines, surviving_lines
 from starfreight.operators.dashboard import Dashboard, side_by_side
 from starfreight.operators.trend import backtest, fit_trend, forecast
 from starfreight.plans import export, warehouse
@@ -269,7 +269,9 @@ def lookup_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def raw_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing and unparseable values per raw date or measure column."""
     config.configure(spark)
-    return quality.raw_quality_report(read_table(spark, source_dir, "order_lines"))
+    raw = read_table(spark, source_dir, "order_lines")
+    return quality.raw_quality_report(
+        star_plan.spread(raw.select("line_no", *quality.RAW_COLUMNS)))
 
 
 def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +279,9 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = star_plan.workspace(spark, source_dir, inputs=("order_lines",))
     store = ws.store("quarantine")
     version = new_version()
-    store.write(version, "lines", quarantined_lines(read_table(spark, source_dir, "order_lines")))
+    raw = read_table(spark, source_dir, "order_lines").select(
+        "line_no", "order_ts", "ship_ts")
+    store.write(version, "lines", quarantined_lines(star_plan.spread(raw)))
     store.commit(version)
     return store.read(version, "lines")
 
@@ -311,7 +315,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str,
     cut = F.lit(cutoff).cast("timestamp_ntz")
     base = ws.star.latest()
     if base is None:
-        base = star_plan.transform(ws, clean_order_lines(raw.where(F.col("ingest_ts") < cut)))
+        staged = star_plan.stage(ws, raw.where(F.col("ingest_ts") < cut))
+        base = star_plan.transform(ws, star_plan.read_staging(ws, staged))
     merged = merge_batch(ws, base, raw.where(F.col("ingest_ts") >= cut))
     return star_plan.row_counts(star_plan.read_star(ws, merged))
 

@@ -25,36 +25,45 @@ def is_late(delay: F.Column) -> F.Column:
     return F.coalesce(delay > 0, F.lit(False))
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame, prepare=None) -> DataFrame:
     """Raw export rows to staging rows, one for one.
 
     Drops the personal and redundant columns (all must be present), turns
     missing-value tokens into nulls in every text column, parses the two
     timestamps and four measures, and derives shipping delay, lateness and the
-    order month.  No row is removed.
+    order month.  No row is removed.  ``prepare``, if given, is applied to the
+    remaining columns before parsing (for example to spread the rows out).
     """
     require_columns(raw, schemas.DROPPED_COLUMNS, "order-line export")
     kept = raw.drop(*schemas.DROPPED_COLUMNS)
+    if prepare is not None:
+        kept = prepare(kept)
     types = {f.name: f.dataType for f in kept.schema}
-    out = {}
+    parsed = []
     for name in kept.columns:
         if name in TIMESTAMP_COLUMNS:
-            out[name] = parse_timestamp(name)
+            parsed.append(parse_timestamp(name).alias(name))
         elif name in MEASURE_COLUMNS:
-            out[name] = parse_number(name)
+            parsed.append(parse_number(name).alias(name))
         elif isinstance(types[name], StringType):
-            out[name] = null_if_missing(name)
+            parsed.append(null_if_missing(name).alias(name))
         else:
-            out[name] = F.col(name)
-    delay = out["days_real"] - out["days_scheduled"]
-    out["shipping_delay"] = delay
-    out["is_late"] = is_late(delay)
-    out["order_month"] = order_month(out["order_ts"])
+            parsed.append(F.col(name))
+    # Derived columns refer to the parsed ones in a second projection, so
+    # each text value is parsed once and no single expression grows too large
+    # for whole-stage code generation.
+    delay = F.col("days_real") - F.col("days_scheduled")
+    derived = kept.select(*parsed).select(
+        "*",
+        delay.alias("shipping_delay"),
+        is_late(delay).alias("is_late"),
+        order_month(F.col("order_ts")).alias("order_month"),
+    )
     staged = [f.name for f in schemas.STAGING]
-    extra = [c for c in out if c not in staged]
-    return kept.select(
-        *[out[c].cast(schemas.STAGING[c].dataType).alias(c) for c in staged],
-        *[out[c].alias(c) for c in extra],
+    extra = [c for c in derived.columns if c not in staged]
+    return derived.select(
+        *[F.col(c).cast(schemas.STAGING[c].dataType).alias(c) for c in staged],
+        *[F.col(c) for c in extra],
     )
 
 

@@ -21,6 +21,9 @@ def unpivot_counts(row: DataFrame, names: list[str], prefixes: list[str],
     )
 
 
+RAW_COLUMNS = (*TIMESTAMP_COLUMNS, *MEASURE_COLUMNS)
+
+
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per date or measure column: rows, missing values and unparseable values.
 

@@ -19,7 +19,9 @@ from starfreight.operators import dimensions as dims
 from starfreight.operators import facts
 from starfreight.operators.clean import clean_order_lines, surviving_lines
 from starfreight.operators.numbering import dense_number
-from starfreight.plans.star import KEYED_LINES, Workspace, commit_star, read_star, star_parts
+from starfreight.plans.star import (
+    KEYED_LINES, Workspace, commit_star, read_star, spread, star_parts,
+)
 from starfreight.sources.storage import new_version
 from starfreight.sources.tables import read_table
 
@@ -52,7 +54,8 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     version = new_version()
 
     seen = base[KEYED_LINES].select("line_no")
-    batch = surviving_lines(clean_order_lines(batch_raw)).join(seen, "line_no", "left_anti")
+    batch = surviving_lines(clean_order_lines(batch_raw, prepare=spread)).join(
+        seen, "line_no", "left_anti")
     store.write(version, "_batch", batch)
     batch = spark.read.schema(schemas.STAGING).parquet(store.path(version, "_batch"))
 

@@ -90,30 +90,37 @@ def build_star(
     return star
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
     """Spread an input held in fewer splits than the cluster has cores.
 
     An export stored as one large row group is read by a single task; before
-    the heavy parsing such an input is dealt round-robin over all cores.  An
-    input that already has enough splits is returned untouched, so large
-    inputs gain no shuffle.
+    the heavy parsing such an input is hash-partitioned on its unique ``key``
+    over all cores (deterministic on retry, without the sort a round-robin
+    repartition needs).  An input that already has enough splits is returned
+    untouched, so large inputs gain no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if key in df.columns:
+        return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
-def extract(ws: Workspace) -> str:
-    """Clean the raw export into a new committed staging version; returns it."""
-    raw = read_table(ws.spark, ws.source_dir, "order_lines")
-    staged = clean_order_lines(spread(raw))
+def stage(ws: Workspace, raw: DataFrame) -> str:
+    """Clean raw order lines into a new committed staging version; returns it."""
+    staged = clean_order_lines(raw, prepare=spread)
     version = new_version()
     ws.staging.write(version, "staging", staged)
     ws.staging.commit(version, {"source": ws.source_dir})
     return version
 
 
+def extract(ws: Workspace) -> str:
+    """Clean the raw export into a new committed staging version; returns it."""
+    return stage(ws, read_table(ws.spark, ws.source_dir, "order_lines"))
+
+
 def read_staging(ws: Workspace, version: str | None = None) -> DataFrame:
     """The staging table (newest committed version) with its declared types."""
     version = version or ws.staging.latest()
