@@ -45,6 +45,7 @@ def attach_keys(
     needed = sorted(
         {"line_no", "order_ts", "shipping_mode", "region", "sales", "profit",
          "shipping_delay", "is_late", *CUSTOMER_GRAIN, *PRODUCT_GRAIN}
+        | ({"fact_id"} & set(lines.columns))
     )
     keyed = lines.select(*needed)
     keyed = lookup_key(keyed, dim_date, [("order_ts", "date_time")], "date_id")
@@ -65,9 +66,26 @@ def attach_keys(
     return keyed
 
 
-def number_facts(keyed: DataFrame, start: F.Column | int = 0) -> DataFrame:
-    """Give fact ids start+1.. in ascending line_no and keep the fact columns."""
-    return dense_number(keyed, "line_no", "fact_id", start).select(*KEYED_COLUMNS)
+def number_lines(lines: DataFrame, start: F.Column | int = 0) -> DataFrame:
+    """Give surviving lines their fact ids start+1.. in ascending line_no.
+
+    Numbering comes before the key joins: the bucket sizes are then counted
+    from a scan of line numbers alone, and the joins, which keep every line
+    exactly once, run a single time.
+    """
+    return dense_number(lines, "line_no", "fact_id", start)
+
+
+def keyed_facts(
+    lines: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+    dim_shipping_mode: DataFrame, category_lookup: DataFrame, region_lookup: DataFrame,
+    start: F.Column | int = 0,
+) -> DataFrame:
+    """Numbered surviving lines with every key: the table the three facts project."""
+    return attach_keys(
+        number_lines(lines, start), dim_date, dim_customer, dim_product, dim_shipping_mode,
+        category_lookup, region_lookup,
+    ).select(*KEYED_COLUMNS)
 
 
 def fact_sales(keyed: DataFrame) -> DataFrame:

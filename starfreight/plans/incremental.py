@@ -69,11 +69,9 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
 
     category_lookup = read_table(spark, ws.source_dir, "category_lookup")
     region_lookup = read_table(spark, ws.source_dir, "region_lookup")
-    keyed = facts.number_facts(
-        facts.attach_keys(
-            batch, merged["dim_date"], merged["dim_customer"], merged["dim_product"],
-            merged["dim_shipping_mode"], category_lookup, region_lookup,
-        ),
+    keyed = facts.keyed_facts(
+        batch, merged["dim_date"], merged["dim_customer"], merged["dim_product"],
+        merged["dim_shipping_mode"], category_lookup, region_lookup,
         _max(base[KEYED_LINES], "fact_id"),
     )
     store.write(version, KEYED_LINES, keyed)

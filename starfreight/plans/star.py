@@ -78,11 +78,9 @@ def build_star(
     star = {name: cut(dims.data_dimension(alive, name)) for name in dims.DATA_DIMENSIONS}
     star["dim_category"] = dims.dim_category(category_lookup)
     star["dim_order_region"] = dims.dim_order_region(region_lookup)
-    keyed = cut(facts.number_facts(
-        facts.attach_keys(
-            alive, star["dim_date"], star["dim_customer"], star["dim_product"],
-            star["dim_shipping_mode"], category_lookup, region_lookup,
-        )
+    keyed = cut(facts.keyed_facts(
+        alive, star["dim_date"], star["dim_customer"], star["dim_product"],
+        star["dim_shipping_mode"], category_lookup, region_lookup,
     ))
     for name, build in facts.FACT_BUILDERS.items():
         star[name] = build(keyed)
@@ -147,11 +145,9 @@ def transform(ws: Workspace, staged: DataFrame) -> str:
         for name in dims.DATA_DIMENSIONS
     }
 
-    keyed = facts.number_facts(
-        facts.attach_keys(
-            alive, written["dim_date"], written["dim_customer"], written["dim_product"],
-            written["dim_shipping_mode"], category_lookup, region_lookup,
-        )
+    keyed = facts.keyed_facts(
+        alive, written["dim_date"], written["dim_customer"], written["dim_product"],
+        written["dim_shipping_mode"], category_lookup, region_lookup,
     )
     store.write(version, KEYED_LINES, keyed)
     keyed_back = store.read(version, KEYED_LINES)
