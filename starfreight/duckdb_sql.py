@@ -537,6 +537,37 @@ FROM m GROUP BY 1"""
 STREAMING_STAGING_INGEST = _LINES + """SELECT line_no, ingest_ts, order_ts, ship_ts, sales,
   profit, customer_id, product_id, shipping_delay, is_late, order_month FROM cleaned"""
 
+EXPORT_STAR_CSV = STAR + "\nUNION ALL\n".join(
+    f"SELECT '{t}.csv' AS file_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
+    for t in _STAR_TABLES
+)
+
+_STAR_KEY_COLUMNS = {
+    "dim_date": "date_id", "dim_customer": "customer_key", "dim_product": "product_key",
+    "dim_shipping_mode": "shipping_mode_id", "dim_geography": "geography_id",
+    "dim_category": "category_name_id", "dim_order_region": "order_region_id",
+    "fact_sales": "sales_fact_id", "fact_profit": "profit_fact_id",
+    "fact_shipping": "shipping_fact_id",
+}
+
+CHECK_STAR_KEYS = STAR + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+  CAST(COALESCE((SELECT sum(n) FROM (SELECT count(*) AS n FROM {t} GROUP BY {c}
+    HAVING count(*) > 1)), 0) AS BIGINT) AS violations"""
+    for t, c in _STAR_KEY_COLUMNS.items()
+)
+
+_REFERENCES = [("date_id", "dim_date"), ("customer_key", "dim_customer"),
+               ("product_key", "dim_product"), ("shipping_mode_id", "dim_shipping_mode"),
+               ("order_region_id", "dim_order_region"), ("category_name_id", "dim_category")]
+
+CHECK_STAR_REFERENCES = STAR + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS violations
+FROM {f} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {d} WHERE {c} IS NOT NULL)"""
+    for f in ("fact_sales", "fact_profit", "fact_shipping") for c, d in _REFERENCES
+    if not (f == "fact_shipping" and c == "category_name_id")
+)
+
 QUERIES = {
     "extract_order_lines": EXTRACT_ORDER_LINES,
     "refresh_star_schema": STAR_ROW_COUNTS,
@@ -585,6 +616,9 @@ QUERIES = {
     "check_max_length": CHECK_MAX_LENGTH,
     "cascade_delete_category": CASCADE_DELETE_CATEGORY,
     "export_loader_files": EXPORT_LOADER_FILES,
+    "export_star_csv": EXPORT_STAR_CSV,
+    "check_star_keys": CHECK_STAR_KEYS,
+    "check_star_references": CHECK_STAR_REFERENCES,
     "load_dim_date": LOAD_DIM_DATE,
     "load_fact_sales": LOAD_FACT_SALES,
     "load_fact_profit": LOAD_FACT_PROFIT,

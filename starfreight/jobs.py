@@ -359,8 +359,26 @@ def export_loader_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def export_star_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All ten star tables written as CSV files with headers; data rows per file."""
+    ws = star_plan.workspace(spark, source_dir)
+    star = star_plan.current_star(spark, source_dir)
+    _, counts = export.export_star_csv(spark, star, ws.store("star_csv"))
+    return counts
+
+
 # --- integrity -------------------------------------------------------------
 
+def check_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each star table whose key is shared with another row."""
+    return integrity.check_star_keys(star_plan.current_star(spark, source_dir))
+
+
+def check_star_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose key points to no dimension row, per fact key."""
+    return integrity.check_star_references(star_plan.current_star(spark, source_dir))
+
+
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the loader files whose id is shared with another row."""
     config.configure(spark)

@@ -83,3 +83,48 @@ def cascade_delete(
         for name, df in dependents.items()
     }
     return kept_dim, kept
+
+
+# Star keys: each dimension key and fact id must be unique.
+STAR_KEYS = {
+    "dim_date": "date_id", "dim_customer": "customer_key", "dim_product": "product_key",
+    "dim_shipping_mode": "shipping_mode_id", "dim_geography": "geography_id",
+    "dim_category": "category_name_id", "dim_order_region": "order_region_id",
+    "fact_sales": "sales_fact_id", "fact_profit": "profit_fact_id",
+    "fact_shipping": "shipping_fact_id",
+}
+
+# Fact key -> (dimension, dimension key) it must exist in.
+STAR_REFERENCES = {
+    "fact_sales": {"date_id": ("dim_date", "date_id"),
+                   "customer_key": ("dim_customer", "customer_key"),
+                   "product_key": ("dim_product", "product_key"),
+                   "shipping_mode_id": ("dim_shipping_mode", "shipping_mode_id"),
+                   "order_region_id": ("dim_order_region", "order_region_id"),
+                   "category_name_id": ("dim_category", "category_name_id")},
+    "fact_profit": {"date_id": ("dim_date", "date_id"),
+                    "customer_key": ("dim_customer", "customer_key"),
+                    "product_key": ("dim_product", "product_key"),
+                    "shipping_mode_id": ("dim_shipping_mode", "shipping_mode_id"),
+                    "order_region_id": ("dim_order_region", "order_region_id"),
+                    "category_name_id": ("dim_category", "category_name_id")},
+    "fact_shipping": {"date_id": ("dim_date", "date_id"),
+                      "customer_key": ("dim_customer", "customer_key"),
+                      "product_key": ("dim_product", "product_key"),
+                      "shipping_mode_id": ("dim_shipping_mode", "shipping_mode_id"),
+                      "order_region_id": ("dim_order_region", "order_region_id")},
+}
+
+
+def check_star_keys(star: dict[str, DataFrame]) -> DataFrame:
+    """Rows sharing their key with another row, per star table."""
+    return check_unique([(name, star[name], key) for name, key in STAR_KEYS.items()])
+
+
+def check_star_references(star: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows whose non-null key matches no row of its dimension."""
+    parts = [
+        check_foreign_keys([(fact, star[fact], col)], star[dim], dim_key)
+        for fact, refs in STAR_REFERENCES.items() for col, (dim, dim_key) in refs.items()
+    ]
+    return _union(parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfreight import schemas
-from starfreight.sources.storage import VersionedStore, new_version
+from starfreight.sources.storage import VersionedStore, new_version, run_concurrently
 
 CSV_OPTIONS = {
     "header": "true",
@@ -38,7 +38,18 @@ LOADER_FILES = {
         ("Shipping_Delay", "shipping_delay")]),
 }
 
-# Loader headers to the loader table layout (load_date, load_sales, ...).
+# Loader headers to the loader table layout (load_date, load_sales, ...).  The
+# same files written with the star's own column names are accepted as well.
+STAR_HEADERS = {
+    "dim_date.csv": {"date_id": "id_date", "full_date": "full_date"},
+    "fact_sales.csv": {"sales_fact_id": "id_sales", "date_id": "id_date",
+                       "sales_value": "sales_value"},
+    "fact_profit.csv": {"profit_fact_id": "id_profit", "date_id": "id_date",
+                        "profit_value": "profit_value"},
+    "fact_shipping.csv": {"shipping_fact_id": "id_shipping", "date_id": "id_date",
+                          "shipping_delay": "shipping_delay"},
+}
+
 LOADER_READ = {
     "dim_date.csv": ("load_date", {"ID_Date": "id_date", "Full_Date": "full_date"}),
     "fact_sales.csv": ("load_sales", {
@@ -59,6 +70,8 @@ def read_loader_csv(spark: SparkSession, path: str, file_name: str) -> DataFrame
     table, renames = LOADER_READ[file_name]
     target = schemas.INPUT_SCHEMAS[table]
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    if not all(h in raw.columns for h in renames):
+        renames = STAR_HEADERS[file_name]
     missing = [h for h in renames if h not in raw.columns]
     if missing:
         raise ValueError(f"{file_name}: missing headers {', '.join(missing)}")
@@ -71,9 +84,11 @@ def export_loader_files(spark: SparkSession, star: dict[str, DataFrame],
                         store: VersionedStore) -> tuple[str, DataFrame]:
     """Write the four loader files as one new version; returns it and row counts."""
     version = new_version()
-    for file_name, (table, columns) in LOADER_FILES.items():
-        df = star[table].select(*[F.col(c).alias(h) for h, c in columns])
-        write_csv(df, store.path(version, file_name))
+    run_concurrently([
+        (lambda f=file_name, t=table, cols=columns: write_csv(
+            star[t].select(*[F.col(c).alias(h) for h, c in cols]), store.path(version, f)))
+        for file_name, (table, columns) in LOADER_FILES.items()
+    ])
     store.commit(version)
     counts = [
         read_loader_csv(spark, store.path(version, f), f)
@@ -84,3 +99,36 @@ def export_loader_files(spark: SparkSession, star: dict[str, DataFrame],
     for c in counts[1:]:
         out = out.unionByName(c)
     return version, out
+
+
+def export_star_csv(spark: SparkSession, star: dict[str, DataFrame],
+                    store: VersionedStore) -> tuple[str, DataFrame]:
+    """Write all ten star tables as CSV files with headers, as one new version.
+
+    Returns the version and the data rows of each file, read back from it.
+    """
+    version = new_version()
+    names = list(schemas.STAR_TABLES)
+    run_concurrently([
+        (lambda n=name: write_csv(star[n], store.path(version, f"{n}.csv"))) for name in names
+    ])
+    store.commit(version)
+    counts = [
+        spark.read.options(**CSV_OPTIONS).csv(store.path(version, f"{n}.csv"))
+        .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(f"{n}.csv").alias("file_name"), "rows")
+        for n in names
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return version, out
+
+
+def read_lookup_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a name lookup CSV (name, id) with its names exactly as written.
+
+    ``table`` is category_lookup, region_lookup or ship_mode_lookup; spaces
+    around and inside names are kept, so 'Books ' stays a name of its own.
+    """
+    schema = schemas.INPUT_SCHEMAS[table]
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
