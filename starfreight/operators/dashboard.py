@@ -7,7 +7,7 @@ ever gather calendar-sized data, never line-sized data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,46 @@ METRIC_SPECS = {
 }
 
 
+KEYED_LINES = "_keyed_lines"
+
+# metric: (keyed-line column, aggregate) for the one-pass daily table.
+KEYED_MEASURES = {"sales": ("sales", "sum"), "profit": ("profit", "sum"),
+                  "delay": ("shipping_delay", "avg")}
+
+
 @dataclass
 class Dashboard:
-    """Lazy dashboard pieces over a star (facts plus dim_date)."""
+    """Dashboard pieces over a star (facts plus dim_date).
+
+    When the star carries its keyed lines (every fact column of every line in
+    one table), the three daily series come from one scan, one date join and
+    one aggregate, which every chart, trend, forecast and total reuses.
+    Otherwise each series is read from its own fact table.
+    """
 
     star: dict[str, DataFrame]
+    _daily: DataFrame | None = field(default=None, repr=False)
+
+    def daily(self) -> DataFrame:
+        """Per order day: sum and count of each measure, from the keyed lines."""
+        if self._daily is None:
+            keyed = self.star[KEYED_LINES]
+            dates = self.star["dim_date"].select("date_id", "full_date")
+            aggs = []
+            for metric, (col, how) in KEYED_MEASURES.items():
+                agg = {"sum": F.sum, "avg": F.avg}[how]
+                aggs += [agg(col).alias(metric), F.count(col).alias(f"{metric}_n")]
+            self._daily = (
+                keyed.select("date_id", *[c for c, _ in KEYED_MEASURES.values()])
+                .join(dates, "date_id").groupBy("full_date").agg(*aggs)
+            )
+        return self._daily
 
     def series(self, metric: str) -> DataFrame:
         table, value, how, name, _ = METRIC_SPECS[metric]
+        if KEYED_LINES in self.star:
+            return self.daily().where(F.col(f"{metric}_n") > 0).select(
+                "full_date", F.col(metric).cast("double").alias(name))
         return daily_series(self.star[table], self.star["dim_date"], value, how, name)
 
     def positioned(self, metric: str) -> DataFrame:

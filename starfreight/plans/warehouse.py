@@ -109,6 +109,9 @@ class Warehouse:
         return self._store(table).read(version, "data", schema)
 
     def has_rows(self, table: str) -> bool:
+        """Whether the target holds rows; a target never written has none."""
+        if self._store(table).latest() is None:
+            return False
         return not self.table(table).isEmpty()
 
     def write(self, table: str, rows: DataFrame) -> int:
@@ -142,9 +145,17 @@ def load_if_empty(spark: SparkSession, source_dir: str, warehouse: Warehouse) ->
         plan.append((target, FACT_MAPPERS[target](rows),
                      fact_violations(rows, id_col, value_col, load_date)))
 
+    # All rule checks run as one job: four one-row counts stacked together.
+    checks = None
+    for target, _, violations in plan:
+        row = violations.select(F.lit(target).alias("table_name"),
+                                F.col("violations").cast("long").alias("violations"))
+        checks = row if checks is None else checks.unionByName(row)
+    counts = {r["table_name"]: int(r["violations"]) for r in checks.collect()}
+
     results = []
-    for target, rows, violations in plan:
-        count = int(violations.first()["violations"])
+    for target, rows, _ in plan:
+        count = counts[target]
         if warehouse.has_rows(target):
             results.append((target, "kept", 0, count))
         elif count == 0:
