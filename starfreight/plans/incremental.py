@@ -53,7 +53,14 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     parts = star_parts(ws, base_version)
     version = new_version()
 
+    # Lines already in the star are skipped, so replaying a batch adds nothing.
+    # Only the history within the batch's line-number range is read: keyed
+    # lines are written sorted by line number within each file, so row-group
+    # statistics skip the rest.
+    lo, hi = batch_raw.agg(F.min("line_no"), F.max("line_no")).first()
     seen = base[KEYED_LINES].select("line_no")
+    if lo is not None:
+        seen = seen.where(F.col("line_no").between(lo, hi))
     batch = surviving_lines(clean_order_lines(batch_raw, prepare=spread)).join(
         seen, "line_no", "left_anti")
     store.write(version, "_batch", batch)
@@ -74,7 +81,7 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
         merged["dim_shipping_mode"], category_lookup, region_lookup,
         _max(base[KEYED_LINES], "fact_id"),
     )
-    store.write(version, KEYED_LINES, keyed)
+    store.write(version, KEYED_LINES, keyed.sortWithinPartitions("line_no"))
     parts[KEYED_LINES] = parts[KEYED_LINES] + [store.path(version, KEYED_LINES)]
     keyed_back = spark.read.parquet(store.path(version, KEYED_LINES))
     store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})

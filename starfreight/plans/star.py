@@ -149,7 +149,9 @@ def transform(ws: Workspace, staged: DataFrame) -> str:
         alive, written["dim_date"], written["dim_customer"], written["dim_product"],
         written["dim_shipping_mode"], category_lookup, region_lookup,
     )
-    store.write(version, KEYED_LINES, keyed)
+    # Sorted within each task by line number (a local sort, no shuffle), so
+    # every row group covers a narrow line range and range reads skip the rest.
+    store.write(version, KEYED_LINES, keyed.sortWithinPartitions("line_no"))
     keyed_back = store.read(version, KEYED_LINES)
     store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})
     parts = {name: [store.path(version, name)] for name in (*schemas.STAR_TABLES, KEYED_LINES)}

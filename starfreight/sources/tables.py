@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfreight import schemas
 
@@ -16,14 +17,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read an input table; known tables get their declared schema.
 
     Columns are matched by name, so the file may hold them in any order.  A
-    declared column the file lacks raises, instead of reading as nulls.
+    declared column the file lacks raises, instead of reading as nulls.  The
+    files are listed once; a column stored with another type is cast.
     """
     path = table_path(source_dir, name)
     schema = schemas.INPUT_SCHEMAS.get(name)
-    if schema is None:
-        return spark.read.parquet(path)
     found = spark.read.parquet(path)
+    if schema is None:
+        return found
     missing = [f.name for f in schema if f.name not in found.columns]
     if missing:
         raise ValueError(f"table {name} lacks columns: {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    types = {f.name: f.dataType for f in found.schema}
+    return found.select(*[
+        F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema
+    ])
