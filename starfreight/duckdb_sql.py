@@ -226,23 +226,34 @@ SELECT CAST(f.origin AS BIGINT) AS origin, avg(abs(f.b + f.slope * a.step - a.va
 FROM fits f JOIN s a ON a.step >= f.origin AND a.step < f.origin + 8
 GROUP BY f.origin"""
 
-CATEGORY_SALES_FORECASTS = _with(CLEANED_LINES, DIMENSIONS, FACTS) + """,
+def _sales_forecasts_by(key: str) -> str:
+    return _with(CLEANED_LINES, DIMENSIONS, FACTS) + """,
 per_day AS (
-  SELECT f.category_name_id, d.full_date, sum(f.sales_value) AS value
+  SELECT f.{key}, d.full_date, sum(f.sales_value) AS value
   FROM fact_sales f JOIN dim_date d USING (date_id)
-  WHERE f.category_name_id IS NOT NULL
+  WHERE f.{key} IS NOT NULL
   GROUP BY ALL HAVING count(f.sales_value) > 0
 ),
-pos AS (SELECT *, row_number() OVER (PARTITION BY category_name_id ORDER BY full_date) - 1
+pos AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY full_date) - 1
   AS step FROM per_day),
 fit AS (
-  SELECT category_name_id, count(*) AS n,
+  SELECT {key}, count(*) AS n,
     CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(value, step) END AS slope,
     CASE WHEN count(*) = 1 THEN avg(value) ELSE regr_intercept(value, step) END AS b
-  FROM pos GROUP BY category_name_id
+  FROM pos GROUP BY {key}
 )
-SELECT category_name_id, CAST(n + i AS BIGINT) AS step, b + slope * (n + i) AS predicted_sales
-FROM fit, range(8) AS r(i)"""
+SELECT {key}, CAST(n + i AS BIGINT) AS step, b + slope * (n + i) AS predicted_sales
+FROM fit, range(8) AS r(i)""".format(key=key)
+
+
+CATEGORY_SALES_FORECASTS = _sales_forecasts_by("category_name_id")
+
+REGION_SALES_FORECASTS = _sales_forecasts_by("order_region_id")
+
+SHIPPING_DELAY_BY_MODE_MONTH = _with(CLEANED_LINES) + """SELECT shipping_mode, order_month,
+  CAST(count(*) AS BIGINT) AS lines, CAST(count_if(is_late) AS BIGINT) AS late_lines,
+  count_if(is_late) / count(*) AS late_rate, avg(shipping_delay) AS avg_delay
+FROM alive GROUP BY ALL"""
 
 MONTHLY_SALES = _with(CLEANED_LINES) + """SELECT order_month,
   CAST(count(*) AS BIGINT) AS lines, sum(sales) AS total_sales FROM alive GROUP BY order_month"""
@@ -594,6 +605,8 @@ QUERIES = {
     "actual_vs_predicted": ACTUAL_VS_PREDICTED,
     "forecast_backtest": FORECAST_BACKTEST,
     "category_sales_forecasts": CATEGORY_SALES_FORECASTS,
+    "region_sales_forecasts": REGION_SALES_FORECASTS,
+    "shipping_delay_by_mode_month": SHIPPING_DELAY_BY_MODE_MONTH,
     "monthly_sales": MONTHLY_SALES,
     "monthly_sales_forecast": MONTHLY_SALES_FORECAST,
     "sales_by_category_month": SALES_BY_CATEGORY_MONTH,

@@ -160,21 +160,35 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest(_dashboard(spark, source_dir).positioned("sales"))
 
 
-def category_sales_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Eight-step sales forecast of each lookup category's own daily series."""
+def _sales_forecasts_by(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
+    """Eight-step sales forecast of each ``key`` member's own daily series.
+
+    The per-member daily series are numbered in windows partitioned by the
+    member, each at most one row per calendar day.
+    """
     star = star_plan.current_star(spark, source_dir)
-    sales = star["fact_sales"].where(F.col("category_name_id").isNotNull())
+    sales = star["fact_sales"].where(F.col(key).isNotNull())
     dates = star["dim_date"].select("date_id", "full_date")
     per_day = (
-        sales.select("category_name_id", "date_id", "sales_value").join(dates, "date_id")
-        .groupBy("category_name_id", "full_date")
+        sales.select(key, "date_id", "sales_value").join(dates, "date_id")
+        .groupBy(key, "full_date")
         .agg(F.sum("sales_value").alias("value"), F.count("sales_value").alias("_n"))
         .where(F.col("_n") > 0)
     )
-    position = F.row_number().over(Window.partitionBy("category_name_id").orderBy("full_date")) - 1
+    position = F.row_number().over(Window.partitionBy(key).orderBy("full_date")) - 1
     positioned = per_day.withColumn("step", position.cast("long"))
-    model = fit_trend(positioned, by=["category_name_id"])
-    return forecast(model, "predicted_sales", labels=None, by=["category_name_id"])
+    model = fit_trend(positioned, by=[key])
+    return forecast(model, "predicted_sales", labels=None, by=[key])
+
+
+def category_sales_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-step sales forecast of each lookup category's own daily series."""
+    return _sales_forecasts_by(spark, source_dir, "category_name_id")
+
+
+def region_sales_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-step sales forecast of each lookup order region's own daily series."""
+    return _sales_forecasts_by(spark, source_dir, "order_region_id")
 
 
 def monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,6 +247,11 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrival_report(_alive(spark, source_dir))
 
 
+def shipping_delay_by_mode_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, late share and mean delay per shipping mode and order month."""
+    return reports.shipping_delay_by_mode_month(_alive(spark, source_dir))
+
+
 def late_rate_by_shipping_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late share and mean delay per shipping mode, from the shipping fact."""
     star = star_plan.current_star(spark, source_dir)

@@ -44,6 +44,16 @@ def delay_by_region(lines: DataFrame) -> DataFrame:
     )
 
 
+def shipping_delay_by_mode_month(lines: DataFrame) -> DataFrame:
+    """Per shipping mode (exact text, null its own group) and order month."""
+    return lines.groupBy("shipping_mode", "order_month").agg(
+        rows().alias("lines"),
+        F.count_if(F.col("is_late")).alias("late_lines"),
+        (F.count_if(F.col("is_late")) / rows()).alias("late_rate"),
+        F.avg("shipping_delay").alias("avg_delay"),
+    )
+
+
 def loss_making_products(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("product_id")
