@@ -75,13 +75,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+# Version of the layout of the engine's own tables; changing it gives every
+# set of inputs a fresh workspace, so tables written in an older layout are
+# never read as current ones.
+LAYOUT_VERSION = "2"
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short hash of the size, file count and modification time of inputs.
 
     Two runs over unchanged inputs get the same fingerprint; replacing or
     appending input files changes it.
     """
-    h = hashlib.sha1()
+    h = hashlib.sha1(f"layout {LAYOUT_VERSION}\n".encode())
     for path in paths:
         fs, p = _fs(spark, path)
         status = fs.getFileStatus(p)
