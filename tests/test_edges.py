@@ -161,3 +161,22 @@ def test_unique_and_reference_checks_count_every_copy(spark):
     u = integrity.check_unique([("t", df, "id")]).first()
     f = integrity.check_foreign_keys([("t", df, "id_date")], dates, "id_date").first()
     assert (u.violations, f.violations) == (2, 1)
+
+
+def test_star_checks_find_injected_violations(spark, data_root):
+    from starfreight.plans.star import current_star
+
+    star = dict(current_star(spark, f"{data_root}/sf0.001"))
+    # Inject a repeated customer key and a sales fact pointing to no date.
+    star["dim_customer"] = star["dim_customer"].unionByName(star["dim_customer"].limit(1))
+    star["fact_sales"] = star["fact_sales"].unionByName(
+        star["fact_sales"].limit(1).withColumn("date_id", F.lit(-5).cast("long"))
+        .withColumn("sales_fact_id", F.lit(-1).cast("long")))
+    keys = {(r.table_name, r.column_name): r.violations
+            for r in integrity.check_star_keys(star).collect()}
+    refs = {(r.table_name, r.column_name): r.violations
+            for r in integrity.check_star_references(star).collect()}
+    assert keys[("dim_customer", "customer_key")] == 2
+    assert sum(keys.values()) == 2
+    assert refs[("fact_sales", "date_id")] == 1
+    assert refs[("fact_profit", "date_id")] == 0
