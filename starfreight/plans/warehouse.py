@@ -75,13 +75,19 @@ FACT_MAPPERS = {
 def fact_violations(rows: DataFrame, id_col: str, value_col: str, load_date: DataFrame) -> DataFrame:
     """One row, ``violations``: rows with a repeated id, a null value or an unknown date.
 
-    A row breaking several rules counts once; every copy of a repeated id counts.
+    A row breaking several rules counts once; every copy of a repeated id
+    counts.  Rows are flagged against the known dates, then grouped by id:
+    an id held by several rows contributes all of them, a single row counts
+    when it is flagged.  The grouping aggregates partially before its shuffle,
+    so one id copied into a large share of the rows is folded early.
     """
-    repeated = repeated_id_rows(rows, id_col).select(id_col, F.lit(True).alias("_repeated"))
     known = load_date.select("id_date").distinct().select("id_date", F.lit(True).alias("_known"))
-    flagged = rows.join(repeated, id_col, "left").join(known, "id_date", "left")
-    bad = F.col("_repeated").isNotNull() | F.col(value_col).isNull() | F.col("_known").isNull()
-    return flagged.agg(F.count_if(bad).alias("violations"))
+    flagged = rows.join(known, "id_date", "left").select(
+        id_col, (F.col(value_col).isNull() | F.col("_known").isNull()).alias("_bad"))
+    per_id = flagged.groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_bad").alias("_bad_rows"))
+    counted = F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(F.col("_bad_rows"))
+    return per_id.agg(F.coalesce(F.sum(counted), F.lit(0)).cast("long").alias("violations"))
 
 
 def date_violations(load_date: DataFrame) -> DataFrame:
