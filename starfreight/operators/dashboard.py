@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfreight.operators.facts import KEYED_LINES
 from starfreight.operators.series import daily_series, indexed, with_labels
 from starfreight.operators.trend import fit_trend, forecast
 
@@ -25,8 +26,6 @@ METRIC_SPECS = {
 }
 
 
-KEYED_LINES = "_keyed_lines"
-
 # metric: (keyed-line column, aggregate) for the one-pass daily table.
 KEYED_MEASURES = {"sales": ("sales", "sum"), "profit": ("profit", "sum"),
                   "delay": ("shipping_delay", "avg")}

@@ -13,6 +13,10 @@ from starfreight.operators.dimensions import CUSTOMER_GRAIN, PRODUCT_GRAIN
 from starfreight.operators.joins import lookup_key
 from starfreight.operators.numbering import dense_number
 
+# Name of the table of keyed lines, stored beside the star: every fact column
+# of every line, from which the three facts are projected.
+KEYED_LINES = "_keyed_lines"
+
 KEYED_COLUMNS = (
     "fact_id", "line_no", "date_id", "customer_id", "customer_key", "product_id",
     "product_key", "shipping_mode_id", "order_region_id", "category_name_id",

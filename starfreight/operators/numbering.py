@@ -17,23 +17,18 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 20
 
 
-def dense_number(
-    df: DataFrame, order_col: str, name: str, start: F.Column | int = 0
+def _number_in_buckets(
+    df: DataFrame, order_cols: list[str], name: str, start: F.Column | int,
+    bucket_bits: int,
 ) -> DataFrame:
-    """Add ``name`` = start + 1, 2, ... in ascending ``order_col``.
-
-    ``order_col`` must be a unique, non-null integral column.  ``start`` may be
-    a literal or a column that is constant over ``df`` (for example the
-    previous maximum key, joined in beforehand).
-    """
-    bucket = F.shiftright(F.col(order_col), BUCKET_BITS)
+    bucket = F.shiftright(F.col(order_cols[0]), bucket_bits)
     keyed = df.withColumn("_bucket", bucket)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy("_bucket").orderBy(order_col)
+    within = Window.partitionBy("_bucket").orderBy(*order_cols)
     start_col = start if isinstance(start, F.Column) else F.lit(start)
     return (
         keyed.join(offsets, "_bucket")
@@ -42,6 +37,18 @@ def dense_number(
     )
 
 
+def dense_number(
+    df: DataFrame, order_col: str, name: str, start: F.Column | int = 0
+) -> DataFrame:
+    """Add ``name`` = start + 1, 2, ... in ascending ``order_col``.
+
+    ``order_col`` must be a unique, non-null integral column.  ``start`` may be
+    a literal or a column that is constant over ``df`` (for example the
+    previous maximum key as a scalar subquery).
+    """
+    return _number_in_buckets(df, [order_col], name, start, BUCKET_BITS)
+
+
 def first_seen_members(
     lines: DataFrame, grain: list[str], key: str, order_col: str = "line_no",
     start: F.Column | int = 0,
@@ -67,15 +74,4 @@ def dense_number_composite(
     column need not be unique, but a bucket then holds every row of its
     2**bucket_bits consecutive values.
     """
-    bucket = F.shiftright(F.col(order_cols[0]), bucket_bits)
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (
-        keyed.join(offsets, "_bucket")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-        .drop("_bucket", "_offset")
-    )
+    return _number_in_buckets(df, order_cols, name, 0, bucket_bits)

@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from starfreight import config, schemas
 from starfreight.operators import dimensions as dims
 from starfreight.operators import facts
-from starfreight.operators.clean import clean_order_lines, surviving_lines
+from starfreight.operators.clean import clean_order_lines, is_late, surviving_lines
+from starfreight.operators.joins import lookup_key
+from starfreight.operators.numbering import dense_number
 from starfreight.sources.storage import VersionedStore, fingerprint, new_version
 from starfreight.sources.tables import read_table, table_path
 
 STAR_INPUTS = ("order_lines", "category_lookup", "region_lookup")
-KEYED_LINES = "_keyed_lines"
+KEYED_LINES = facts.KEYED_LINES
 
 
 @dataclass
@@ -242,10 +244,6 @@ def dated_star(lines: DataFrame) -> dict[str, DataFrame]:
     are derived when absent.  Enough for every dashboard series, trend and KPI.
     The date dimension and the numbered lines are checkpointed once built.
     """
-    from starfreight.operators.clean import is_late
-    from starfreight.operators.joins import lookup_key
-    from starfreight.operators.numbering import dense_number
-
     if "shipping_delay" not in lines.columns:
         lines = lines.withColumn("shipping_delay", F.col("days_real") - F.col("days_scheduled"))
     if "is_late" not in lines.columns:
