@@ -551,4 +551,5 @@ def streaming_daily_sales_with_lateness(spark: SparkSession, source_dir: str) ->
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of a late shipment for orders after the training cutoff."""
     ws = star_plan.workspace(spark, source_dir, inputs=("order_lines",))
-    return late_model.train_and_score(_alive(spark, source_dir), f"{ws.root}/late-model")
+    cutoff = f"{late_model.CUTOFF:%Y%m%dT%H%M%S}"
+    return late_model.train_and_score(_alive(spark, source_dir), f"{ws.root}/late-model-{cutoff}")

@@ -38,17 +38,29 @@ class Dashboard:
     When the star carries its keyed lines (every fact column of every line in
     one table), the three daily series come from one scan, one date join and
     one aggregate, which every chart, trend, forecast and total reuses.
-    Otherwise each series is read from its own fact table.
+    Otherwise each series is read from its own fact table.  With
+    ``grain="month"`` every series has one point per month (dated on its first
+    day) instead of one per day, matching the dashboard's month labels.
     """
 
     star: dict[str, DataFrame]
+    grain: str = "day"
     _daily: DataFrame | None = field(default=None, repr=False)
 
+    def _dates(self) -> DataFrame:
+        """date_id and the period it falls in: its day, or the first day of its month."""
+        dates = self.star["dim_date"]
+        if self.grain == "month":
+            return dates.select("date_id", F.trunc("full_date", "month").alias("full_date"))
+        if self.grain != "day":
+            raise ValueError(f"grain must be 'day' or 'month', not {self.grain!r}")
+        return dates.select("date_id", "full_date")
+
     def daily(self) -> DataFrame:
-        """Per order day: sum and count of each measure, from the keyed lines."""
+        """Per period: sum and count of each measure, from the keyed lines."""
         if self._daily is None:
             keyed = self.star[KEYED_LINES]
-            dates = self.star["dim_date"].select("date_id", "full_date")
+            dates = self._dates()
             aggs = []
             for metric, (col, how) in KEYED_MEASURES.items():
                 agg = {"sum": F.sum, "avg": F.avg}[how]
@@ -64,7 +76,7 @@ class Dashboard:
         if KEYED_LINES in self.star:
             return self.daily().where(F.col(f"{metric}_n") > 0).select(
                 "full_date", F.col(metric).cast("double").alias(name))
-        return daily_series(self.star[table], self.star["dim_date"], value, how, name)
+        return daily_series(self.star[table], self._dates(), value, how, name)
 
     def positioned(self, metric: str) -> DataFrame:
         name = METRIC_SPECS[metric][3]

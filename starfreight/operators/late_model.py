@@ -6,7 +6,7 @@ discount, scheduled days and the order's calendar position.  Never the
 actual shipping days, ship or arrival time, or the lateness itself.  The
 pipeline (indexing, one-hot encoding, L2-regularised logistic regression
 fitted by distributed L-BFGS, one pass over the data per iteration) is fitted
-on lines ordered before a cutoff, saved, and reloaded to score later lines.
+on lines ordered before a cutoff, saved once, and reloaded to score later lines.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfreight.sources.storage import new_version
+from starfreight.sources.storage import VersionedStore, new_version
 
 CUTOFF = datetime.datetime(2017, 7, 1)
 
@@ -77,8 +77,16 @@ def score(model: PipelineModel, lines: DataFrame,
 
 def train_and_score(lines: DataFrame, model_root: str,
                     cutoff: datetime.datetime = CUTOFF) -> DataFrame:
-    """Fit on lines before ``cutoff``, save the model, score the later lines."""
-    model = train(lines, cutoff)
-    path = f"{model_root.rstrip('/')}/{new_version()}"
-    model.write().save(path)
-    return score(PipelineModel.load(path), lines, cutoff)
+    """Score the lines from ``cutoff`` on with the newest model saved under ``model_root``.
+
+    A model is fitted on the earlier lines and saved (then committed) only
+    when none is saved yet, so later scoring reuses it.
+    """
+    spark = lines.sparkSession
+    store = VersionedStore(spark, model_root)
+    version = store.latest()
+    if version is None:
+        version = new_version()
+        train(lines, cutoff).write().save(store.path(version, "model"))
+        store.commit(version, {"cutoff": cutoff.isoformat()})
+    return score(PipelineModel.load(store.path(version, "model")), lines, cutoff)

@@ -180,3 +180,17 @@ def test_star_checks_find_injected_violations(spark, data_root):
     assert sum(keys.values()) == 2
     assert refs[("fact_sales", "date_id")] == 1
     assert refs[("fact_profit", "date_id")] == 0
+
+
+def test_month_grain_series_match_monthly_totals(spark, data_root):
+    from starfreight import jobs
+    from starfreight.plans.star import current_star
+
+    source = f"{data_root}/sf0.001"
+    dash = Dashboard(current_star(spark, source), grain="month")
+    got = {r.full_date.strftime("%Y-%m"): r.total_sales for r in dash.series("sales").collect()}
+    want = {r.order_month: r.total_sales for r in jobs.monthly_sales(spark, source).collect()
+            if r.total_sales is not None}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
+    assert dash.forecast("sales").count() == 8
