@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,12 @@ def order_month(ts_col: Column | str) -> Column:
 def forecast_label(position: Column, labels: tuple[str, ...] = FORECAST_LABELS) -> Column:
     """Label of a forecast point by its 0-based position among the eight."""
     return F.get(F.array(*[F.lit(x) for x in labels]), position.cast("int"))
+
+
+def ntz_literal(value: datetime.datetime) -> Column:
+    """A time-zone-free timestamp literal of a naive datetime.
+
+    Built from its ISO text, so neither the machine's zone nor the session's
+    can shift it (a datetime literal would pass through both).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

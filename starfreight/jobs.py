@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfreight import config, schemas
+from starfreight.functions.calendar import ntz_literal
 from starfreight.operators import approx, integrity, late_model, quality, reports
 from starfreight.operators import series as series_ops
 from starfreight.operators.clean import quarantined_lines, surviving_lines
@@ -331,7 +332,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str,
     ws = star_plan.workspace(spark, source_dir)
     ws = star_plan.Workspace(spark, source_dir, f"{ws.root}/incremental-{cutoff:%Y%m%dT%H%M%S}")
     raw = read_table(spark, source_dir, "order_lines")
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     base = ws.star.latest()
     if base is None:
         staged = star_plan.stage(ws, raw.where(F.col("ingest_ts") < cut))

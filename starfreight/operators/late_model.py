@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfreight.functions.calendar import ntz_literal
 from starfreight.sources.storage import VersionedStore, new_version
 
 CUTOFF = datetime.datetime(2017, 7, 1)
@@ -62,14 +63,14 @@ def late_pipeline() -> Pipeline:
 
 
 def train(lines: DataFrame, cutoff: datetime.datetime = CUTOFF) -> PipelineModel:
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     training = order_time_features(lines).where(F.col("order_ts") < cut)
     return late_pipeline().fit(training)
 
 
 def score(model: PipelineModel, lines: DataFrame,
           cutoff: datetime.datetime = CUTOFF) -> DataFrame:
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     scored = model.transform(order_time_features(lines).where(F.col("order_ts") >= cut))
     return scored.select(
         "line_no", vector_to_array("probability")[1].alias("late_probability"))

@@ -19,7 +19,7 @@ def test_merge_keeps_keys_and_matches_full_counts(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.001"
     ws = star_plan.Workspace(spark, source, str(tmp_path / "ws"))
     raw = read_table(spark, source, "order_lines")
-    cut = F.lit(CUT).cast("timestamp_ntz")
+    cut = F.lit(CUT.isoformat(sep=" ")).cast("timestamp_ntz")
     base = star_plan.transform(ws, clean_order_lines(raw.where(F.col("ingest_ts") < cut)))
     before = star_plan.read_star(ws, base)
     merged = merge_batch(ws, base, raw.where(F.col("ingest_ts") >= cut))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starfreight.functions.calendar import month_label, order_month
+from starfreight.functions.calendar import month_label, ntz_literal, order_month
 from starfreight.functions.parsing import (
     null_if_missing, parse_date_strict, parse_number, parse_timestamp,
 )
@@ -80,3 +80,13 @@ def test_timestamps_do_not_depend_on_session_time_zone(spark):
         assert (got.h, got.m, got.label) == (2, "2015-03", "Mar 2015")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_cutoff_literal_is_not_shifted_by_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(ntz_literal(dt.datetime(2017, 7, 1)).alias("t")).first().t
+        assert got == dt.datetime(2017, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
