@@ -256,4 +256,4 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame
 
     Rows that share a doc_id go together; a row without doc_id stays.
     """
-    return documents.join(find_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    return documents.join(find_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)

@@ -190,3 +190,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "doc_id", "n_shingles",
         F.coalesce("group", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("group", "doc_id"), F.lit(True)).alias("kept"))
+
+
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near-duplicates, that of the smallest doc_id; all columns stay.
+
+    Rows that share a doc_id count as one document, so one of them stays.  Rows
+    without doc_id all stay.
+    """
+    kept = near_duplicates(documents, shingle_words, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    known = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return known.select(documents.columns).union(documents.where("doc_id is null"))
