@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
 # Words, and pairs of pieces, remembered by one worker; a full memory is emptied.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_BORDERS = 1_000_000
 
 
@@ -198,8 +199,14 @@ class PieceCodec:
         return text.removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _codec(data: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker, so that words are remembered between them."""
+    return PieceCodec(data)
+
+
 def _coded(batches: Iterator[pa.RecordBatch], data: bytes, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    codec = PieceCodec(data)
+    codec = _codec(data)
     for whole in batches:
         for start in range(0, whole.num_rows, rows):
             batch = whole.slice(start, rows)
