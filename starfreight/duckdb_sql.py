@@ -579,7 +579,46 @@ FROM {f} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {d} WHERE {c} IS
     if not (f == "fact_shipping" and c == "category_name_id")
 )
 
+DELAY_FORECAST_BY_MODE = _LINES + """,
+per_day AS (
+  SELECT shipping_mode, CAST(order_ts AS DATE) AS full_date, avg(shipping_delay) AS value
+  FROM alive GROUP BY ALL HAVING count(shipping_delay) > 0
+),
+pos AS (SELECT *, row_number() OVER (PARTITION BY shipping_mode ORDER BY full_date) - 1 AS step FROM per_day),
+fit AS (
+  SELECT shipping_mode, count(*) AS n,
+    CASE WHEN count(*) = 1 THEN 0.0 ELSE regr_slope(value, step) END AS slope,
+    CASE WHEN count(*) = 1 THEN avg(value) ELSE regr_intercept(value, step) END AS b
+  FROM pos GROUP BY shipping_mode
+)
+SELECT shipping_mode AS shipping_mode_name, CAST(n + i AS BIGINT) AS step, b + slope * (n + i) AS predicted_delay
+FROM fit, range(8) AS r(i)"""
+
+CUSTOMER_RETENTION = _LINES + """,
+first AS (SELECT customer_id, date_trunc('month', min(order_ts)) AS cohort FROM alive
+  WHERE customer_id IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+  CAST(date_diff('month', cohort, date_trunc('month', order_ts)) AS INTEGER) AS months_since,
+  CAST(any_value(cohort_size) AS BIGINT) AS cohort_size,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+  count(DISTINCT customer_id) / any_value(cohort_size) AS retention, sum(sales) AS total_sales
+FROM alive JOIN first USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, 1, 2"""
+
+PRODUCTS_BOUGHT_TOGETHER = _LINES + """,
+items AS (SELECT DISTINCT order_id, product_id FROM alive WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+single AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, CAST(p.n AS BIGINT) AS orders_together, CAST(a.n AS BIGINT) AS orders_a,
+  CAST(b.n AS BIGINT) AS orders_b,
+  p.n * (SELECT count(DISTINCT order_id) FROM alive) / (a.n * b.n) AS lift
+FROM pairs p JOIN single a ON a.product_id = product_a JOIN single b ON b.product_id = product_b"""
+
 QUERIES = {
+    "delay_forecast_by_mode": DELAY_FORECAST_BY_MODE,
+    "customer_retention": CUSTOMER_RETENTION,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
     "extract_order_lines": EXTRACT_ORDER_LINES,
     "refresh_star_schema": STAR_ROW_COUNTS,
     "transform_star_schema": STAR_ROW_COUNTS,

@@ -16,16 +16,17 @@ MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "#NA", "<NA>",
 )
 
-# Accepted timestamp shapes.  Fields may be unpadded.
+# Accepted timestamp shapes.  Fields may be unpadded; the whole text must match, and
+# there is no year 0000 and no minute or second 60.
 #   M/d/yyyy, M/d/yyyy H:mm, M/d/yyyy H:mm:ss
-US_TIMESTAMP = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{1,2}(:\d{1,2})?)?$"
+US_TIMESTAMP = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}( \d{1,2}:[0-5]?\d(:[0-5]?\d)?)?\z"
 #   yyyy-MM-dd, yyyy-MM-dd HH:mm:ss
-ISO_TIMESTAMP = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2})?$"
+ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:[0-5]?\d:[0-5]?\d)?\z"
 #   yyyy-M-d, the loader's date text
-ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
+ISO_DATE = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 
 # A plain signed decimal with '.' as the point: 12, -3.5, +0.25, .5, 7.
-PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
 def _col(c: Column | str) -> Column:

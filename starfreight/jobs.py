@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfreight import config, schemas
@@ -23,9 +23,10 @@ from starfreight.operators.trend import backtest, fit_trend, forecast
 from starfreight.plans import export, warehouse
 from starfreight.plans import star as star_plan
 from starfreight.plans.incremental import merge_batch
-from starfreight.sources.storage import new_version
+from starfreight.sources.storage import is_dir, new_version
 from starfreight.sources.tables import read_table, table_path
 from starfreight.streaming import ingest as streaming
+from starfreight.streaming.progress import progress_dir
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,25 +162,33 @@ def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest(_dashboard(spark, source_dir).positioned("sales"))
 
 
-def _sales_forecasts_by(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
-    """Eight-step sales forecast of each ``key`` member's own daily series.
+def _forecasts_by(facts: DataFrame, dates: DataFrame, key: str, value: Column, predicted: str) -> DataFrame:
+    """Eight-step forecast of each ``key`` member's own daily series of ``value``.
 
     The per-member daily series are numbered in windows partitioned by the
     member, each at most one row per calendar day.
     """
-    star = star_plan.current_star(spark, source_dir)
-    sales = star["fact_sales"].where(F.col(key).isNotNull())
-    dates = star["dim_date"].select("date_id", "full_date")
     per_day = (
-        sales.select(key, "date_id", "sales_value").join(dates, "date_id")
-        .groupBy(key, "full_date")
-        .agg(F.sum("sales_value").alias("value"), F.count("sales_value").alias("_n"))
-        .where(F.col("_n") > 0)
+        facts.join(dates.select("date_id", "full_date"), "date_id")
+        .groupBy(key, "full_date").agg(value.alias("value")).where(F.col("value").isNotNull())
     )
     position = F.row_number().over(Window.partitionBy(key).orderBy("full_date")) - 1
-    positioned = per_day.withColumn("step", position.cast("long"))
-    model = fit_trend(positioned, by=[key])
-    return forecast(model, "predicted_sales", labels=None, by=[key])
+    model = fit_trend(per_day.withColumn("step", position.cast("long")), by=[key])
+    return forecast(model, predicted, labels=None, by=[key])
+
+
+def _sales_forecasts_by(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
+    star = star_plan.current_star(spark, source_dir)
+    sales = star["fact_sales"].where(F.col(key).isNotNull()).select(key, "date_id", "sales_value")
+    return _forecasts_by(sales, star["dim_date"], key, F.sum("sales_value"), "predicted_sales")
+
+
+def delay_forecast_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-step trend of the mean daily shipping delay of each shipping mode."""
+    star = star_plan.current_star(spark, source_dir)
+    modes = star["dim_shipping_mode"].select("shipping_mode_id", "shipping_mode_name")
+    delays = star["fact_shipping"].select("shipping_mode_id", "date_id", "shipping_delay").join(modes, "shipping_mode_id")
+    return _forecasts_by(delays, star["dim_date"], "shipping_mode_name", F.avg("shipping_delay"), "predicted_delay")
 
 
 def category_sales_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,6 +236,16 @@ def top_customers_by_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_customers_by_sales(_alive(spark, source_dir))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month come back later, and what they spend."""
+    return reports.customer_retention(_alive(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance."""
+    return reports.products_bought_together(_alive(spark, source_dir))
+
+
 def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and sales per geography member."""
     star = star_plan.current_star(spark, source_dir)
@@ -505,25 +524,26 @@ def approx_sales_median_by_category(spark: SparkSession, source_dir: str) -> Dat
 
 # --- streaming -------------------------------------------------------------
 
-def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
-    ws = star_plan.workspace(spark, source_dir, inputs=("order_lines",))
-    return f"{ws.root}/stream-{name}"
-
-
-def _stream_source(source_dir: str) -> tuple[str, str | None]:
-    """Folder to stream and the file filter selecting the order-line files.
+def _stream_source(spark: SparkSession, source_dir: str) -> tuple[str, str | None]:
+    """Folder to stream and, for a table of one file, the filter that selects it.
 
     A table stored as a folder of files is streamed as it is; a table stored
-    as one file is streamed through its folder with a filter on its name.
+    as one file is streamed through its folder.
     """
     path = table_path(source_dir, "order_lines")
-    return source_dir.rstrip("/"), path.rsplit("/", 1)[1]
+    if is_dir(spark, path):
+        return path, None
+    return tuple(path.rsplit("/", 1))
+
+
+def _stream_dir(spark: SparkSession, source_dir: str, name: str) -> str:
+    return progress_dir(spark, table_path(source_dir, "order_lines"), name)
 
 
 def streaming_staging_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging kept current by a stream over the order-line files."""
     config.configure(spark)
-    folder, glob = _stream_source(source_dir)
+    folder, glob = _stream_source(spark, source_dir)
     staged = streaming.ingest_staging(
         spark, folder, _stream_dir(spark, source_dir, "staging"), glob=glob)
     return staged.select(
@@ -534,7 +554,7 @@ def streaming_staging_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales kept current by a stream, late lines included."""
     config.configure(spark)
-    folder, glob = _stream_source(source_dir)
+    folder, glob = _stream_source(spark, source_dir)
     return streaming.stream_daily_sales(
         spark, folder, _stream_dir(spark, source_dir, "daily-sales"), glob=glob)
 
@@ -542,7 +562,7 @@ def streaming_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_sales_with_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales of lines arriving within 30 days of their order, by stream."""
     config.configure(spark)
-    folder, glob = _stream_source(source_dir)
+    folder, glob = _stream_source(spark, source_dir)
     return streaming.stream_daily_sales_with_lateness(
         spark, folder, _stream_dir(spark, source_dir, "daily-sales-30d"), glob=glob)
 

@@ -40,10 +40,8 @@ def attach_keys(
 ) -> DataFrame:
     """Surviving lines with every dimension key, before fact ids are given.
 
-    Date, customer and product dimensions grow with the data and are joined
-    as shuffle joins (adaptive execution broadcasts them when they turn out
-    small and splits skewed partitions); the name lookups and shipping modes
-    are broadcast after a size check.  Customer and product are matched on
+    Adaptive execution broadcasts the dimensions that it measures as small and
+    splits skewed partitions of the others.  Customer and product are matched on
     their whole grain, null equal to null, so no line is duplicated.
     """
     needed = sorted(
@@ -57,15 +55,15 @@ def attach_keys(
     keyed = lookup_key(keyed, dim_product, [(c, c) for c in PRODUCT_GRAIN], "product_key")
     keyed = lookup_key(
         keyed, dim_shipping_mode, [("shipping_mode", "shipping_mode_name")],
-        "shipping_mode_id", broadcast=True,
+        "shipping_mode_id",
     )
     keyed = lookup_key(
         keyed, region_lookup, [("region", "order_region_name")], "order_region_id",
-        null_safe=False, broadcast=True,
+        null_safe=False,
     )
     keyed = lookup_key(
         keyed, category_lookup, [("category_name", "category_name")], "category_name_id",
-        null_safe=False, broadcast=True,
+        null_safe=False,
     )
     return keyed
 

@@ -1,43 +1,25 @@
-"""Join helpers: null-safe multi-column lookups and size-checked broadcasts."""
+"""Join helpers: null-safe multi-column lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it is proven to hold at most this many
-# rows; beyond it the join stays a shuffle join (which adaptive execution may
-# still turn into a broadcast once it has measured the real size).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    small tables it is meant for and bounded for large ones.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def lookup_key(
     left: DataFrame, right: DataFrame, on: list[tuple[str, str]], key: str,
-    null_safe: bool = True, broadcast: bool = False,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Left join that adds ``right[key]`` to ``left`` where ``on`` columns match.
 
     ``on`` pairs a left column with a right column.  With ``null_safe`` a null
     matches a null, as dimension members with null fields must still be found.
     ``right`` must be unique on its ``on`` columns, so every left row stays
-    exactly once.
+    exactly once.  Adaptive execution broadcasts ``right`` if it measures it as small.
     """
     renamed = right.select(
         F.col(key).alias(key), *[F.col(r).alias(f"_r_{i}") for i, (_, r) in enumerate(on)]
     )
-    if broadcast:
-        renamed = broadcast_if_small(renamed)
     cond = None
     for i, (lcol, _) in enumerate(on):
         c = left[lcol].eqNullSafe(renamed[f"_r_{i}"]) if null_safe else (

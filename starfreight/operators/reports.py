@@ -84,7 +84,7 @@ def top_customers_by_sales(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         F.row_number().over(order).cast("int").alias("sales_rank"),
         "customer_id", "lines", "total_sales",
-        (F.col("total_sales") / grand_total).alias("share"),
+        F.try_divide("total_sales", grand_total).alias("share"),
     )
 
 
@@ -209,3 +209,45 @@ def profit_by_region_month(keyed_lines: DataFrame, dim_date: DataFrame) -> DataF
             F.sum("_loss").cast("long").alias("loss_lines"),
         )
     )
+
+
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """Customers and sales of each cohort by whole months since its first order.
+
+    A customer belongs to the month of its earliest order.  Lines are folded to
+    one row per customer and month before anything is joined.
+    """
+    month = F.year("order_ts") * 12 + F.month("order_ts") - 1
+    monthly = lines.where("customer_id is not null").groupBy("customer_id", month.alias("month")).agg(
+        F.sum("sales").alias("sales"))
+    first = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(rows().alias("cohort_size"))
+    active = monthly.join(first, "customer_id").groupBy("cohort", "month").agg(
+        rows().alias("active_customers"), F.sum("sales").alias("total_sales"))
+    return active.join(sizes, "cohort").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("months_since"), "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Each pair of products with a common order: orders together and alone, and their lift.
+
+    Pairs are made inside each order's set of products, which stays small, and
+    counted before the single products' counts are joined.
+    """
+    baskets = lines.where("order_id is not null and product_id is not null").groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("items"))
+    single = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(rows().alias("orders"))
+    pairs = (
+        baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+        .select("product_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(rows().alias("orders_together"))
+    )
+    total = lines.where("order_id is not null").agg(F.count_distinct("order_id")).scalar()
+    return (
+        pairs.join(single.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(single.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together") * total / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+    )

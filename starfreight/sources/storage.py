@@ -45,6 +45,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every visible file at or below ``path``, with its size and modification time."""
+    fs, p = _fs(spark, path)
+    found: dict[str, str] = {}
+    if not fs.exists(p):
+        return found
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        file = status.getPath()
+        if not file.getName().startswith(("_", ".")):
+            found[str(file)] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file; fails if it already exists."""
     fs, p = _fs(spark, path)

@@ -6,26 +6,25 @@ so a stopped job resumes where it left off.
 
 * :func:`ingest_staging` appends cleaned lines to a staging table through
   Spark's file sink, which commits each micro-batch exactly once.
-* :func:`stream_daily_sales` keeps per-day running totals in Spark's state
-  store and writes each batch's updated days, tagged with the batch id, to an
-  append-only table; reading keeps the newest row per day, so a batch that is
-  replayed after a crash writes the same rows again and changes nothing.
-* :func:`stream_daily_sales_with_lateness` accepts a line only within a fixed
-  time after its order; the per-day state is bounded by a watermark, and the
-  rejected lines go to their own exactly-once file sink so that every one of
-  them is counted.
+* :func:`stream_daily_sales` and :func:`stream_daily_sales_with_lateness` write each
+  batch's own totals per day, tagged with the batch and the attempt, and reading
+  sums them.  A batch that is replayed after a stop counts by its last attempt
+  only.  No state is kept between batches, so lines count in whatever order and
+  however late their files arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfreight import schemas
 from starfreight.operators.clean import clean_order_lines, surviving_lines
-from starfreight.sources.storage import exists
+from starfreight.sources.storage import exists, new_version
 
 DAY_MICROS = 86_400_000_000
+BATCH_TOTALS = ("full_date date, lines long, total_sales double, dropped_late long, "
+                "batch_id long, attempt string")
 
 
 def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -63,20 +62,30 @@ def ingest_staging(spark: SparkSession, source: str, out: str,
     return spark.read.schema(schemas.STAGING).parquet(f"{out}/table")
 
 
-def _append_batches(path: str):
+def _stream_totals(lines: DataFrame, accepted: Column, out: str) -> None:
+    """Write the totals per day of every available batch to ``out``/totals."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-    return write
+        batch.groupBy(F.to_date("order_ts").alias("full_date")).agg(
+            F.count_if(accepted).alias("lines"),
+            F.sum(F.when(accepted, F.col("sales"))).alias("total_sales"),
+            F.count_if(~accepted).alias("dropped_late"),
+        ).withColumns({
+            "batch_id": F.lit(batch_id).cast("long"), "attempt": F.lit(new_version()),
+        }).write.mode("append").parquet(f"{out}/totals")
 
+    _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key of an append-only table of per-batch updates."""
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return (
-        updates.withColumn("_rank", F.row_number().over(newest))
-        .where(F.col("_rank") == 1)
-        .drop("_rank", "batch_id")
-    )
+
+def read_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Lines, sales and late lines per day over all batches below ``out``."""
+    if not exists(spark, f"{out}/totals"):
+        return spark.createDataFrame([], "full_date date, lines long, total_sales double, dropped_late long")
+    batches = spark.read.schema(BATCH_TOTALS).parquet(f"{out}/totals")
+    last = batches.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return batches.join(last, ["batch_id", "attempt"]).groupBy("full_date").agg(
+        F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales"),
+        F.sum("dropped_late").alias("dropped_late"))
 
 
 def stream_daily_sales(spark: SparkSession, source: str, out: str,
@@ -85,39 +94,8 @@ def stream_daily_sales(spark: SparkSession, source: str, out: str,
     """Per-day lines and sales of all surviving lines, late ones included."""
     lines = surviving_lines(clean_order_lines(
         order_line_stream(spark, source, max_files_per_trigger, glob)))
-    totals = lines.groupBy(F.to_date("order_ts").alias("full_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales").alias("total_sales"),
-        F.count("sales").alias("sales_values"),
-    )
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_append_batches(f"{out}/updates"))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return read_daily_sales(spark, out)
-
-
-def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
-    if not exists(spark, f"{out}/updates"):
-        return spark.createDataFrame([], "full_date date, lines bigint, total_sales double")
-    updates = spark.read.parquet(f"{out}/updates")
-    return (
-        latest_per_key(updates, ["full_date"])
-        .where(F.col("sales_values") > 0)
-        .select("full_date", F.col("lines").cast("long").alias("lines"), "total_sales")
-    )
-
-
-def _event_time(ts: F.Column) -> F.Column:
-    """The wall-clock time read as UTC, as the watermark needs a zoned timestamp."""
-    return F.make_timestamp_ltz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
-        F.lit("UTC"),
-    )
+    _stream_totals(lines, F.lit(True), out)
+    return read_totals(spark, out).where(F.col("total_sales").isNotNull()).drop("dropped_late")
 
 
 def stream_daily_sales_with_lateness(
@@ -127,63 +105,11 @@ def stream_daily_sales_with_lateness(
     """Per-day sales of lines arriving at most ``accept_days`` after their order.
 
     A line counts when ingest_ts - order_ts <= accept_days; other surviving
-    lines are rejected and counted per day as dropped_late.  Lines arrive in
-    ingest order, so by the time the watermark (the newest order time seen,
-    less accept_days + 1 days) passes a day, no line of that day can still be
-    accepted, and the day's state is dropped.
+    lines are rejected and counted per day as dropped_late.  A line without an
+    arrival time is rejected.
     """
     lines = surviving_lines(clean_order_lines(
         order_line_stream(spark, source, max_files_per_trigger, glob)))
     lag = F.expr("timestampdiff(MICROSECOND, order_ts, ingest_ts)")
-    accepted = lag <= accept_days * DAY_MICROS
-    marked = lines.withColumn("_accepted", accepted).withColumn(
-        "_event", _event_time(F.col("order_ts")))
-
-    kept = (
-        marked.where("_accepted")
-        .withWatermark("_event", f"{accept_days + 1} days")
-        .groupBy(F.window("_event", "1 day"), F.to_date("order_ts").alias("full_date"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales"))
-        .select("full_date", "lines", "total_sales")
-    )
-    kept_query = (
-        kept.writeStream.outputMode("update")
-        .foreachBatch(_append_batches(f"{out}/accepted"))
-        .option("checkpointLocation", f"{out}/checkpoint-accepted")
-        .trigger(availableNow=True)
-        .start()
-    )
-    rejected = marked.where(~F.col("_accepted")).select(
-        "line_no", F.to_date("order_ts").alias("full_date"))
-    rejected_query = (
-        rejected.writeStream.format("parquet")
-        .option("path", f"{out}/rejected")
-        .option("checkpointLocation", f"{out}/checkpoint-rejected")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(kept_query)
-    _run(rejected_query)
-    return read_daily_sales_with_lateness(spark, out)
-
-
-def read_daily_sales_with_lateness(spark: SparkSession, out: str) -> DataFrame:
-    accepted_path, rejected_path = f"{out}/accepted", f"{out}/rejected"
-    if exists(spark, accepted_path):
-        accepted = latest_per_key(spark.read.parquet(accepted_path), ["full_date"])
-    else:
-        accepted = spark.createDataFrame([], "full_date date, lines bigint, total_sales double")
-    if exists(spark, rejected_path):
-        rejected = spark.read.schema("line_no bigint, full_date date").parquet(rejected_path)
-    else:
-        rejected = spark.createDataFrame([], "line_no bigint, full_date date")
-    dropped = (
-        rejected.dropDuplicates(["line_no"])
-        .groupBy("full_date").agg(F.count(F.lit(1)).alias("dropped_late"))
-    )
-    return accepted.join(dropped, "full_date", "full_outer").select(
-        "full_date",
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        "total_sales",
-        F.coalesce("dropped_late", F.lit(0)).cast("long").alias("dropped_late"),
-    )
+    _stream_totals(lines, F.coalesce(lag <= accept_days * DAY_MICROS, F.lit(False)), out)
+    return read_totals(spark, out)

@@ -24,6 +24,7 @@ TIMESTAMPS = [
     ("2016-13-40 10:00:00", None),
     ("00/00/0000 0:00", None),
     ("1/1/2015 24:00", None),
+    ("1/1/2015 0:00:60", None), ("1/1/2015 0:60", None), ("1/1/0000 0:00", None), ("3/2/2015 10:30\n", None),
     ("2016-03-07 10:00", None),
     (" 3/2/2015 10:30", None),
     ("3/2/2015 10:30 ", None),
@@ -33,7 +34,7 @@ TIMESTAMPS = [
 NUMBERS = [
     ("12", 12.0), ("-3.5", -3.5), ("+0.25", 0.25), (".5", 0.5), ("7.", 7.0), ("-0.00", 0.0),
     ("12,50", None), ("NaN", None), ("nan", None), ("1d", None), ("2f", None), ("abc", None),
-    ("3 days", None), ("-", None), ("1e5", None), ("", None), ("Infinity", None), (None, None),
+    ("3 days", None), ("-", None), ("1e5", None), ("", None), ("Infinity", None), ("12\n", None), (None, None),
 ]
 
 
