@@ -132,8 +132,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     counted = keep(rows.mapInArrow(_counted, ", ".join([f"doc_id {kind}", *(f"{c} long" for c in COUNTS)])))
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sample = (counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(LABELLED_ROWS)
-              .select("quality", *COUNTS).toPandas())
+    # Kept first, so that the tasks' shares are merged by a worker and not by the driver.
+    sample = keep(counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(LABELLED_ROWS)
+                  .select("quality", *COUNTS)).toPandas()
     quality = sample.pop("quality").to_numpy(float)
     if 0 < quality.sum() < len(quality):
         trees = fit(features(sample.to_numpy()), quality, MONOTONE)

@@ -24,7 +24,7 @@ def assign_shards(table: DataFrame, key: str, size: str, limit: int) -> DataFram
     a string of ``depth`` bits; no shard is a prefix of another, and each holds at
     most ``limit`` bytes unless it is a single row that is larger by itself.  A null
     key is hashed like any other, and a null size counts as 0.  An empty table gives
-    an empty result.
+    an empty result.  Columns of ``table`` named like the added ones are replaced.
 
     The directory is built on sizes summed by prefix, a few levels at a time, and
     only prefixes over the limit go on to the next levels.
@@ -32,11 +32,12 @@ def assign_shards(table: DataFrame, key: str, size: str, limit: int) -> DataFram
     def bits(value, count: int):
         return F.substring(F.lpad(F.bin(value), 64, "0"), 25, count)
 
+    kept = [c for c in table.columns if c not in ("shard", "depth", "shard_bytes")]
     added = table.withColumns({
         "_bits": F.concat(bits(F.xxhash64(F.col(key)), KEY_BITS),
                           bits(F.xxhash64(F.monotonically_increasing_id()), ALL_BITS - KEY_BITS)),
         "_size": F.coalesce(F.col(size), F.lit(0)).cast("long")})
-    rows = keep(added)
+    rows = keep(added.select(*kept, "_bits", "_size"))
     total, count = rows.agg(F.sum("_size"), F.count("*")).first()
     # The first levels are about as many as an even split needs.
     step = min(KEY_BITS, max(4, math.ceil(math.log2(max(total or 0, 1) / limit + 1)) + 3))
@@ -60,12 +61,12 @@ def assign_shards(table: DataFrame, key: str, size: str, limit: int) -> DataFram
         waiting = waiting.join(over, F.substring("_bits", 1, last) == F.col("_over"), "left_semi")
         depth, step = last, 8
     if done is None:
-        return table.withColumns({"shard": F.lit(""), "depth": F.lit(0), "shard_bytes": F.lit(0).cast("long")})
+        return table.select(*kept).withColumns({"shard": F.lit(""), "depth": F.lit(0), "shard_bytes": F.lit(0).cast("long")})
     depths = [r.depth for r in done.select("depth").distinct().orderBy("depth").collect()]
     # A row belongs to the one shard that is a prefix of its bits.
     found = rows.withColumn("_prefix", F.explode(F.array(*[F.substring("_bits", 1, d) if d else F.lit("") for d in depths]))).join(
-        done.withColumnRenamed("shard", "_prefix"), "_prefix")
-    return found.select(*table.columns, F.col("_prefix").alias("shard"), "depth", F.col("bytes").alias("shard_bytes"))
+        done.select(F.col("shard").alias("_prefix"), F.col("depth").alias("_depth"), F.col("bytes").alias("_bytes")), "_prefix")
+    return found.select(*kept, F.col("_prefix").alias("shard"), F.col("_depth").alias("depth"), F.col("_bytes").alias("shard_bytes"))
 
 
 def write_shards(table: DataFrame, key: str, size: str, limit: int, path: str) -> None:

@@ -133,7 +133,7 @@ def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(np.cumsum(count), count) - np.arange(n)
     for k in range(size):
         step = np.zeros(n, dtype=np.uint64)
-        step[:n - k] = words[k:]
+        step[:max(0, n - k)] = words[k:]
         window = np.where(left > k, mix(window * np.uint64(_STEP) + step), window)
     first = np.repeat(np.cumsum(count) - count, count) == np.arange(n)
     kept = (left >= size) | first
