@@ -326,11 +326,11 @@ DUPLICATE_LINE_REPORT = """SELECT order_item_id, CAST(count(*) AS BIGINT) AS cop
   min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
 FROM order_lines GROUP BY order_item_id HAVING count(*) > 1"""
 
-LOOKUP_COVERAGE_REPORT = _LINES + "\n" + "\nUNION ALL\n".join(
+LOOKUP_COVERAGE_REPORT = "\nUNION ALL\n".join(
     f"""SELECT '{dim}' AS dimension, COALESCE(d.name, k.name) AS name,
   d.name IS NOT NULL AS in_data, k.name IS NOT NULL AS in_lookup,
   CAST(COALESCE(d.lines, 0) AS BIGINT) AS lines
-FROM (SELECT {col} AS name, count(*) AS lines FROM cleaned WHERE {col} IS NOT NULL GROUP BY 1) d
+FROM (SELECT {col} AS name, count(*) AS lines FROM order_lines WHERE {col} IS NOT NULL GROUP BY 1) d
 FULL OUTER JOIN (SELECT {lcol} AS name FROM {table}) k ON d.name = k.name
 WHERE (d.name IS NULL) <> (k.name IS NULL)"""
     for dim, col, table, lcol in [

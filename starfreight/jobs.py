@@ -17,13 +17,15 @@ from starfreight import config, schemas
 from starfreight.functions.calendar import ntz_literal
 from starfreight.operators import approx, integrity, late_model, quality, reports
 from starfreight.operators import series as series_ops
-from starfreight.operators.clean import quarantined_lines, surviving_lines
+from starfreight.operators.clean import clean_order_lines, parse_order_lines, quarantined_lines, surviving_lines
 from starfreight.operators.dashboard import Dashboard, side_by_side
+from starfreight.operators.history import kpi_history
 from starfreight.operators.trend import backtest, fit_trend, forecast
 from starfreight.plans import export, warehouse
 from starfreight.plans import star as star_plan
 from starfreight.plans.incremental import merge_batch
-from starfreight.sources.storage import is_dir, new_version
+from starfreight.sources.csv_texts import read_order_texts, read_table_texts
+from starfreight.sources.storage import VersionedStore, is_dir, new_version
 from starfreight.sources.tables import read_table, table_path
 from starfreight.streaming import ingest as streaming
 from starfreight.streaming.progress import progress_dir
@@ -147,6 +149,11 @@ def summary_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dashboard(spark, source_dir).summary_kpis()
 
 
+def dashboard_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven dashboard totals as they were after each day on which lines arrived."""
+    return kpi_history(_lines(spark, source_dir))
+
+
 def actual_vs_predicted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each daily series and its eight predictions in one long table."""
     return _dashboard(spark, source_dir).actual_vs_predicted()
@@ -292,7 +299,8 @@ def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lookup_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names found only in the lines or only in the matching lookup."""
-    lines = _lines(spark, source_dir)
+    config.configure(spark)
+    lines = read_table(spark, source_dir, "order_lines")
     pairs = [
         ("category", "category_name", "category_lookup", "category_name"),
         ("region", "region", "region_lookup", "order_region_name"),
@@ -342,21 +350,39 @@ def transform_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return star_plan.row_counts(star_plan.read_star(ws, version))
 
 
+def refresh_from_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full rebuild from delivered CSV texts of the export and its lookups; the facts of every line."""
+    ws = star_plan.workspace(spark, source_dir, inputs=("csv_files",))
+    files = read_table(spark, source_dir, "csv_files")
+    lines = read_order_texts(files.where("kind = 'order_export'"))
+    staged = star_plan.read_staging(ws, star_plan.stage(ws, parse_order_lines(lines)))
+    version = star_plan.transform(
+        ws, staged, read_table_texts(files, "category_lookup"), read_table_texts(files, "region_lookup"))
+    return star_plan.read_star(ws, version, keyed=True)[star_plan.KEYED_LINES].select(
+        "fact_id", "date_id", "customer_id", "customer_key", "product_id", "product_key", "shipping_mode_id",
+        "order_region_id", "category_name_id", F.col("sales").alias("sales_value"),
+        F.col("profit").alias("profit_value"), "shipping_delay", "is_late")
+
+
 INCREMENTAL_CUTOFF = datetime.datetime(2017, 7, 1)
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str,
                         cutoff: datetime.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
-    """Star over lines ingested before ``cutoff``, then the later lines merged in."""
-    ws = star_plan.workspace(spark, source_dir)
-    ws = star_plan.Workspace(spark, source_dir, f"{ws.root}/incremental-{cutoff:%Y%m%dT%H%M%S}")
+    """Star over lines ingested before ``cutoff``, then the later lines merged in.
+
+    The star stays while files are only added, and a later run merges their lines alone.
+    """
+    config.configure(spark)
+    ws = star_plan.Workspace(spark, source_dir, progress_dir(
+        spark, table_path(source_dir, "order_lines"), f"merge-{cutoff:%Y%m%dT%H%M%S}",
+        (table_path(source_dir, "category_lookup"), table_path(source_dir, "region_lookup"))))
     raw = read_table(spark, source_dir, "order_lines")
-    cut = ntz_literal(cutoff)
     base = ws.star.latest()
     if base is None:
-        staged = star_plan.stage(ws, raw.where(F.col("ingest_ts") < cut))
-        base = star_plan.transform(ws, star_plan.read_staging(ws, staged))
-    merged = merge_batch(ws, base, raw.where(F.col("ingest_ts") >= cut))
+        early = clean_order_lines(raw.where(F.col("ingest_ts") < ntz_literal(cutoff)), prepare=star_plan.spread)
+        base = star_plan.transform(ws, star_plan.read_staging(ws, star_plan.stage(ws, early)))
+    merged = merge_batch(ws, base, raw)
     return star_plan.row_counts(star_plan.read_star(ws, merged))
 
 
@@ -377,14 +403,15 @@ def cascade_delete_category(spark: SparkSession, source_dir: str,
     )
     store = ws.store("cascade")
     out = new_version()
-    reduced = {"dim_category": dim, **kept, "fact_shipping": star["fact_shipping"]}
-    for name, df in reduced.items():
-        store.write(out, name, df)
-    store.commit(out, {"removed_category": category, "from_version": version})
+    store.write_all(out, {"dim_category": dim, **kept})
+    # Shipping has no category, so its stored parts are listed as they are.
+    parts = {name: [store.path(out, name)] for name in ("dim_category", *kept)}
+    parts["fact_shipping"] = star_plan.star_parts(ws, version)["fact_shipping"]
+    star_plan.commit_star(store, out, parts, {"removed_category": category, "from_version": version})
     rows = []
     for name in ("dim_category", "fact_sales", "fact_profit", "fact_shipping"):
         before = star[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = store.read(out, name).agg(F.count(F.lit(1)).alias("rows_after"))
+        after = spark.read.parquet(*parts[name]).agg(F.count(F.lit(1)).alias("rows_after"))
         rows.append(side_by_side([before, after]).select(
             F.lit(name).alias("table_name"), "rows_before", "rows_after"))
     return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
@@ -486,7 +513,8 @@ def load_warehouse_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """First load of a new, empty warehouse; what was loaded or refused."""
     config.configure(spark)
     root = f"{warehouse.warehouse_root(spark, source_dir)}/{new_version()}"
-    return warehouse.load_if_empty(spark, source_dir, warehouse.Warehouse(spark, root))
+    return warehouse.load_if_empty(
+        spark, warehouse.loader_tables(spark, source_dir), warehouse.Warehouse(spark, root))
 
 
 def warehouse_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -501,10 +529,28 @@ def warehouse_dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dashboard request: load the warehouse if empty, then its seven KPIs."""
     config.configure(spark)
     wh = warehouse.Warehouse(spark, warehouse.warehouse_root(spark, source_dir))
-    warehouse.load_if_empty(spark, source_dir, wh).collect()
+    warehouse.load_if_empty(spark, warehouse.loader_tables(spark, source_dir), wh)
     return Dashboard(wh.tables()).summary_kpis()
 
 
+def dashboard_from_csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chart data of a warehouse that is loaded, while it is empty, from delivered CSV files.
+
+    Tables that break a rule are refused and logged.  Once a load has ended, later
+    requests read the warehouse alone.
+    """
+    config.configure(spark)
+    root = warehouse.warehouse_root(spark, source_dir, ("csv_files",))
+    wh = warehouse.Warehouse(spark, root)
+    store, version = VersionedStore(spark, f"{root}/delivered"), new_version()
+    if store.latest() is None:
+        files = read_table(spark, source_dir, "csv_files")
+        store.write_all(version, {name: read_table_texts(files, name) for name in warehouse.LOADER_INPUTS})
+        warehouse.load_if_empty(spark, {name: store.read(version, name) for name in warehouse.LOADER_INPUTS}, wh)
+        store.commit(version)
+    return Dashboard(wh.tables()).actual_vs_predicted()
+
+
 # --- approximate aggregates ------------------------------------------------
 
 def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -570,7 +616,10 @@ def streaming_daily_sales_with_lateness(spark: SparkSession, source_dir: str) ->
 # --- learning --------------------------------------------------------------
 
 def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chance of a late shipment for orders after the training cutoff."""
-    ws = star_plan.workspace(spark, source_dir, inputs=("order_lines",))
+    """Chance of a late shipment for orders after the training cutoff.
+
+    The model is kept while order-line files are only added.
+    """
     cutoff = f"{late_model.CUTOFF:%Y%m%dT%H%M%S}"
-    return late_model.train_and_score(_alive(spark, source_dir), f"{ws.root}/late-model-{cutoff}")
+    kept = progress_dir(spark, table_path(source_dir, "order_lines"), f"late-model-{cutoff}")
+    return late_model.train_and_score(_alive(spark, source_dir), f"{kept}/model")

@@ -28,16 +28,22 @@ def is_late(delay: F.Column) -> F.Column:
 def clean_order_lines(raw: DataFrame, prepare=None) -> DataFrame:
     """Raw export rows to staging rows, one for one.
 
-    Drops the personal and redundant columns (all must be present), turns
-    missing-value tokens into nulls in every text column, parses the two
-    timestamps and four measures, and derives shipping delay, lateness and the
-    order month.  No row is removed.  ``prepare``, if given, is applied to the
-    remaining columns before parsing (for example to spread the rows out).
+    Drops the personal and redundant columns (all must be present) and parses
+    the rest.  ``prepare``, if given, is applied to the remaining columns before
+    parsing (for example to spread the rows out).
     """
     require_columns(raw, schemas.DROPPED_COLUMNS, "order-line export")
     kept = raw.drop(*schemas.DROPPED_COLUMNS)
-    if prepare is not None:
-        kept = prepare(kept)
+    return parse_order_lines(kept if prepare is None else prepare(kept))
+
+
+def parse_order_lines(kept: DataFrame) -> DataFrame:
+    """Export rows without their personal columns to staging rows, one for one.
+
+    Turns missing-value tokens into nulls in every text column, parses the two
+    timestamps and four measures, and derives shipping delay, lateness and the
+    order month.  No row is removed.
+    """
     types = {f.name: f.dataType for f in kept.schema}
     parsed = []
     for name in kept.columns:

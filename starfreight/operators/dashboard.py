@@ -7,12 +7,12 @@ ever gather calendar-sized data, never line-sized data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfreight.operators.facts import KEYED_LINES
+from starfreight.operators.facts import DAILY_TOTALS
 from starfreight.operators.series import daily_series, indexed, with_labels
 from starfreight.operators.trend import fit_trend, forecast
 
@@ -26,18 +26,12 @@ METRIC_SPECS = {
 }
 
 
-# metric: (keyed-line column, aggregate) for the one-pass daily table.
-KEYED_MEASURES = {"sales": ("sales", "sum"), "profit": ("profit", "sum"),
-                  "delay": ("shipping_delay", "avg")}
-
-
 @dataclass
 class Dashboard:
     """Dashboard pieces over a star (facts plus dim_date).
 
-    When the star carries its keyed lines (every fact column of every line in
-    one table), the three daily series come from one scan, one date join and
-    one aggregate, which every chart, trend, forecast and total reuses.
+    A star that carries its daily totals is read through them alone, so every
+    chart, trend, forecast and total costs a scan of one row per day and merge.
     Otherwise each series is read from its own fact table.  With
     ``grain="month"`` every series has one point per month (dated on its first
     day) instead of one per day, matching the dashboard's month labels.
@@ -45,38 +39,38 @@ class Dashboard:
 
     star: dict[str, DataFrame]
     grain: str = "day"
-    _daily: DataFrame | None = field(default=None, repr=False)
-
-    def _dates(self) -> DataFrame:
-        """date_id and the period it falls in: its day, or the first day of its month."""
-        dates = self.star["dim_date"]
-        if self.grain == "month":
-            return dates.select("date_id", F.trunc("full_date", "month").alias("full_date"))
-        if self.grain != "day":
+
+    def __post_init__(self) -> None:
+        if self.grain not in ("day", "month"):
             raise ValueError(f"grain must be 'day' or 'month', not {self.grain!r}")
-        return dates.select("date_id", "full_date")
-
-    def daily(self) -> DataFrame:
-        """Per period: sum and count of each measure, from the keyed lines."""
-        if self._daily is None:
-            keyed = self.star[KEYED_LINES]
-            dates = self._dates()
-            aggs = []
-            for metric, (col, how) in KEYED_MEASURES.items():
-                agg = {"sum": F.sum, "avg": F.avg}[how]
-                aggs += [agg(col).alias(metric), F.count(col).alias(f"{metric}_n")]
-            self._daily = (
-                keyed.select("date_id", *[c for c, _ in KEYED_MEASURES.values()])
-                .join(dates, "date_id").groupBy("full_date").agg(*aggs)
-            )
-        return self._daily
+
+    def _period(self) -> Column:
+        """The period of a date: its day, or the first day of its month."""
+        return F.trunc("full_date", "month") if self.grain == "month" else F.col("full_date")
 
     def series(self, metric: str) -> DataFrame:
         table, value, how, name, _ = METRIC_SPECS[metric]
-        if KEYED_LINES in self.star:
-            return self.daily().where(F.col(f"{metric}_n") > 0).select(
-                "full_date", F.col(metric).cast("double").alias(name))
-        return daily_series(self.star[table], self._dates(), value, how, name)
+        if DAILY_TOTALS not in self.star:
+            dates = self.star["dim_date"].select("date_id", self._period().alias("full_date"))
+            return daily_series(self.star[table], dates, value, how, name)
+        count = F.sum(f"{metric}_n")
+        total = F.sum(metric) / count if how == "avg" else F.sum(metric)
+        return self.star[DAILY_TOTALS].where(F.col(f"{metric}_n") > 0).groupBy(
+            self._period().alias("full_date")).agg(total.cast("double").alias(name))
+
+    def _totals(self) -> list[DataFrame]:
+        """One-row frames of the totals over all lines."""
+        if DAILY_TOTALS in self.star:
+            return [self.star[DAILY_TOTALS].agg(
+                F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"),
+                F.try_divide(F.sum("delay"), F.sum("delay_n")).alias("avg_delay"),
+                F.sum("lines").alias("total_shipments"))]
+        return [
+            self.star["fact_sales"].agg(F.sum("sales_value").alias("total_sales")),
+            self.star["fact_profit"].agg(F.sum("profit_value").alias("total_profit")),
+            self.star["fact_shipping"].agg(F.avg("shipping_delay").alias("avg_delay"),
+                                           F.count(F.lit(1)).alias("total_shipments")),
+        ]
 
     def positioned(self, metric: str) -> DataFrame:
         name = METRIC_SPECS[metric][3]
@@ -112,13 +106,7 @@ class Dashboard:
 
     def summary_kpis(self) -> DataFrame:
         """One row of the seven dashboard totals, zeros where nothing adds up."""
-        s, p, sh = self.star["fact_sales"], self.star["fact_profit"], self.star["fact_shipping"]
-        pieces = [
-            s.agg(F.sum("sales_value").alias("total_sales")),
-            p.agg(F.sum("profit_value").alias("total_profit")),
-            sh.agg(F.avg("shipping_delay").alias("avg_delay"),
-                   F.count(F.lit(1)).alias("total_shipments")),
-        ]
+        pieces = self._totals()
         for m in METRICS:
             pred = METRIC_SPECS[m][4]
             pieces.append(self.forecast(m).agg(F.sum(pred).alias(f"total_{m}_prediction")))

@@ -17,6 +17,10 @@ from starfreight.operators.numbering import dense_number
 # of every line, from which the three facts are projected.
 KEYED_LINES = "_keyed_lines"
 
+# Name of the table of totals per order day, stored beside the star.  A merge adds a
+# part with the totals of its own lines, so a day may have several rows to add up.
+DAILY_TOTALS = "_daily_totals"
+
 KEYED_COLUMNS = (
     "fact_id", "line_no", "date_id", "customer_id", "customer_key", "product_id",
     "product_key", "shipping_mode_id", "order_region_id", "category_name_id",
@@ -90,6 +94,15 @@ def keyed_facts(
     ).select(*KEYED_COLUMNS)
 
 
+def daily_totals(keyed: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per order day: lines, and the sum and non-null count of each measure."""
+    measures = {"sales": "sales", "profit": "profit", "delay": "shipping_delay"}
+    return keyed.join(dim_date.select("date_id", "full_date"), "date_id").groupBy("full_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[f(column).alias(f"{name}{end}") for name, column in measures.items()
+          for end, f in (("", F.sum), ("_n", F.count))])
+
+
 def fact_sales(keyed: DataFrame) -> DataFrame:
     return keyed.select(
         F.col("fact_id").alias("sales_fact_id"), *_KEYS, "category_name_id",

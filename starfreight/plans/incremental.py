@@ -20,7 +20,7 @@ from starfreight.operators import facts
 from starfreight.operators.clean import clean_order_lines, surviving_lines
 from starfreight.operators.numbering import dense_number
 from starfreight.plans.star import (
-    KEYED_LINES, Workspace, commit_star, read_star, spread, star_parts,
+    DAILY_TOTALS, KEYED_LINES, Workspace, commit_star, read_star, spread, star_parts,
 )
 from starfreight.sources.storage import new_version
 from starfreight.sources.tables import read_table
@@ -46,7 +46,10 @@ def new_members(batch: DataFrame, existing: DataFrame, name: str) -> DataFrame:
 
 
 def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
-    """Merge raw batch lines into star ``base_version``; returns the new version."""
+    """Merge raw batch lines into star ``base_version``; returns the new version.
+
+    Without a new surviving line nothing is committed and the base stays current.
+    """
     spark = ws.spark
     store = ws.star
     base = read_star(ws, base_version, keyed=True)
@@ -61,10 +64,11 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     seen = base[KEYED_LINES].select("line_no")
     if lo is not None:
         seen = seen.where(F.col("line_no").between(lo, hi))
-    batch = surviving_lines(clean_order_lines(batch_raw, prepare=spread)).join(
-        seen, "line_no", "left_anti")
-    store.write(version, "_batch", batch)
+    fresh = batch_raw.join(seen, "line_no", "left_anti")
+    store.write(version, "_batch", surviving_lines(clean_order_lines(fresh, prepare=spread)))
     batch = spark.read.schema(schemas.STAGING).parquet(store.path(version, "_batch"))
+    if batch.isEmpty():
+        return base_version
 
     store.write_all(version, {
         name: new_members(batch, base[name], name) for name in dims.DATA_DIMENSIONS
@@ -84,8 +88,11 @@ def merge_batch(ws: Workspace, base_version: str, batch_raw: DataFrame) -> str:
     store.write(version, KEYED_LINES, keyed.sortWithinPartitions("line_no"))
     parts[KEYED_LINES] = parts[KEYED_LINES] + [store.path(version, KEYED_LINES)]
     keyed_back = spark.read.parquet(store.path(version, KEYED_LINES))
-    store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})
-    for name in facts.FACT_BUILDERS:
+    store.write_all(version, {
+        **{name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()},
+        DAILY_TOTALS: facts.daily_totals(keyed_back, merged["dim_date"]),
+    })
+    for name in (*facts.FACT_BUILDERS, DAILY_TOTALS):
         parts[name] = parts[name] + [store.path(version, name)]
     commit_star(store, version, parts, {"source": ws.source_dir, "merged_into": base_version})
     return version

@@ -29,6 +29,8 @@ from starfreight.sources.tables import read_table, table_path
 
 STAR_INPUTS = ("order_lines", "category_lookup", "region_lookup")
 KEYED_LINES = facts.KEYED_LINES
+DAILY_TOTALS = facts.DAILY_TOTALS
+STORED_TABLES = (*schemas.STAR_TABLES, KEYED_LINES, DAILY_TOTALS)
 
 
 @dataclass
@@ -62,34 +64,6 @@ def workspace(spark: SparkSession, source_dir: str, inputs=STAR_INPUTS) -> Works
     return Workspace(spark, source_dir, f"{config.shared_dir(spark)}/starfreight/{fp}")
 
 
-def build_star(
-    lines: DataFrame, category_lookup: DataFrame, region_lookup: DataFrame,
-    checkpoint: bool = True,
-) -> dict[str, DataFrame]:
-    """The ten star tables over cleaned ``lines``, without the versioned store.
-
-    With ``checkpoint`` the dimensions and the keyed lines are checkpointed
-    (to the session's checkpoint folder) as soon as they are built, so the
-    facts and any number of reports over them reuse one computation.
-    :func:`transform` writes the same tables into the store instead.
-    """
-    def cut(df: DataFrame) -> DataFrame:
-        return df.checkpoint() if checkpoint else df
-
-    alive = surviving_lines(lines)
-    star = {name: cut(dims.data_dimension(alive, name)) for name in dims.DATA_DIMENSIONS}
-    star["dim_category"] = dims.dim_category(category_lookup)
-    star["dim_order_region"] = dims.dim_order_region(region_lookup)
-    keyed = cut(facts.keyed_facts(
-        alive, star["dim_date"], star["dim_customer"], star["dim_product"],
-        star["dim_shipping_mode"], category_lookup, region_lookup,
-    ))
-    for name, build in facts.FACT_BUILDERS.items():
-        star[name] = build(keyed)
-    star[KEYED_LINES] = keyed
-    return star
-
-
 def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
     """Spread an input held in fewer splits than the cluster has cores.
 
@@ -107,9 +81,8 @@ def spread(df: DataFrame, key: str = "line_no") -> DataFrame:
     return df.repartition(cores)
 
 
-def stage(ws: Workspace, raw: DataFrame) -> str:
-    """Clean raw order lines into a new committed staging version; returns it."""
-    staged = clean_order_lines(raw, prepare=spread)
+def stage(ws: Workspace, staged: DataFrame) -> str:
+    """Write cleaned order lines as a new committed staging version; returns it."""
     version = new_version()
     ws.staging.write(version, "staging", staged)
     ws.staging.commit(version, {"source": ws.source_dir})
@@ -118,7 +91,7 @@ def stage(ws: Workspace, raw: DataFrame) -> str:
 
 def extract(ws: Workspace) -> str:
     """Clean the raw export into a new committed staging version; returns it."""
-    return stage(ws, read_table(ws.spark, ws.source_dir, "order_lines"))
+    return stage(ws, clean_order_lines(read_table(ws.spark, ws.source_dir, "order_lines"), prepare=spread))
 
 
 def read_staging(ws: Workspace, version: str | None = None) -> DataFrame:
@@ -129,14 +102,20 @@ def read_staging(ws: Workspace, version: str | None = None) -> DataFrame:
     return ws.staging.read(version, "staging", schemas.STAGING)
 
 
-def transform(ws: Workspace, staged: DataFrame) -> str:
-    """Build and write the ten star tables from ``staged`` as one new version."""
+def transform(ws: Workspace, staged: DataFrame, category_lookup: DataFrame | None = None,
+              region_lookup: DataFrame | None = None) -> str:
+    """Build and write the ten star tables from ``staged`` as one new version.
+
+    The two name lookups are read from the source folder unless given.
+    """
     spark = ws.spark
     store = ws.star
     version = new_version()
     alive = surviving_lines(staged)
-    category_lookup = read_table(spark, ws.source_dir, "category_lookup")
-    region_lookup = read_table(spark, ws.source_dir, "region_lookup")
+    if category_lookup is None:
+        category_lookup = read_table(spark, ws.source_dir, "category_lookup")
+    if region_lookup is None:
+        region_lookup = read_table(spark, ws.source_dir, "region_lookup")
 
     dimension_tables = {name: dims.data_dimension(alive, name) for name in dims.DATA_DIMENSIONS}
     dimension_tables["dim_category"] = dims.dim_category(category_lookup)
@@ -155,8 +134,11 @@ def transform(ws: Workspace, staged: DataFrame) -> str:
     # every row group covers a narrow line range and range reads skip the rest.
     store.write(version, KEYED_LINES, keyed.sortWithinPartitions("line_no"))
     keyed_back = store.read(version, KEYED_LINES)
-    store.write_all(version, {name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()})
-    parts = {name: [store.path(version, name)] for name in (*schemas.STAR_TABLES, KEYED_LINES)}
+    store.write_all(version, {
+        **{name: build(keyed_back) for name, build in facts.FACT_BUILDERS.items()},
+        DAILY_TOTALS: facts.daily_totals(keyed_back, written["dim_date"]),
+    })
+    parts = {name: [store.path(version, name)] for name in STORED_TABLES}
     commit_star(store, version, parts, {"source": ws.source_dir})
     return version
 
@@ -174,10 +156,7 @@ def commit_star(store: VersionedStore, version: str, parts: dict[str, list[str]]
 
 def star_parts(ws: Workspace, version: str) -> dict[str, list[str]]:
     info = ws.star.info(version)
-    return {
-        name: info[f"parts:{name}"].split(";")
-        for name in (*schemas.STAR_TABLES, KEYED_LINES)
-    }
+    return {name: info[f"parts:{name}"].split(";") for name in STORED_TABLES}
 
 
 def refresh(ws: Workspace) -> str:
@@ -197,10 +176,11 @@ def current_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_star(ws: Workspace, version: str, keyed: bool = False) -> dict[str, DataFrame]:
-    """The star tables of ``version``; with ``keyed`` also the keyed lines.
+    """The star tables of ``version``; with ``keyed`` also the keyed lines and daily totals.
 
     The keyed lines hold every fact column plus ``line_no`` and both measures,
-    so reports needing sales and profit together read one table.
+    so reports needing sales and profit together read one table.  The daily
+    totals are all that the dashboard needs.
     """
     parts = star_parts(ws, version)
     tables = {
@@ -208,7 +188,8 @@ def read_star(ws: Workspace, version: str, keyed: bool = False) -> dict[str, Dat
         for name, schema in schemas.STAR_SCHEMAS.items()
     }
     if keyed:
-        tables[KEYED_LINES] = ws.spark.read.parquet(*parts[KEYED_LINES])
+        for name in (KEYED_LINES, DAILY_TOTALS):
+            tables[name] = ws.spark.read.parquet(*parts[name])
     return tables
 
 

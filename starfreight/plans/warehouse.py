@@ -8,6 +8,8 @@ refused table is not written at all; a loaded one is never touched again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from starfreight.operators.integrity import repeated_id_rows
 from starfreight.sources.storage import VersionedStore, fingerprint, new_version
 from starfreight.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 LOADER_INPUTS = ("load_date", "load_sales", "load_profit", "load_shipping")
 
 # target: (loader table, id column, value column)
@@ -131,15 +135,19 @@ class Warehouse:
         return {t: self.table(t) for t in self.TABLES}
 
 
-def load_if_empty(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Load each empty target from the loader files; report what happened.
+def loader_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The four loader files of ``source_dir`` by table name."""
+    return {name: read_table(spark, source_dir, name) for name in LOADER_INPUTS}
+
+
+def load_if_empty(spark: SparkSession, loader: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Load each empty target from the loader tables; report what happened.
 
     Returns (table_name, action, rows_written, violations) with action
     'loaded', 'refused' (rules broken, nothing written) or 'kept' (the target
     already had rows and was left untouched).
     """
-    config.configure(spark)
-    load_date = read_table(spark, source_dir, "load_date")
+    load_date = loader["load_date"]
     dates = load_dim_date(load_date)
     # Every date text is parsed before anything is written, so a bad date
     # stops the whole load even when the date table itself is refused.
@@ -147,7 +155,7 @@ def load_if_empty(spark: SparkSession, source_dir: str, warehouse: Warehouse) ->
 
     plan = [("dim_date", dates, date_violations(load_date))]
     for target, (source, id_col, value_col) in FACT_LOADS.items():
-        rows = read_table(spark, source_dir, source)
+        rows = loader[source]
         plan.append((target, FACT_MAPPERS[target](rows),
                      fact_violations(rows, id_col, value_col, load_date)))
 
@@ -167,14 +175,15 @@ def load_if_empty(spark: SparkSession, source_dir: str, warehouse: Warehouse) ->
         elif count == 0:
             results.append((target, "loaded", warehouse.write(target, rows), count))
         else:
+            log.warning("%s not loaded: %d rows break its rules", target, count)
             results.append((target, "refused", 0, count))
     return spark.createDataFrame(
         results, "table_name string, action string, rows_written bigint, violations bigint")
 
 
-def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+def warehouse_root(spark: SparkSession, source_dir: str, inputs: tuple[str, ...] = LOADER_INPUTS) -> str:
     """The warehouse of ``source_dir``'s loader files, keyed by their fingerprint."""
-    fp = fingerprint(spark, [table_path(source_dir, t) for t in LOADER_INPUTS])
+    fp = fingerprint(spark, [table_path(source_dir, t) for t in inputs])
     return f"{config.shared_dir(spark)}/starfreight/warehouse-{fp}"
 
 

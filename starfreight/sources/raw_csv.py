@@ -17,43 +17,46 @@ from pyspark.sql import functions as F
 
 from starfreight import schemas
 
-# Export header -> engine column name.  A UTF-8 byte-order mark before the
-# first header is dropped by the reader.
-RAW_HEADERS = {
-    "order date (DateOrders)": "order_ts",
-    "shipping date (DateOrders)": "ship_ts",
-    "Days for shipping (real)": "days_real",
-    "Days for shipment (scheduled)": "days_scheduled",
-    "Sales": "sales",
-    "Order Profit Per Order": "profit",
-    "Customer Id": "customer_id",
-    "Segment": "segment",
-    "cust City": "city",
-    "order State": "state",
-    "cust Country": "country",
-    "Category Name": "category_name",
-    "Product Id": "product_id",
-    "Department": "department",
-    "Price": "price",
-    "Shipping Mode": "shipping_mode",
-    "Order Region": "region",
-    "Order Id": "order_id",
-    "Order Status": "order_status",
-    "Type": "payment_type",
-    "Order Item Quantity": "quantity",
-    "Order Item Discount Rate": "discount_rate",
-    "Customer Email": "customer_email",
-    "Customer Password": "customer_password",
-    "Customer Street": "customer_street",
-    "Product Image": "product_image",
-    "Product Description": "product_description",
-    "Latitude": "latitude",
-    "Longitude": "longitude",
-    "Order Item Cardprod Id": "order_item_cardprod_id",
-    "Order Item Id": "order_item_id",
-    "Product Card Id": "product_card_id",
-    "Order Customer Id": "order_customer_id",
+# Headers of each column; exports name some columns in two ways.
+ORDER_HEADERS = {
+    "order_ts": ("order date (DateOrders)",),
+    "ship_ts": ("shipping date (DateOrders)",),
+    "days_real": ("Days for shipping (real)",),
+    "days_scheduled": ("Days for shipment (scheduled)",),
+    "sales": ("Sales",),
+    "profit": ("Order Profit Per Order",),
+    "customer_id": ("Customer Id",),
+    "segment": ("Segment",),
+    "city": ("cust City",),
+    "state": ("order State",),
+    "country": ("cust Country",),
+    "category_name": ("Category Name",),
+    "product_id": ("Product Id",),
+    "department": ("Department",),
+    "price": ("Price",),
+    "shipping_mode": ("Shipping Mode",),
+    "region": ("Order Region",),
+    "customer_email": ("Customer Email",),
+    "customer_password": ("Customer Password",),
+    "customer_street": ("Customer Street",),
+    "product_image": ("Product Image",),
+    "product_description": ("Product Description",),
+    "latitude": ("Latitude",),
+    "longitude": ("Longitude",),
+    "order_item_cardprod_id": ("Order Item Cardprod Id",),
+    "order_item_id": ("Order Item Id",),
+    "product_card_id": ("Product Card Id",),
+    "order_customer_id": ("Order Customer Id",),
+    "order_id": ("Order Id",),
+    "order_status": ("Order Status",),
+    "payment_type": ("Type", "Payment Type"),
+    "quantity": ("Order Item Quantity", "Quantity"),
+    "discount_rate": ("Order Item Discount Rate", "Discount Rate"),
 }
+# An export must have these; the others may be absent.
+OPTIONAL_COLUMNS = ("order_id", "order_status", "payment_type", "quantity", "discount_rate")
+NAMED_HEADERS = frozenset(h for c, names in ORDER_HEADERS.items() if c not in OPTIONAL_COLUMNS for h in names)
+_COLUMN_OF = {h: c for c, names in ORDER_HEADERS.items() for h in names}
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -73,9 +76,7 @@ CSV_READ_OPTIONS = {
 def engine_name(header: str) -> str:
     """The engine's name for an export header; unknown headers are snake-cased."""
     header = header.lstrip("\ufeff")
-    if header in RAW_HEADERS:
-        return RAW_HEADERS[header]
-    return re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
+    return _COLUMN_OF.get(header) or re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def with_file_order(df: DataFrame) -> DataFrame:
     see the same row ids.
     """
     tagged = df.select(
-        "*",
+        *[c for c in df.columns if c != "_metadata"],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_rid"),
@@ -102,29 +103,33 @@ def with_file_order(df: DataFrame) -> DataFrame:
         "_file", "_block", "_rid", "_first_rid", "_offset")
 
 
-def read_order_line_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The export at ``path`` (file or folder) in the ``order_lines`` layout.
+def read_order_line_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The export at ``path`` (file or folder) as order lines without their personal and redundant columns.
 
-    Text columns keep their text byte for byte (missing-value tokens are
-    handled by cleaning); id and number columns that do not parse are null.
-    The tagged scan is checkpointed, so row positions are fixed once.
+    Fails if one of ``NAMED_HEADERS`` is absent; other absent columns are null.  The
+    personal columns are dropped before the rows are checkpointed to fix their
+    positions.  Text columns keep their text byte for byte (missing-value tokens are
+    handled by parsing); id and number columns that do not parse are null.
+
+    Set ``multi_line`` if quoted fields may hold line breaks.  Each file is then read
+    by one task.
     """
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    missing = NAMED_HEADERS - {c.lstrip("\ufeff") for c in raw.columns}
+    if missing:
+        raise ValueError(f"{path} lacks the headers {', '.join(sorted(missing))}")
+    kept = [c for c in raw.columns if engine_name(c) not in schemas.DROPPED_COLUMNS]
     arrived = F.col("_metadata.file_modification_time")
     session_tz = spark.conf.get("spark.sql.session.timeZone")
-    tagged = with_file_order(raw.withColumn(
-        "_ingest",
-        F.convert_timezone(F.lit(session_tz), F.lit("UTC"), arrived.cast("timestamp_ntz")),
-    ))
-    names = [engine_name(c) if c not in ("_ingest", "line_no") else c for c in tagged.columns]
-    ordered = tagged.toDF(*names).withColumnRenamed("_ingest", "ingest_ts")
-    cols = []
-    for field in schemas.ORDER_LINES:
-        if field.name in ordered.columns:
-            c = F.col(field.name)
-            cols.append((c if field.dataType == ordered.schema[field.name].dataType
-                         else c.try_cast(field.dataType)).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    extra = [c for c in ordered.columns if c not in schemas.ORDER_LINES.fieldNames()]
-    return ordered.select(*cols, *extra)
+    tagged = with_file_order(raw.select(
+        *[F.col(f"`{c}`").alias(engine_name(c)) for c in kept],
+        F.convert_timezone(F.lit(session_tz), F.lit("UTC"), arrived.cast("timestamp_ntz")).alias("ingest_ts"),
+        "_metadata"))
+    expected = [f for f in schemas.ORDER_LINES if f.name not in schemas.DROPPED_COLUMNS]
+    types = {f.name: f.dataType for f in tagged.schema}
+    cols = [
+        F.lit(None).cast(f.dataType).alias(f.name) if f.name not in types
+        else F.col(f.name) if types[f.name] == f.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name)
+        for f in expected]
+    extra = [c for c in tagged.columns if c not in schemas.ORDER_LINES.fieldNames()]
+    return tagged.select(*cols, *extra)

@@ -98,7 +98,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 # Version of the layout of the engine's own tables; changing it gives every
 # set of inputs a fresh workspace, so tables written in an older layout are
 # never read as current ones.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:

@@ -16,9 +16,12 @@ from starfreight.config import shared_dir
 from starfreight.sources.storage import LAYOUT_VERSION, list_dirs, list_files, new_version, publish_text, read_text
 
 
-def progress_dir(spark: SparkSession, source: str, name: str) -> str:
-    """The folder in which stream ``name`` over the files of ``source`` goes on."""
-    files = list_files(spark, source)
+def progress_dir(spark: SparkSession, source: str, name: str, lookups: tuple[str, ...] = ()) -> str:
+    """The folder in which job ``name`` over the files of ``source`` goes on.
+
+    It also starts afresh when a file of one of the ``lookups`` has changed.
+    """
+    files = {path: state for s in (source, *lookups) for path, state in list_files(spark, s).items()}
     key = hashlib.sha1(f"{LAYOUT_VERSION}|{source}|{name}".encode()).hexdigest()[:16]
     root = f"{shared_dir(spark)}/streams/{name}-{key}"
     for run in reversed(list_dirs(spark, root)):

@@ -11,10 +11,10 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starfreight.operators.clean import clean_order_lines
+from starfreight.operators.clean import parse_order_lines
 from starfreight.operators.dashboard import Dashboard
 from starfreight.operators.quality import null_counts
-from starfreight.plans.star import build_star
+from starfreight.plans import star as star_plan
 from starfreight.sources.raw_csv import read_order_line_csv
 
 USED = [
@@ -50,12 +50,15 @@ def star(spark, tmp_path_factory):
     lines += [row + ";" + ";".join(FILLER) for row in ROWS.strip().splitlines()]
     (folder / "export.csv").write_text("﻿" + "\n".join(lines) + "\n", encoding="utf-8")
     raw = read_order_line_csv(spark, str(folder / "export.csv"))
-    lines_df = clean_order_lines(raw)
+    lines_df = parse_order_lines(raw)
     categories = spark.createDataFrame([("Boots", 1), ("Books ", 2)],
                                        "category_name string, category_name_id bigint")
     regions = spark.createDataFrame([("North", 1), ("Central", 2)],
                                     "order_region_name string, order_region_id bigint")
-    return {"lines": lines_df, **build_star(lines_df, categories, regions)}
+    ws = star_plan.Workspace(spark, str(folder), str(folder / "workspace"))
+    staged = star_plan.read_staging(ws, star_plan.stage(ws, lines_df))
+    version = star_plan.transform(ws, staged, categories, regions)
+    return {"lines": staged, **star_plan.read_star(ws, version, keyed=True)}
 
 
 def test_staging_keeps_every_row_in_file_order(star):
@@ -125,3 +128,18 @@ def test_null_measures_are_reported(star):
     assert counts[("fact_profit", "profit_value")] == 1
     assert counts[("fact_shipping", "shipping_delay")] == 1
     assert counts[("fact_sales", "date_id")] == 0
+
+
+def test_dashboard_record_holds_each_series_in_order(star):
+    record = Dashboard(star).payload().first()
+    assert record.summary_stats.total_shipments == 6
+    assert record.sales_prediction.historical_months == ["Mar 2015", "Mar 2015", "Apr 2015"]
+    assert record.sales_prediction.historical_sales == pytest.approx([10.0, 30.0, 20.0])
+    assert record.sales_prediction.predicted_months[:2] == ["Mar 2015", "Apr 2015"]
+    assert record.sales_prediction.predicted_sales == pytest.approx([30.0, 35.0, 40.0, 45.0, 50.0, 55.0, 60.0, 65.0])
+    assert record.shipping_delay_prediction.historical_delay == pytest.approx([-0.5, 0.5, 3.0])
+
+
+def test_monthly_points_add_up_the_days(star):
+    months = [tuple(r)[1] for r in Dashboard(star, grain="month").series("delay").orderBy("full_date").collect()]
+    assert months == pytest.approx([0.0, 3.0])

@@ -38,6 +38,21 @@ def test_merge_keeps_keys_and_matches_full_counts(spark, data_root, tmp_path):
         assert keys == list(range(1, len(keys) + 1))
 
     replay = merge_batch(ws, merged, raw.where(F.col("ingest_ts") >= cut))
+    assert replay == merged
     again = {r.table_name: r.row_count for r in
              star_plan.row_counts(star_plan.read_star(ws, replay)).collect()}
     assert again == counts
+
+
+def test_registered_merge_goes_on_when_a_file_is_added(spark, data_root, tmp_path):
+    source = tmp_path / "source"
+    raw = read_table(spark, f"{data_root}/sf0.001", "order_lines")
+    for lookup in ("category_lookup", "region_lookup"):
+        read_table(spark, f"{data_root}/sf0.001", lookup).write.parquet(str(source / f"{lookup}.parquet"))
+    last = raw.agg(F.max("line_no")).first()[0] - 100
+    raw.where(F.col("line_no") <= last).coalesce(1).write.parquet(str(source / "order_lines.parquet"))
+    jobs.incremental_refresh(spark, str(source)).collect()
+    raw.where(F.col("line_no") > last).coalesce(1).write.mode("append").parquet(str(source / "order_lines.parquet"))
+    grown = {r.table_name: r.row_count for r in jobs.incremental_refresh(spark, str(source)).collect()}
+    full = {r.table_name: r.row_count for r in jobs.refresh_star_schema(spark, str(source)).collect()}
+    assert grown == full

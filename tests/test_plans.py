@@ -29,3 +29,9 @@ def test_report_prunes_columns_and_pushes_survival_filter(spark, data_root):
     assert "PushedFilters: [IsNotNull(order_ts), IsNotNull(ship_ts)]" in plan
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "customer_id" not in read and "category_name" in read
+
+
+def test_dashboard_reads_only_daily_totals(spark, data_root):
+    for name in ("dashboard_payload", "summary_kpis", "actual_vs_predicted"):
+        scans = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
+        assert scans and all("_daily_totals" in path for path in scans), name

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starfreight.operators.clean import surviving_lines
-from starfreight.plans.star import build_star, current_staging
-from starfreight.sources.tables import read_table
+from starfreight.operators.dimensions import data_dimension
+from starfreight.operators.facts import number_lines
+from starfreight.plans.star import Workspace, current_staging, read_star, transform
 
 
 def _hot_lines(spark, source):
@@ -18,11 +19,11 @@ def _hot_lines(spark, source):
         .withColumn("segment", F.when(hot, F.lit("Retail")).otherwise(F.col("segment")))
 
 
-def test_hot_customer_keeps_keys_dense_and_lines_whole(spark, data_root):
+def test_hot_customer_keeps_keys_dense_and_lines_whole(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.01"
     lines = _hot_lines(spark, source)
-    star = build_star(lines, read_table(spark, source, "category_lookup"),
-                      read_table(spark, source, "region_lookup"))
+    ws = Workspace(spark, source, str(tmp_path / "ws"))
+    star = read_star(ws, transform(ws, lines))
     alive = surviving_lines(lines)
     assert star["fact_sales"].count() == alive.count()
     keys = [r[0] for r in star["dim_customer"].select("customer_key").orderBy("customer_key").collect()]
@@ -37,11 +38,10 @@ def test_hot_customer_keeps_keys_dense_and_lines_whole(spark, data_root):
 
 def test_single_partition_exchanges_only_over_bucket_sizes(spark, data_root):
     source = f"{data_root}/sf0.001"
-    lines = current_staging(spark, source)
-    star = build_star(lines, read_table(spark, source, "category_lookup"),
-                      read_table(spark, source, "region_lookup"), checkpoint=False)
-    for name in ("fact_sales", "dim_customer", "dim_date"):
-        plan = star[name]._jdf.queryExecution().executedPlan().toString().split("\n")
+    lines = surviving_lines(current_staging(spark, source))
+    numbered = {"lines": number_lines(lines), **{n: data_dimension(lines, n) for n in ("dim_customer", "dim_date")}}
+    for name, table in numbered.items():
+        plan = table._jdf.queryExecution().executedPlan().toString().split("\n")
         singles = [i for i, line in enumerate(plan) if "Exchange SinglePartition" in line]
         assert singles, name
         for i in singles:
