@@ -103,7 +103,7 @@ def test_bad_loader_date_fails_the_whole_load(spark, tmp_path):
     source = _loader_dir(spark, tmp_path, [(1, "2015-13-01")], [(1, 1, 1.0)])
     wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
     with pytest.raises(Exception):
-        warehouse.load_if_empty(spark, source, wh)
+        warehouse.load_if_empty(spark, warehouse.loader_tables(spark, source), wh)
     assert wh.table("dim_date").count() == 0
 
 
@@ -115,7 +115,7 @@ def test_load_if_empty_loads_refuses_and_keeps(spark, tmp_path):
     )
     wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
     first = {r.table_name: (r.action, r.rows_written, r.violations)
-             for r in warehouse.load_if_empty(spark, source, wh).collect()}
+             for r in warehouse.load_if_empty(spark, warehouse.loader_tables(spark, source), wh).collect()}
     assert first == {
         "dim_date": ("loaded", 2, 0),
         "fact_sales": ("refused", 0, 4),
@@ -123,7 +123,7 @@ def test_load_if_empty_loads_refuses_and_keeps(spark, tmp_path):
         "fact_shipping": ("loaded", 1, 0),
     }
     assert wh.table("fact_sales").count() == 0
-    again = {r.table_name: r.action for r in warehouse.load_if_empty(spark, source, wh).collect()}
+    again = {r.table_name: r.action for r in warehouse.load_if_empty(spark, warehouse.loader_tables(spark, source), wh).collect()}
     assert again == {"dim_date": "kept", "fact_sales": "refused",
                      "fact_profit": "kept", "fact_shipping": "kept"}
     assert wh.table("dim_date").count() == 2
@@ -139,7 +139,7 @@ def test_existing_but_empty_target_is_loaded(spark, tmp_path):
     store.write(v, "data", spark.createDataFrame([], schemas.DIM_DATE))
     store.commit(v)
     wh = warehouse.Warehouse(spark, root)
-    got = {r.table_name: r.action for r in warehouse.load_if_empty(spark, source, wh).collect()}
+    got = {r.table_name: r.action for r in warehouse.load_if_empty(spark, warehouse.loader_tables(spark, source), wh).collect()}
     assert got["dim_date"] == "loaded" and wh.table("dim_date").count() == 1
 
 
