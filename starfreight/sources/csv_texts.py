@@ -55,7 +55,7 @@ def read_texts(files: DataFrame, sep: str, headers: dict[str, tuple[str, ...]],
     accepted headers of each column; a column that a file lacks is null, unless it is
     one of ``required``: then a ValueError names the file and the headers.
     """
-    text = F.regexp_replace("content", "^﻿", "")
+    text = F.regexp_replace("content", "^\ufeff", "")
     header = F.transform(_fields(F.regexp_extract(text, _record(sep), 0), sep), _unquoted)
     headed = files.select("file_no", "file_name", "arrived_ts", text.alias("text"), header.alias("header"))
     place = F.array(*[F.greatest(*[F.array_position("header", h) for h in names], F.lit(0)) for names in headers.values()])

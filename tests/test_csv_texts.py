@@ -26,7 +26,7 @@ def test_delivered_exports_match_a_plain_parser(spark, data_root):
     files = read_table(spark, f"{data_root}/sf0.001", "csv_files").where("kind = 'order_export'")
     expected = []
     for row in files.orderBy("file_no").collect():
-        for k, record in enumerate(csv.DictReader(io.StringIO(row.content.lstrip("﻿"), newline=""), delimiter=";")):
+        for k, record in enumerate(csv.DictReader(io.StringIO(row.content.lstrip("\ufeff"), newline=""), delimiter=";")):
             expected.append((row.file_no, k, *[next(record[h] for h in names if h in record) for names in ORDER_HEADERS.values()]))
     got = read_texts(files, ";", ORDER_HEADERS, set()).drop("arrived_ts").orderBy("file_no", "position").collect()
     assert [tuple(r) for r in got] == expected and expected
@@ -34,7 +34,7 @@ def test_delivered_exports_match_a_plain_parser(spark, data_root):
 
 def test_quotes_breaks_blank_lines_and_empty_fields(spark):
     # Made-up texts.
-    text = '﻿b,"a"\r\n1,"x, ""y""\r\nz"\r\n\r\n,\n" 2 ",""\n'
+    text = '\ufeffb,"a"\r\n1,"x, ""y""\r\nz"\r\n\r\n,\n" 2 ",""\n'
     rows = read_texts(_files(spark, [text, "a", ""]), ",", {"a": ("a",), "b": ("b",), "c": ("c",)}, set()).orderBy("position").collect()
     assert [(r.a, r.b, r.c) for r in rows] == [('x, "y"\r\nz', "1", None), ("", "", None), ("", " 2 ", None)]
 
@@ -66,7 +66,7 @@ def test_splitting_an_export_file_changes_no_fact(spark, data_root, tmp_path):
     for r in rows:
         r["file_no"] *= 2
         if r["kind"] == "order_export":
-            records = list(csv.reader(io.StringIO(r["content"].lstrip("﻿"), newline=""), delimiter=";"))
+            records = list(csv.reader(io.StringIO(r["content"].lstrip("\ufeff"), newline=""), delimiter=";"))
             middle = 1 + len(records) // 2
             for k, part in enumerate((records[:middle], records[:1] + records[middle:])):
                 out = io.StringIO()
