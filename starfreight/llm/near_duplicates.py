@@ -3,12 +3,15 @@
 1. Every text becomes its set of word shingles, and the set a sketch of hashed
    bins (``sketch``).  Bands of sketch coordinates that agree propose documents
    as alike.  Equal sets are one class and go on as one document.
-2. Proposals are joined into clusters, and each cluster is compared in blocks of
-   bounded size on the full sets, so a link rests on exact counts.
+2. Proposals are joined into clusters, which are compared on the full sets, so a
+   link rests on exact counts.  The members of a cluster are dealt to blocks of
+   bounded size, and the first block is compared with all of them.  That links a
+   group of copies as a whole; only what stays outside a cluster's largest group
+   is then compared with the other members too.
 3. Links are joined into components.
 
-A group of copies of any size costs rows in proportion to its size: bands link
-to their smallest member, and blocks return a spanning star, never pairs.
+A group of copies of any size costs work in proportion to its size: bands link to
+their smallest member, and comparisons return a spanning star, never pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starfreight.llm.components import connected_components, keep
 from starfreight.llm.words import blocks, mix, shingles
@@ -28,8 +31,9 @@ from starfreight.llm.words import blocks, mix, shingles
 BANDS, ROWS = 40, 7
 # Rounds of random bin placement before each open bin gets a round of its own.
 RANDOM_ROUNDS = 16
-# Members of a cluster compared at once.
+# Members of a cluster in one block.
 BLOCK = 1024
+_PLACES = "array<struct<one:int,two:int,block:int>>"
 
 
 def sketch(row: np.ndarray, items: np.ndarray, rows: int, size: int) -> np.ndarray:
@@ -96,8 +100,8 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             packed = pa.Array.from_buffers(pa.large_binary(), block.rows,
                                            [None, pa.py_buffer(edges), pa.py_buffer(items)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).slice(at, block.rows) for c in ("node", "cluster", "block", "blocks")]
-                + [packed.cast(pa.binary())], ["node", "cluster", "block", "blocks", "items"])
+                [batch.column(c).slice(at, block.rows) for c in ("node", "cluster", "places")]
+                + [packed.cast(pa.binary())], ["node", "cluster", "places", "items"])
             at += block.rows
 
 
@@ -123,7 +127,11 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
-    """A star of links around the smallest node of each group of linked members."""
+    """A star of links around the smallest node of each group of linked members.
+
+    Members of the lowest block are compared with all others, or among themselves
+    where there are no others.
+    """
     node = table.column("node").to_numpy()
     block = table.column("block").to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
@@ -147,6 +155,50 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(node[moved], pa.int64()), "b": pa.array(label[moved], pa.int64())})
 
 
+def _compared(source: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the members of ``placed`` (node, cluster, places).
+
+    Each of a member's ``places`` (one, two, block) takes it to the comparison
+    (cluster, one, two), as a member of ``block``.
+    """
+    sets = source.join(placed, source.doc_id == placed.node).select("node", "cluster", "places", "text").mapInArrow(
+        lambda batches: _sets(batches, shingle_words), f"node long, cluster long, places {_PLACES}, items binary")
+    return sets.select("node", "cluster", "items", F.inline("places")).groupBy("cluster", "one", "two").applyInArrow(
+        lambda table: _linked(table, percent), "a long, b long")
+
+
+def _place(one: Column, two: Column, block: Column) -> Column:
+    return F.struct(*[c.cast("int").alias(n) for c, n in ((one, "one"), (two, "two"), (block, "block"))])
+
+
+def _linked_members(source: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The components (node, component) of exact links within ``clusters`` (node, component)."""
+    zero, block, blocks = F.lit(0), F.col("block"), F.col("blocks")
+    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = clusters.join(sizes, "component").select(
+        "node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    first = members.select("node", "cluster", F.when(
+        block == 0, F.transform(F.sequence(zero, blocks - 1), lambda k: _place(zero, k, zero))).otherwise(
+        F.array(_place(zero, block, block))).alias("places"))
+    linked = keep(connected_components(_compared(source, first, shingle_words, percent)))
+
+    # Members of the first block have met all others by now.
+    grouped = members.where("blocks > 1").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = grouped.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"))
+    apart = keep(grouped.where("block > 0").join(largest, "cluster").where("component <> largest").select("node", "cluster", "blocks"))
+    if apart.isEmpty():
+        return linked
+    parts = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
+    ones = apart.join(parts, "cluster").select("node", "cluster", F.transform(
+        F.sequence(F.lit(1), blocks - 1), lambda k: _place(part, k, zero)).alias("places"))
+    others = members.where("block > 0").join(parts, "cluster").select("node", "cluster", F.transform(
+        F.sequence(zero, F.col("parts") - 1), lambda k: _place(k, block, block)).alias("places"))
+    more = _compared(source, ones.union(others), shingle_words, percent)
+    return connected_components(more.union(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -171,19 +223,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     proposed = members.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = keep(connected_components(proposed))
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = clusters.join(sizes, "component").select(
-        "node", F.col("component").alias("cluster"), "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    sets = source.join(placed, source.doc_id == placed.node).select(
-        "node", "cluster", "block", "blocks", "text").mapInArrow(
-        lambda batches: _sets(batches, shingle_words),
-        "node long, cluster long, block int, blocks int, items binary")
-    paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = paired.groupBy("cluster", F.least("block", "other").alias("one"),
-                           F.greatest("block", "other").alias("two")).applyInArrow(
-        lambda table: _linked(table, percent), "a long, b long")
-    joined = connected_components(links)
+    joined = _linked_members(source, clusters, shingle_words, percent)
     groups = classes.join(joined, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("group"))
     return drawn.join(groups, ["set_a", "set_b"], "left").select(
