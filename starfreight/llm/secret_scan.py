@@ -23,7 +23,7 @@ from starfreight.llm.components import keep
 
 KINDS = ("assign", "access", "hex", "model")
 BASE_KINDS = KINDS[:3]
-# Labelled findings of each kind that the network is trained on, drawn evenly by a hash.
+# Different labelled findings of each kind that the network is trained on, drawn evenly by a hash.
 LABELLED_ROWS = 1500
 # Share of held-out secrets that the threshold must let through.
 RECALL = 0.95
@@ -204,9 +204,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     gathered = keep(rows.mapInArrow(_gathered, f"doc_id {kind}, base {SPANS}, candidates {_CANDIDATES}"))
-    each = gathered.select(F.explode("candidates").alias("c")).select("c.context", "c.known")
-    labelled = {known: [r.context for r in each.where(F.col("known") == known).orderBy(F.xxhash64("context"), "context")
-                        .limit(LABELLED_ROWS).collect()] for known in (True, False)}
+    each = gathered.select(F.explode("candidates").alias("c")).select("c.context", "c.known").distinct()
+    # Kept first, so that the tasks' shares are merged by a worker and not by the driver.
+    drawn = keep(each.where("known").orderBy(F.xxhash64("context"), "context").limit(LABELLED_ROWS).union(
+        each.where("not known").orderBy(F.xxhash64("context"), "context").limit(LABELLED_ROWS))).collect()
+    labelled = {known: [r.context for r in drawn if r.known == known] for known in (True, False)}
     network = train(labelled[True], labelled[False])
     return gathered.mapInArrow(lambda batches: _judged(batches, network), f"doc_id {kind}, spans {SPANS}")
 
@@ -214,12 +216,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in text replaced by ``mask``; other columns and rows stay.
 
-    Rows are matched by their whole text, so null or repeated ids do no harm.
+    Rows are matched by a digest of their text, so null or repeated ids do no harm.
     """
-    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text").distinct()
-    found = find_secrets(texts).where("size(spans) > 0").dropDuplicates(["doc_id"])
-    start = F.lit(1)
-    return documents.withColumn("_text_hash", F.xxhash64("text")).join(
+    digest = F.sha2("text", 256)
+    found = find_secrets(documents.select(digest.alias("doc_id"), "text")).where("size(spans) > 0").dropDuplicates(["doc_id"])
+    return documents.withColumn("_text_hash", digest).join(
         found.select(F.col("doc_id").alias("_text_hash"), F.col("spans").alias("_spans")), "_text_hash", "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without("text", "_spans", mask))).select(documents.columns)
 
