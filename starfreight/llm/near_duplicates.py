@@ -127,39 +127,47 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
-    """A star of links around the smallest node of each group of linked members.
+    """Links (a, b) of one comparison: a star around the smallest node of each linked group.
 
-    Members of the lowest block are compared with all others, or among themselves
-    where there are no others.
+    Members of block 0 are compared with all.  A member of another block that is not
+    linked to the largest group of block 0 is also returned with b null.
     """
     node = table.column("node").to_numpy()
-    block = table.column("block").to_numpy()
+    first = table.column("block").to_numpy() == 0
     sets = [np.frombuffer(x, np.uint64) for x in table.column("items").to_pylist()]
     size = np.array([len(s) for s in sets], dtype=np.int64)
-    one = np.flatnonzero(block == block.min())
-    two = np.flatnonzero(block != block.min())
-    two = two if len(two) else one
-    shared = shared_counts([sets[i] for i in one], [sets[i] for i in two])
-    union = size[one][:, None] + size[two][None, :] - shared
-    a, b = np.nonzero((100 * shared >= percent * union) & (shared > 0))
-    a, b = one[a], two[b]
-    label = node.copy()
-    while True:
-        least = label.copy()
-        np.minimum.at(least, a, label[b])
-        np.minimum.at(least, b, least[a])
-        if (least == label).all():
-            break
-        label = least
+    one = np.flatnonzero(first)
+    shared = shared_counts([sets[i] for i in one], sets) if len(one) else np.zeros((0, len(sets)), np.int64)
+    a, b = np.nonzero((100 * shared >= percent * (size[one][:, None] + size - shared)) & (shared > 0))
+    a = one[a]
+
+    def smallest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The smallest node that each member reaches."""
+        label = node.copy()
+        while True:
+            least = label.copy()
+            np.minimum.at(least, a, label[b])
+            np.minimum.at(least, b, least[a])
+            if (least == label).all():
+                return label
+            label = least
+
+    label, apart = smallest(a, b), ~first
+    if len(one):
+        own = smallest(a[first[b]], b[first[b]])
+        names, times = np.unique(own[one], return_counts=True)
+        apart &= label != label[one[own[one] == names[times.argmax()]][0]]
     moved = label != node
-    return pa.table({"a": pa.array(node[moved], pa.int64()), "b": pa.array(label[moved], pa.int64())})
+    return pa.table({"a": pa.array(np.r_[node[moved], node[apart]], pa.int64()),
+                     "b": pa.array(np.r_[label[moved], node[apart]], pa.int64(),
+                                   mask=np.repeat([False, True], [moved.sum(), apart.sum()]))})
 
 
 def _compared(source: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between the members of ``placed`` (node, cluster, places).
 
     Each of a member's ``places`` (one, two, block) takes it to the comparison
-    (cluster, one, two), as a member of ``block``.
+    (cluster, one, two), as a member of ``block``.  See ``_linked`` for null ends.
     """
     sets = source.join(placed, source.doc_id == placed.node).select("node", "cluster", "places", "text").mapInArrow(
         lambda batches: _sets(batches, shingle_words), f"node long, cluster long, places {_PLACES}, items binary")
@@ -171,8 +179,8 @@ def _place(one: Column, two: Column, block: Column) -> Column:
     return F.struct(*[c.cast("int").alias(n) for c, n in ((one, "one"), (two, "two"), (block, "block"))])
 
 
-def _linked_members(source: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The components (node, component) of exact links within ``clusters`` (node, component)."""
+def _links(source: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Exact links (a, b) that join the members of each of ``clusters`` (node, component) as all their pairs would."""
     zero, block, blocks = F.lit(0), F.col("block"), F.col("blocks")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").select(
@@ -180,23 +188,20 @@ def _linked_members(source: DataFrame, clusters: DataFrame, shingle_words: int,
     first = members.select("node", "cluster", F.when(
         block == 0, F.transform(F.sequence(zero, blocks - 1), lambda k: _place(zero, k, zero))).otherwise(
         F.array(_place(zero, block, block))).alias("places"))
-    linked = keep(connected_components(_compared(source, first, shingle_words, percent)))
+    links = keep(_compared(source, first, shingle_words, percent))
 
-    # Members of the first block have met all others by now.
-    grouped = members.where("blocks > 1").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = grouped.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"))
-    apart = keep(grouped.where("block > 0").join(largest, "cluster").where("component <> largest").select("node", "cluster", "blocks"))
+    # Members of block 0 have met all others by now.
+    apart = links.where("b is null").select(F.col("a").alias("node"))
     if apart.isEmpty():
-        return linked
+        return links
+    apart = keep(members.join(apart, "node", "left_semi"))
     parts = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
     ones = apart.join(parts, "cluster").select("node", "cluster", F.transform(
         F.sequence(F.lit(1), blocks - 1), lambda k: _place(part, k, zero)).alias("places"))
     others = members.where("block > 0").join(parts, "cluster").select("node", "cluster", F.transform(
         F.sequence(zero, F.col("parts") - 1), lambda k: _place(k, block, block)).alias("places"))
-    more = _compared(source, ones.union(others), shingle_words, percent)
-    return connected_components(more.union(linked.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    return links.union(_compared(source, ones.union(others), shingle_words, percent))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,7 +228,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     proposed = members.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
     clusters = keep(connected_components(proposed))
-    joined = _linked_members(source, clusters, shingle_words, percent)
+    joined = connected_components(_links(source, clusters, shingle_words, percent))
     groups = classes.join(joined, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("group"))
     return drawn.join(groups, ["set_a", "set_b"], "left").select(
