@@ -2,10 +2,11 @@
 
 1. A count of shared byte sequences of eight leaves the stretches of a text that
    can hold an item at all: an edit destroys only a few of an item's sequences.
-2. Item-sized windows at the word starts of these stretches are embedded by random
-   walks (CGK): a walk copies characters and moves on by a coin that depends on the
-   step and the character, so texts a few edits apart fall into step again, and
-   their embeddings differ in few places.
+2. Item-sized windows at the word starts of these stretches (in scripts without
+   spaces, at every character) are embedded by random walks (CGK): a walk copies
+   characters and moves on by a coin that depends on the step and the character, so
+   texts a few edits apart fall into step again, and their embeddings differ in few
+   places.
 3. Repeated samples of embedding positions are compared with those of the items.
 4. What agrees in a sample is verified by its exact edit distance.
 """
@@ -39,6 +40,19 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+def _word_starts(data: np.ndarray, starts: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Those of ``starts`` where a word may begin.
+
+    Scripts without spaces mark no words, so each of their characters counts, and what
+    follows it.  All of them take three bytes or more in UTF-8.
+    """
+    first = data[starts]
+    starts = starts[~WHITE[first] & (first & 0xC0 != 0x80)]
+    before = data[starts - 1]
+    wide = (before & 0xC0 == 0x80) & ((data[starts - 3] >= 0xE0) | (data[starts - 4] >= 0xF0))
+    return starts[WHITE[before] | wide | (data[starts] >= 0xE0) | np.isin(starts, edges)]
+
+
 def _lower(text: str) -> str:
     return text.encode("utf-8", "replace").translate(_LOWER.tobytes()).decode("utf-8")
 
@@ -173,9 +187,7 @@ class PassageFinder:
             total = np.cumsum(own)
             ends = np.minimum(np.arange(len(places)) + group.longest + 1, len(places))
             full = (total[ends] - total[:-1] >= group.least) & (places < len(data))
-            starts = places[full]
-            starts = starts[~WHITE[data[starts]]]
-            starts = starts[(starts == 0) | WHITE[data[starts - 1]] | np.isin(starts, edges)]
+            starts = _word_starts(data, places[full], edges)
             if len(starts):
                 self._verify(data, edges, group, starts, best)
         return [(row, self.items[number][0], start, end, distance)
