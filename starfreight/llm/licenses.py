@@ -1,13 +1,18 @@
 """Licence notices in texts, by likeness to known templates.
 
-Texts are normalised to lower-case words without punctuation.  A line or a
-paragraph matches a template when the Dice coefficient of their word bigrams is
-high enough.  The coefficient bounds how much the sizes may differ, so most lines
+Texts are normalised to lower-case words without punctuation.  A line, a paragraph
+or a run of words matches a template when the Dice coefficient of their word bigrams
+is high enough.  The coefficient bounds how much the sizes may differ, so most lines
 are compared with no template at all.
+
+Runs find notices that share their line or paragraph with other words.  They have at
+least as many words as the template: a shorter run would take "the Apache License,
+Version 1.1" for version 2.0 by leaving out the end.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,29 +59,59 @@ _WORD = np.zeros(256, dtype=bool)
 _WORD[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = True
 
 
-def _bigrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all words but the last, and the hash of each with the next word."""
+def _bigrams(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the hash of each with the next word (0 for the last)."""
     starts, ends = block.runs(_WORD[block.data])
     words = block.hashes(starts, ends, fold=True)
-    return starts, np.r_[mix(words[:-1] * np.uint64(_STEP) + words[1:]), np.zeros(min(1, len(words)), np.uint64)]
+    return starts, ends, np.r_[mix(words[:-1] * np.uint64(_STEP) + words[1:]), np.zeros(min(1, len(words)), np.uint64)]
 
 
 class LicenseFinder:
-    """Compares lines and paragraphs with the templates (licence, text)."""
+    """Compares lines, paragraphs and runs of words with the templates (licence, text)."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
-        self.templates = []
+        self.templates, self.lengths = [], []
         for name, text in templates:
             data = text.encode()
-            _, pairs = _bigrams(Block(np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+            _, _, pairs = _bigrams(Block(np.frombuffer(data, np.uint8), np.array([0, len(data)])))
             self.templates.append((name, frozenset(pairs[:-1].tolist())))
+            self.lengths.append(len(pairs) - 1)
         self.known = np.unique(np.array([p for _, pairs in self.templates for p in pairs], dtype=np.uint64))
         self.seen = np.zeros(1 << 16, dtype=bool)
         self.seen[self.known >> np.uint64(48)] = True
+        # Whether each template has each known bigram.
+        self.has = np.array([[p in pairs for p in self.known.tolist()] for _, pairs in self.templates])
+
+    def _runs(self, block: Block, starts: np.ndarray, pairs: np.ndarray, hit: np.ndarray) -> Iterator[tuple[int, str, float, int, int]]:
+        """Runs of words that match a template: (row, licence, Dice coefficient, first word, last word)."""
+        which = np.searchsorted(self.known, pairs[hit])
+        # The last word of each hit's row; a bigram that begins there crosses into the next row.
+        rows = np.searchsorted(block.edges, starts[hit], "right") - 1
+        last = np.searchsorted(starts, block.edges[rows + 1]) - 1
+        for (name, template), length, has in zip(self.templates, self.lengths, self.has):
+            own = np.flatnonzero(has[which] & (hit < last))
+            at = hit[own]
+            # Bigrams that any match shares, and the most that it can have.
+            shared = math.ceil(LEAST_DICE * len(template) / (2 - LEAST_DICE))
+            longest = int(length * (2 - LEAST_DICE) / LEAST_DICE)
+            ahead = at[shared - 1:]
+            for k in np.flatnonzero((ahead - at[:len(ahead)] < longest) & (ahead < last[own[:len(ahead)]])):
+                begin, stop = int(at[k]), int(last[own[k]])
+                words, common, best = set(), set(), (0.0, 0)
+                end = begin
+                for n, pair in enumerate(pairs[begin:min(begin + longest, stop)].tolist(), 1):
+                    words.add(pair)
+                    if pair in template:
+                        common.add(pair)
+                        end = begin + n
+                    if n >= length:
+                        best = max(best, (2 * len(common) / (len(words) + len(template)), end), key=lambda b: b[0])
+                if best[0] >= LEAST_DICE:
+                    yield int(rows[own[k]]), name, best[0], begin, best[1]
 
     def find(self, block: Block) -> list[tuple[int, str, float, int, int]]:
         """The best place of each licence in each row: (row, licence, Dice coefficient, start, end)."""
-        starts, pairs = _bigrams(block)
+        starts, ends, pairs = _bigrams(block)
         hit = np.flatnonzero(self.seen[pairs >> np.uint64(48)])
         hit = hit[np.isin(pairs[hit], self.known)]
         if not len(hit):
@@ -97,16 +132,24 @@ class LicenseFinder:
                     dice = 2 * len(own & template) / (small + large)
                     if dice >= LEAST_DICE:
                         row = int(np.searchsorted(block.edges, first[unit], "right")) - 1
-                        begin = int(block.edges[row])
-                        place = [int(np.count_nonzero(block.data[begin:at] & 0xC0 != 0x80)) for at in (first[unit], last[unit])]
                         known = best.get((row, name))
                         if known is None or dice > known[0]:
-                            best[row, name] = dice, *place
+                            best[row, name] = dice, int(first[unit]), int(last[unit])
+        for row, name, dice, word, final in self._runs(block, starts, pairs, hit):
+            found = dice, int(starts[word]), int(ends[final])
+            known = best.get((row, name))
+            if known is None or dice > known[0] or dice == known[0] and found[2] <= known[1]:
+                best[row, name] = found
         # Close variants of one notice: only the closest licence counts for a place.
-        top: dict[tuple[int, int], float] = {}
-        for (row, _), (dice, start, _) in best.items():
-            top[row, start] = max(top.get((row, start), 0), dice)
-        return [(row, name, *found) for (row, name), found in sorted(best.items()) if found[0] == top[row, found[1]]]
+        places: dict[int, list[tuple[float, int, int]]] = {}
+        for (row, _), found in best.items():
+            places.setdefault(row, []).append(found)
+
+        def characters(row: int, at: int) -> int:
+            return int(np.count_nonzero(block.data[block.edges[row]:at] & 0xC0 != 0x80))
+
+        return [(row, name, dice, characters(row, start), characters(row, end)) for (row, name), (dice, start, end) in sorted(best.items())
+                if not any(d > dice and 2 * (min(e, end) - max(s, start)) > end - start for d, s, e in places[row])]
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +170,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     """The licence notices in every text: doc_id, license, dice, start and end.
 
     Each row of ``documents`` gives one row for each licence whose notice it holds, at
-    the closest (then first) line or paragraph, in code points.  Where notices differ
+    the closest (then first) line, paragraph or run of words, in code points.  Where notices differ
     in a word or two, only the closest licence counts; equally close ones all do.
     Null and empty texts hold none.  Other columns are ignored.
     """
