@@ -104,11 +104,13 @@ class _SizeClass:
         self.least = min(needed for _, _, needed in items)
         random = np.random.default_rng(seed)
         tables = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLED) / WALKS)
-        self.coins = random.integers(0, 2, (self.length, WALKS * 256), dtype=np.int32)
-        self.places = random.integers(0, self.length, (SAMPLED, WALKS, tables))
-        texts = np.concatenate([np.frombuffer(data[:self.length], np.uint8) for _, data, _ in items])
+        # A walk moves on at every second step, so it takes twice the length to reach the end.
+        steps = 2 * self.length
+        self.coins = random.integers(0, 2, (steps, WALKS * 256), dtype=np.int32)
+        self.places = random.integers(0, steps, (SAMPLED, WALKS, tables))
+        texts = np.frombuffer(b"".join(data[:steps].ljust(steps, b"\0") for _, data, _ in items), np.uint8)
         self.keys = []
-        for keys in self.sampled(texts, np.arange(len(items)) * self.length):
+        for keys in self.sampled(texts, np.arange(len(items)) * steps):
             order = np.argsort(keys)
             self.keys.append((keys[order], order))
 
@@ -116,7 +118,7 @@ class _SizeClass:
         """For each table, the keys of the embeddings of the windows at ``starts``."""
         walk = np.arange(WALKS)[:, None]
         at = np.broadcast_to(starts, (WALKS, len(starts))).copy()
-        embedded = np.empty((self.length, *at.shape), dtype=np.uint8)
+        embedded = np.empty((len(self.coins), *at.shape), dtype=np.uint8)
         for step, coins in enumerate(self.coins):
             embedded[step] = character = data.take(at, mode="clip")
             at += coins[character + walk * 256]
