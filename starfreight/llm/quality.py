@@ -105,8 +105,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         for block in blocks(batch.column("text")):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(at, block.rows), *map(pa.array, statistics(block).T)],
-                ["doc_id", *COUNTS])
+                [batch.column("row").slice(at, block.rows), *map(pa.array, statistics(block).T)],
+                ["row", *COUNTS])
             at += block.rows
 
 
@@ -128,12 +128,17 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Without labels of both kinds the score is null and the fixed limits decide.  A
     null or empty text has no words and so fails.  Other columns are ignored.
     """
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    counted = keep(rows.mapInArrow(_counted, ", ".join([f"doc_id {kind}", *(f"{c} long" for c in COUNTS)])))
+    return _judged(documents.select(F.struct("doc_id").alias("row"), "text"), labels).select("row.*", *COUNTS, "score", "base_failed", "kept")
+
+
+def _judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics and verdict of each text, beside its ``row``, a struct with doc_id."""
+    rows = documents.select("row", F.col("text").cast("string").alias("text"))
+    kind = rows.schema["row"].dataType.simpleString()
+    counted = keep(rows.mapInArrow(_counted, ", ".join([f"row {kind}", *(f"{c} long" for c in COUNTS)])))
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     # Kept first, so that the tasks' shares are merged by a worker and not by the driver.
-    sample = keep(counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(LABELLED_ROWS)
+    sample = keep(counted.withColumn("doc_id", F.col("row.doc_id")).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS).limit(LABELLED_ROWS)
                   .select("quality", *COUNTS)).toPandas()
     quality = sample.pop("quality").to_numpy(float)
     if 0 < quality.sum() < len(quality):
@@ -151,7 +156,10 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the quality rules keep; all columns stay.
 
-    Rows that share a doc_id stay if one of them is kept.  Rows without doc_id go.
+    Each row is judged by its own text, also without doc_id or with one that others share.
     """
-    kept = judge_quality(documents, labels).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    digest = F.sha2(F.col("text").cast("string"), 256)
+    judged = _judged(documents.select(F.struct("doc_id", digest.alias("digest")).alias("row"), "text"), labels)
+    kept = judged.where("kept").select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest")).distinct()
+    # The id is compared too, so that many copies of one text do not meet in one task.
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_semi")
