@@ -191,35 +191,52 @@ def _judged(batches: Iterator[pa.RecordBatch], network: SecretNetwork | None) ->
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, _SPAN_TYPE)], ["doc_id", "spans"])
 
 
-def find_secrets(documents: DataFrame) -> DataFrame:
-    """The secrets in every text: doc_id and spans (start, end, kind), in code points.
-
-    Kinds: ``assign`` (a value of six or more characters set to a name like "token"),
-    ``access`` (an access key id), ``hex`` (24 or more hexadecimal digits) and
-    ``model`` (only the network's finding).  One row for each row of ``documents``,
-    repeated rows included.  A null or empty text has an empty list.  With fewer than
-    20 confirmed or unconfirmed candidates in the whole table there is no network.
-    Other columns are ignored.
-    """
+def _candidates(documents: DataFrame) -> DataFrame:
+    """The patterns' findings and all candidates of every text, computed once."""
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    gathered = keep(rows.mapInArrow(_gathered, f"doc_id {kind}, base {SPANS}, candidates {_CANDIDATES}"))
+    return keep(rows.mapInArrow(_gathered, f"doc_id {kind}, base {SPANS}, candidates {_CANDIDATES}"))
+
+
+def _learned(gathered: DataFrame) -> SecretNetwork | None:
     each = gathered.select(F.explode("candidates").alias("c")).select("c.context", "c.known").distinct()
     # Kept first, so that the tasks' shares are merged by a worker and not by the driver.
     drawn = keep(each.where("known").orderBy(F.xxhash64("context"), "context").limit(LABELLED_ROWS).union(
         each.where("not known").orderBy(F.xxhash64("context"), "context").limit(LABELLED_ROWS))).collect()
     labelled = {known: [r.context for r in drawn if r.known == known] for known in (True, False)}
-    network = train(labelled[True], labelled[False])
+    return train(labelled[True], labelled[False])
+
+
+def learn_secrets(documents: DataFrame) -> SecretNetwork | None:
+    """A network trained on ``documents``, for tables too small to train their own; None if these are too few."""
+    return _learned(_candidates(documents))
+
+
+def find_secrets(documents: DataFrame, network: SecretNetwork | None = None) -> DataFrame:
+    """The secrets in every text: doc_id and spans (start, end, kind), in code points.
+
+    Kinds: ``assign`` (a value of six or more characters set to a name like "token"),
+    ``access`` (an access key id), ``hex`` (24 or more hexadecimal digits) and
+    ``model`` (only the network's finding).  One row for each row of ``documents``,
+    repeated rows included.  A null or empty text has an empty list.  With fewer than
+    20 confirmed or unconfirmed candidates in the whole table, ``network`` judges them
+    (see ``learn_secrets``); without one, only the patterns count.  Other columns are
+    ignored.
+    """
+    gathered = _candidates(documents)
+    network = _learned(gathered) or network
+    kind = gathered.schema["doc_id"].dataType.simpleString()
     return gathered.mapInArrow(lambda batches: _judged(batches, network), f"doc_id {kind}, spans {SPANS}")
 
 
-def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(documents: DataFrame, mask: str = "[secret]", network: SecretNetwork | None = None) -> DataFrame:
     """``documents`` with every secret in text replaced by ``mask``; other columns and rows stay.
 
     Rows are matched by a digest of their text, so null or repeated ids do no harm.
+    ``network`` is used as in ``find_secrets``.
     """
     digest = F.sha2("text", 256)
-    found = find_secrets(documents.select(digest.alias("doc_id"), "text")).where("size(spans) > 0").dropDuplicates(["doc_id"])
+    found = find_secrets(documents.select(digest.alias("doc_id"), "text"), network).where("size(spans) > 0").dropDuplicates(["doc_id"])
     return documents.withColumn("_text_hash", digest).join(
         found.select(F.col("doc_id").alias("_text_hash"), F.col("spans").alias("_spans")), "_text_hash", "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without("text", "_spans", mask))).select(documents.columns)
