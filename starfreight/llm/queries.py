@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starfreight.llm.decontamination import find_passages
 from starfreight.llm.licenses import find_licenses
+from starfreight.llm.manifest import folded_root, leaf_digest, prove
 from starfreight.llm.near_duplicates import near_duplicates
 from starfreight.llm.page_text import extract_text
 from starfreight.llm.personal_data import BASE_KINDS as PERSONAL_KINDS, find_personal_data
@@ -101,3 +102,24 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """The shard of each document, for shards of at most 16 MB of text."""
     sized = _table(spark, source, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
     return assign_shards(sized, "doc_id", "n_bytes", SHARD_BYTES)
+
+
+def document_proofs(spark: SparkSession, source: str) -> DataFrame:
+    """The Merkle proof of each document, and whether a copy of the table still matches the root.
+
+    In the copy to be examined, the texts of about half of the documents have lost their
+    line breaks; the proofs tell which.
+    """
+    documents = _table(spark, source, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+
+    def leaf(text: Column) -> Column:
+        return leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    rows = documents.select("doc_id", "source", leaf(F.col("text")).alias("leaf"),
+                            leaf(F.coalesce(changed, F.col("text"))).alias("seen"))
+    proved = prove(rows, "source", "doc_id", "leaf").select(
+        "row.*", "subroot", "root", "proof", folded_root(F.col("row.seen"), F.col("proof")).alias("folded_root"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
