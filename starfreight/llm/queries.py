@@ -17,6 +17,7 @@ from starfreight.llm.page_text import extract_text
 from starfreight.llm.personal_data import BASE_KINDS as PERSONAL_KINDS, find_personal_data
 from starfreight.llm.pieces import encode_documents
 from starfreight.llm.quality import judge_quality
+from starfreight.llm.ranked_search import rank_documents
 from starfreight.llm.secret_scan import BASE_KINDS as SECRET_KINDS, find_secrets
 from starfreight.llm.sharding import assign_shards
 from starfreight.llm.url_filter import Rule, judge_urls
@@ -123,3 +124,8 @@ def document_proofs(spark: SparkSession, source: str) -> DataFrame:
     siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
     return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def documents_of_items(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return rank_documents(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
