@@ -49,6 +49,17 @@ def counted(rows: np.ndarray, columns: np.ndarray, width: int) -> tuple[np.ndarr
     return cells // width, cells % width, count
 
 
+def leading_terms(rows: np.ndarray, columns: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row that has terms, with its heaviest widespread term.
+
+    Rows sorted by it have neighbours of like content, so the peaks of their nodes stay low.
+    """
+    shared = weight * np.bincount(columns, minlength=len(weight))
+    order = np.lexsort((columns, shared[columns], rows))
+    last = order[np.r_[rows[order][1:] != rows[order][:-1], True][:len(order)]]
+    return rows[last], columns[last]
+
+
 @dataclass
 class Items:
     """The terms of the items: item ``row[k]`` holds ``vocabulary[column[k]]`` ``count[k]`` times."""
@@ -111,11 +122,9 @@ def item_tree(items: Items, weight: np.ndarray) -> ItemNode:
     # Sums of products below 2**53 are exact in doubles, for which products of tables are fastest.
     most = np.bincount(items.row, value.astype(float), items.size).max() * 1e6
     kind = np.float64 if most < 2**53 else np.int64
-    # Items that share a heavy term become neighbours, so that their node's peaks stay low.
-    spread = np.bincount(items.column, minlength=len(weight))
-    heaviest = np.lexsort((np.where(spread[items.column] > 1, value, 0), items.row))
     key = np.full(items.size, -1)
-    key[items.row[heaviest]] = items.column[heaviest]
+    row, column = leading_terms(items.row, items.column, weight)
+    key[row] = column
     order = np.argsort(key, kind="stable")
     edges = np.searchsorted(items.row, np.arange(items.size + 1))
     nodes = []
@@ -156,10 +165,8 @@ class Search:
         row, column, count = counted(row[known], column, max(1, len(self.items.vocabulary)))
         m = 75 + 25 * size * self.documents // self.length
         impact = 1_000_000_000 * count // (1000 * count + 12 * m[row])
-        # Documents with the same heaviest term become neighbours, so that their nodes' peaks stay low.
-        order = np.lexsort((self.weight[column] * impact, row))
-        last = order[np.r_[row[order][1:] != row[order][:-1], True]] if len(row) else order
-        held = row[last][np.argsort(column[last], kind="stable")]
+        held, leading = leading_terms(row, column, self.weight)
+        held = held[np.argsort(leading, kind="stable")]
         first, end = np.searchsorted(row, [held, held + 1])
         at = 0
         while at < len(held):
