@@ -20,11 +20,14 @@ from starfreight.llm.quality import judge_quality
 from starfreight.llm.ranked_search import rank_documents
 from starfreight.llm.secret_scan import BASE_KINDS as SECRET_KINDS, find_secrets
 from starfreight.llm.sharding import assign_shards
+from starfreight.llm.toxicity import score_toxicity
 from starfreight.llm.url_filter import Rule, judge_urls
 
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"),
              Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 SHARD_BYTES = 16 * 1024 * 1024
+# A document that scores at least this much counts as toxic.
+TOXIC_SCORE = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -129,3 +132,15 @@ def document_proofs(spark: SparkSession, source: str) -> DataFrame:
 def documents_of_items(spark: SparkSession, source: str) -> DataFrame:
     """The twenty documents that match each benchmark item best."""
     return rank_documents(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """About a third of all documents, whose labels no model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is toxic; the labels of held-out documents are left for measuring."""
+    labels = _table(spark, source, "labels").where(~_held_out(F.col("doc_id")))
+    return score_toxicity(_table(spark, source, "documents"), labels).select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
