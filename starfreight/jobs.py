@@ -24,8 +24,10 @@ from starfreight.operators.trend import backtest, fit_trend, forecast
 from starfreight.plans import export, warehouse
 from starfreight.plans import star as star_plan
 from starfreight.plans.incremental import merge_batch
+from starfreight.plans.shared_star import SharedStar, described_facts
 from starfreight.sources.csv_texts import read_order_texts, read_table_texts
-from starfreight.sources.storage import VersionedStore, is_dir, new_version
+from starfreight.sources.quoted_csv import read_order_files
+from starfreight.sources.storage import VersionedStore, is_dir, new_version, run_concurrently
 from starfreight.sources.tables import read_table, table_path
 from starfreight.streaming import ingest as streaming
 from starfreight.streaming.progress import progress_dir
@@ -386,6 +388,38 @@ def incremental_refresh(spark: SparkSession, source_dir: str,
     return star_plan.row_counts(star_plan.read_star(ws, merged))
 
 
+def backfill_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A new star filled by one merge for each year in which lines arrived, all at the same time; its facts in words.
+
+    Each merge takes the lines of its year alone, and none is lost or doubled whichever ends first.
+    """
+    config.configure(spark)
+    root = f"{config.shared_dir(spark)}/starfreight/backfill/{new_version()}"
+    raw = read_table(spark, source_dir, "order_lines").drop(*schemas.DROPPED_COLUMNS)
+    lookups = [read_table(spark, source_dir, name) for name in ("category_lookup", "region_lookup")]
+    arrived = F.year("ingest_ts")
+    years = [r.year for r in raw.select(arrived.alias("year")).distinct().collect()]
+    run_concurrently([
+        lambda y=year: SharedStar(spark, root).merge([f"arrived {y}"], lambda _: raw.where(arrived.eqNullSafe(F.lit(y))), *lookups)
+        for year in years])
+    return described_facts(SharedStar(spark, root).tables())
+
+
+def extract_export_file(spark: SparkSession, path: str) -> DataFrame:
+    """Extract task over a raw export file (or a folder of them), which may be of any size; staging as written.
+
+    ``record_no`` is the position of each record, from 1.  The staging table replaces that of the run before.
+    """
+    config.configure(spark)
+    root = progress_dir(spark, path, "export")
+    store = VersionedStore(spark, f"{root}/staging")
+    version = new_version()
+    store.write(version, "staging", parse_order_lines(read_order_files(spark, [path])))
+    store.commit(version, {"source": path})
+    staged = store.read(version, "staging", schemas.STAGING)
+    return staged.select((F.col("line_no") + 1).alias("record_no"), *staged.drop("line_no", "ingest_ts").columns)
+
+
 CASCADE_CATEGORY = "Tents & Shelters"
 
 

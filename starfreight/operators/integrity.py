@@ -122,7 +122,12 @@ def check_star_keys(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_star_references(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-null key matches no row of its dimension.
+    """Fact rows whose non-null key matches no row of its dimension."""
+    return check_references(star, STAR_REFERENCES)
+
+
+def check_references(star: dict[str, DataFrame], references: dict[str, dict[str, tuple[str, str]]]) -> DataFrame:
+    """As ``check_star_references``, for the facts and keys of ``references`` alone.
 
     Each fact is read once: its keys are stacked and counted per value, and only
     these counts are joined to the keys of all dimensions.
@@ -133,13 +138,13 @@ def check_star_references(star: dict[str, DataFrame]) -> DataFrame:
             for col, (dim, _) in refs.items()])).alias("k"))
         .select(F.lit(fact).alias("table_name"), "k.*").where(F.col("key").isNotNull())
         .groupBy("table_name", "column_name", "dimension", "key").agg(F.count(F.lit(1)).alias("rows"))
-        for fact, refs in STAR_REFERENCES.items()
+        for fact, refs in references.items()
     ])
-    targets = {target for refs in STAR_REFERENCES.values() for target in refs.values()}
+    targets = {target for refs in references.values() for target in refs.values()}
     keys = _union([star[dim].select(F.lit(dim).alias("dimension"), F.col(key).alias("key"))
                    for dim, key in sorted(targets)]).distinct()
     broken = counts.join(keys, ["dimension", "key"], "left_anti").select("table_name", "column_name", "rows")
     checked = counts.sparkSession.createDataFrame(
-        [(fact, col, 0) for fact, refs in STAR_REFERENCES.items() for col in refs],
+        [(fact, col, 0) for fact, refs in references.items() for col in refs],
         "table_name string, column_name string, rows bigint")
     return broken.unionByName(checked).groupBy("table_name", "column_name").agg(F.sum("rows").alias("violations"))

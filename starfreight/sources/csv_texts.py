@@ -30,8 +30,9 @@ TABLE_HEADERS = {
 
 
 def _field(sep: str) -> str:
-    # Possessive repeats never go back, so long texts need no deep stack.
-    return rf'(?:"(?:[^"]++|"")*+"|[^"{sep}\r\n][^{sep}\r\n]*+)?+'
+    # Possessive repeats never go back, so long texts need no deep stack.  Text after a
+    # closing quote still belongs to the field.
+    return rf'(?:"(?:[^"]++|"")*+")?+[^{sep}\r\n]*+'
 
 
 def _record(sep: str) -> str:
@@ -44,8 +45,9 @@ def _fields(record: Column, sep: str) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)"', 1)
+    after = F.substring(field, F.length(quoted) + 3, F.length(field))
+    return F.when(field.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def read_texts(files: DataFrame, sep: str, headers: dict[str, tuple[str, ...]], required: set[str]) -> DataFrame:
@@ -56,21 +58,36 @@ def read_texts(files: DataFrame, sep: str, headers: dict[str, tuple[str, ...]],
     one of ``required``: then a ValueError names the file and the headers.
     """
     text = F.regexp_replace("content", "^\ufeff", "")
-    header = F.transform(_fields(F.regexp_extract(text, _record(sep), 0), sep), _unquoted)
-    headed = files.select("file_no", "file_name", "arrived_ts", text.alias("text"), header.alias("header"))
+    headed = files.select("file_no", "file_name", "arrived_ts", text.alias("text"))
+    headed = with_places(headed, F.regexp_extract("text", _record(sep), 0), "file_name", sep, headers, required)
+    records = headed.select("file_no", "arrived_ts", "place", F.posexplode(
+        F.regexp_extract_all("text", F.lit(_record(sep)), F.lit(0))).alias("position", "record")).where("position > 0")
+    return with_fields(records.withColumn("position", F.col("position") - 1), sep, headers).select(
+        "file_no", "position", "arrived_ts", *headers)
+
+
+def with_places(files: DataFrame, header: Column, name: str, sep: str, headers: dict[str, tuple[str, ...]],
+                required: set[str]) -> DataFrame:
+    """``files`` with ``place``: where each of ``headers`` stands in the ``header`` record of a file, 0 if absent.
+
+    A ValueError names the first file (by column ``name``) that lacks a required header.
+    """
+    headed = files.withColumn("header", F.transform(_fields(header, sep), _unquoted))
     place = F.array(*[F.greatest(*[F.array_position("header", h) for h in names], F.lit(0)) for names in headers.values()])
     lacking = F.filter(F.array(*[
         F.when(~F.arrays_overlap("header", F.array(*map(F.lit, headers[c]))), F.lit(headers[c][0])) for c in sorted(required)]),
         lambda h: h.isNotNull())
-    bad = headed.select("file_name", lacking.alias("lacking")).where(F.size("lacking") > 0).first()
+    bad = headed.select(F.col(name).alias("name"), lacking.alias("lacking")).where(F.size("lacking") > 0).first()
     if bad:
-        raise ValueError(f"{bad.file_name} lacks the headers {', '.join(bad.lacking)}")
-    records = headed.select("file_no", "arrived_ts", place.alias("place"), F.posexplode(
-        F.regexp_extract_all("text", F.lit(_record(sep)), F.lit(0))).alias("position", "record")).where("position > 0")
-    split = records.select("file_no", "arrived_ts", (F.col("position") - 1).alias("position"), "place",
-                           _fields(F.col("record"), sep).alias("fields"))
-    return split.select("file_no", "position", "arrived_ts", *[
-        _unquoted(F.get("fields", F.get("place", F.lit(k)) - 1)).alias(c) for k, c in enumerate(headers)])
+        raise ValueError(f"{bad.name} lacks the headers {', '.join(bad.lacking)}")
+    return headed.withColumn("place", place).drop("header")
+
+
+def with_fields(records: DataFrame, sep: str, headers: dict[str, tuple[str, ...]]) -> DataFrame:
+    """``records`` (record, place and others) with one text column for each of ``headers`` instead of the record."""
+    others = [c for c in records.columns if c not in ("record", "place")]
+    split = records.select(*others, "place", _fields(F.col("record"), sep).alias("fields"))
+    return split.select(*others, *[_unquoted(F.get("fields", F.get("place", F.lit(k)) - 1)).alias(c) for k, c in enumerate(headers)])
 
 
 def _typed(df: DataFrame, column: str, kind: str) -> Column:
@@ -79,19 +96,25 @@ def _typed(df: DataFrame, column: str, kind: str) -> Column:
     return F.col(column) if kind == "string" else F.col(column).try_cast(kind)
 
 
+REQUIRED_COLUMNS = {c for c, names in ORDER_HEADERS.items() if NAMED_HEADERS.intersection(names)}
+
+
+def order_lines(lines: DataFrame) -> list[Column]:
+    """The columns of order lines, typed, without the personal and redundant ones, from text columns of ``lines``."""
+    return [_typed(lines, f.name, f.dataType.simpleString()).alias(f.name) for f in schemas.ORDER_LINES
+            if f.name in ORDER_HEADERS and f.name not in schemas.DROPPED_COLUMNS]
+
+
 def read_order_texts(files: DataFrame) -> DataFrame:
     """Order lines of all exports in ``files``, without their personal and redundant columns.
 
     ``line_no`` follows the files' numbers and then the position in the file.  Every
     named header must be present, also those of the columns left out.
     """
-    named = {c for c, names in ORDER_HEADERS.items() if NAMED_HEADERS.intersection(names)}
-    lines = read_texts(files, ";", ORDER_HEADERS, named)
+    lines = read_texts(files, ";", ORDER_HEADERS, REQUIRED_COLUMNS)
     return lines.select(
         (F.shiftleft(F.col("file_no").cast("long"), RECORD_BITS) + F.col("position")).alias("line_no"),
-        F.col("arrived_ts").alias("ingest_ts"),
-        *[_typed(lines, f.name, f.dataType.simpleString()).alias(f.name) for f in schemas.ORDER_LINES
-          if f.name in ORDER_HEADERS and f.name not in schemas.DROPPED_COLUMNS])
+        F.col("arrived_ts").alias("ingest_ts"), *order_lines(lines))
 
 
 def read_table_texts(files: DataFrame, kind: str) -> DataFrame:

@@ -26,33 +26,42 @@ COMMIT_MARKER = "_committed.json"
 WRITE_THREADS = 4
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files right in ``path``; empty when it does not exist."""
+    fs, p = file_system(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
 def list_files(spark: SparkSession, path: str) -> dict[str, str]:
     """Every visible file at or below ``path``, with its size and modification time."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     found: dict[str, str] = {}
     if not fs.exists(p):
         return found
@@ -67,7 +76,7 @@ def list_files(spark: SparkSession, path: str) -> dict[str, str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file; fails if it already exists."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -76,7 +85,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
@@ -89,8 +98,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to a temporary name and rename it to ``path``."""
     tmp = f"{path}.{uuid.uuid4().hex}.tmp"
     write_text(spark, tmp, text)
-    fs, src = _fs(spark, tmp)
-    _, dst = _fs(spark, path)
+    fs, src = file_system(spark, tmp)
+    _, dst = file_system(spark, path)
     if not fs.rename(src, dst):
         raise OSError(f"could not publish {path}")
 
@@ -109,7 +118,7 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """
     h = hashlib.sha1(f"layout {LAYOUT_VERSION}\n".encode())
     for path in paths:
-        fs, p = _fs(spark, path)
+        fs, p = file_system(spark, path)
         status = fs.getFileStatus(p)
         summary = fs.getContentSummary(p)
         h.update(
