@@ -615,6 +615,62 @@ SELECT product_a, product_b, CAST(p.n AS BIGINT) AS orders_together, CAST(a.n AS
   p.n * (SELECT count(DISTINCT order_id) FROM alive) / (a.n * b.n) AS lift
 FROM pairs p JOIN single a ON a.product_id = product_a JOIN single b ON b.product_id = product_b"""
 
+STOCK_CLASSES = _with(CLEANED_LINES) + """, weeks AS (
+  SELECT datediff('day', date_trunc('week', min(order_ts)), date_trunc('week', max(order_ts))) // 7 + 1 AS n FROM alive
+),
+per_week AS (
+  SELECT product_id, date_trunc('week', order_ts) AS week, sum(quantity) AS units FROM alive GROUP BY ALL
+),
+demand AS (
+  SELECT product_id, coalesce(sum(units), 0) AS units, coalesce(sum(units), 0) / any_value(n) AS mean,
+    any_value(n) AS n, coalesce(sum(units * units), 0) AS squares
+  FROM per_week, weeks GROUP BY product_id
+),
+sold AS (SELECT product_id, coalesce(sum(sales), 0) AS total_sales FROM alive GROUP BY product_id),
+ranked AS (
+  SELECT *, coalesce(sum(total_sales) OVER (ORDER BY total_sales DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS above,
+    sum(total_sales) OVER () AS everything
+  FROM sold
+),
+measured AS (
+  SELECT r.product_id, total_sales, above, everything, units, mean,
+    CASE WHEN mean <> 0 THEN sqrt(greatest(squares / n - mean * mean, 0)) / mean END AS variation
+  FROM ranked r JOIN demand d ON r.product_id IS NOT DISTINCT FROM d.product_id
+)
+SELECT product_id, total_sales,
+  CASE WHEN above < 0.8 * everything THEN 'A' WHEN above < 0.95 * everything THEN 'B' ELSE 'C' END AS abc,
+  CAST(units AS BIGINT) AS units, mean AS weekly_units, variation,
+  CASE WHEN variation <= 0.5 THEN 'X' WHEN variation <= 1 THEN 'Y' ELSE 'Z' END AS xyz
+FROM measured"""
+
+SALES_CUBE = _with(CLEANED_LINES) + """
+SELECT grouping(order_month) = 0 AS by_month, grouping(region) = 0 AS by_region, grouping(category_name) = 0 AS by_category,
+  grouping(shipping_mode) = 0 AS by_mode, order_month, region, category_name, shipping_mode, count(*) AS lines,
+  count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, sum(sales) AS total_sales,
+  sum(profit) AS total_profit, avg(CAST(is_late AS INTEGER)) AS late_rate
+FROM alive GROUP BY CUBE (order_month, region, category_name, shipping_mode) HAVING count(*) > 0"""
+
+
+def _loaded(table: str, measure: str, keys: list[str]) -> str:
+    lacking = " || ".join(f"CASE WHEN {c} IS NULL THEN ',{c}' ELSE '' END" for c in sorted([measure, *keys]))
+    return f"""SELECT '{table}' AS table_name, substr({lacking}, 2) AS missing, count(*) AS rows, sum({measure}) AS total_value
+  FROM (SELECT f.* REPLACE (m.shipping_mode_id AS shipping_mode_id) FROM {table} f
+    LEFT JOIN dim_shipping_mode m ON f.shipping_mode_id = m.shipping_mode_id AND m.shipping_mode_name IS NOT NULL) GROUP BY ALL"""
+
+
+_NEEDED = ["date_id", "shipping_mode_id", "order_region_id"]
+LOAD_STAR_INTO_WAREHOUSE = STAR + " UNION ALL ".join([
+    _loaded("fact_sales", "sales_value", [*_NEEDED, "category_name_id"]),
+    _loaded("fact_profit", "profit_value", [*_NEEDED, "category_name_id"]),
+    _loaded("fact_shipping", "shipping_delay", _NEEDED)])
+
+BACKFILL_STAR = STAR + """SELECT d.date_time, c.customer_id, c.segment, c.city, c.state, c.country, p.category_name, p.product_id,
+  p.department, p.price, m.shipping_mode_name, r.order_region_name, k.sales AS sales_value, k.profit AS profit_value,
+  k.shipping_delay, k.is_late
+FROM keyed k JOIN dim_date d USING (date_id) JOIN dim_customer c USING (customer_key) JOIN dim_product p USING (product_key)
+  JOIN dim_shipping_mode m USING (shipping_mode_id) LEFT JOIN dim_order_region r USING (order_region_id)"""
+
+
 QUERIES = {
     "delay_forecast_by_mode": DELAY_FORECAST_BY_MODE,
     "customer_retention": CUSTOMER_RETENTION,
@@ -623,6 +679,10 @@ QUERIES = {
     "refresh_star_schema": STAR_ROW_COUNTS,
     "transform_star_schema": STAR_ROW_COUNTS,
     "incremental_refresh": STAR_ROW_COUNTS,
+    "backfill_star": BACKFILL_STAR,
+    "stock_classes": STOCK_CLASSES,
+    "sales_cube": SALES_CUBE,
+    "load_star_into_warehouse": LOAD_STAR_INTO_WAREHOUSE,
     "dim_date": DIM_DATE,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,

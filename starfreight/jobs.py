@@ -9,13 +9,14 @@ jobs that build tables also write them into the engine's workspace below
 from __future__ import annotations
 
 import datetime
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starfreight import config, schemas
 from starfreight.functions.calendar import ntz_literal
-from starfreight.operators import approx, integrity, late_model, quality, reports
+from starfreight.operators import approx, integrity, late_model, planning, quality, reports
 from starfreight.operators import series as series_ops
 from starfreight.operators.clean import clean_order_lines, parse_order_lines, quarantined_lines, surviving_lines
 from starfreight.operators.dashboard import Dashboard, side_by_side
@@ -255,6 +256,31 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.products_bought_together(_alive(spark, source_dir))
 
 
+def stock_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products by their part in all sales and by how steady their weekly demand is."""
+    return planning.stock_classes(_alive(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, profit, orders and customers for every combination of month, region, category and shipping mode."""
+    return planning.sales_cube(_alive(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers in four groups by how recently, how often and for how much they order.
+
+    The groups' centres and the scaling are kept, so that ``planning.assign_segments``
+    can place new customers later.
+    """
+    ws = star_plan.workspace(spark, source_dir)
+    store, version = ws.store("customer_segments"), new_version()
+    store.write(version, "customers", planning.customer_measures(_alive(spark, source_dir)))
+    customers = store.read(version, "customers")
+    model = planning.fit_segments(customers)
+    store.commit(version, {"model": json.dumps(model)})
+    return customers.withColumn("segment", F.lit(None).cast("int")) if model is None else planning.assign_segments(customers, model)
+
+
 def sales_by_geography(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and sales per geography member."""
     star = star_plan.current_star(spark, source_dir)
@@ -551,6 +577,12 @@ def load_warehouse_if_empty(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, warehouse.loader_tables(spark, source_dir), warehouse.Warehouse(spark, root))
 
 
+def load_star_into_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star loaded into new warehouse tables; facts loaded and rejected, by what they lack."""
+    ws = star_plan.workspace(spark, source_dir)
+    return warehouse.load_star(star_plan.current_star(spark, source_dir), ws.store("star_warehouse"))
+
+
 def warehouse_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales, profit and mean delay straight from the loader files."""
     config.configure(spark)

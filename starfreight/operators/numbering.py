@@ -75,3 +75,18 @@ def dense_number_composite(
     2**bucket_bits consecutive values.
     """
     return _number_in_buckets(df, order_cols, name, 0, bucket_bits)
+
+
+def total_before(df: DataFrame, value: str, name: str, order: list[str]) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before this one in the ascending ``order``.
+
+    Rows are sorted across the cluster; a task adds up its own stretch, and only the
+    sums of whole stretches pass through one task.  ``order`` must be unique.
+    """
+    placed = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return placed.join(offsets, "_part").withColumn(
+        name, F.col("_offset") + F.coalesce(F.sum(value).over(within), F.lit(0))).drop("_part", "_offset")

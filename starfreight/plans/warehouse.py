@@ -212,3 +212,39 @@ def loader_daily_series(
         F.sum("s").alias("total_sales"), F.sum("p").alias("total_profit"),
         F.avg("d").alias("avg_delay"),
     )
+
+
+# Per fact table: its measure, and the keys that a row needs besides.
+REQUIRED = {
+    "fact_sales": ("sales_value", ("date_id", "shipping_mode_id", "order_region_id", "category_name_id")),
+    "fact_profit": ("profit_value", ("date_id", "shipping_mode_id", "order_region_id", "category_name_id")),
+    "fact_shipping": ("shipping_delay", ("date_id", "shipping_mode_id", "order_region_id")),
+}
+
+
+def load_star(star: dict[str, DataFrame], store: VersionedStore) -> DataFrame:
+    """Load a star into new warehouse tables; per fact table and set of lacking columns, the rows and their total.
+
+    Dimensions come first.  A shipping mode without a name is not loaded, so its facts
+    lack their mode.  Facts that lack a required value go to ``rejected_<table>`` with
+    the names of what they lack.  All tables are published together at the end.
+    """
+    version = new_version()
+    modes = star["dim_shipping_mode"].where("shipping_mode_name is not null")
+    store.write_all(version, {**{name: star[name] for name in ("dim_date", "dim_order_region", "dim_category")}, "dim_shipping_mode": modes})
+    known = store.read(version, "dim_shipping_mode").select(F.col("shipping_mode_id").alias("_mode"))
+    tables, results = {}, None
+    for name, (measure, keys) in REQUIRED.items():
+        facts = star[name].join(known, F.col("shipping_mode_id") == F.col("_mode"), "left").withColumn("shipping_mode_id", F.col("_mode")).select(
+            schemas.WAREHOUSE_SCHEMAS[name].names)
+        lacking = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in sorted((measure, *keys))]))
+        judged = facts.withColumn("missing", F.array_join(lacking, ","))
+        tables |= {name: judged.where("missing = ''").drop("missing"), f"rejected_{name}": judged.where("missing <> ''")}
+    store.write_all(version, tables)
+    store.commit(version)
+    for name, (measure, _) in REQUIRED.items():
+        written = store.read(version, name).withColumn("missing", F.lit("")).unionByName(store.read(version, f"rejected_{name}"))
+        found = written.groupBy(F.lit(name).alias("table_name"), "missing").agg(
+            F.count("*").alias("rows"), F.sum(measure).cast("double").alias("total_value"))
+        results = found if results is None else results.unionByName(found)
+    return results
