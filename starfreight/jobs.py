@@ -18,17 +18,16 @@ from starfreight import config, schemas
 from starfreight.functions.calendar import ntz_literal
 from starfreight.operators import approx, integrity, late_model, planning, quality, reports
 from starfreight.operators import series as series_ops
-from starfreight.operators.clean import clean_order_lines, parse_order_lines, quarantined_lines, surviving_lines
+from starfreight.operators.clean import parse_order_lines, quarantined_lines, surviving_lines
 from starfreight.operators.dashboard import Dashboard, side_by_side
 from starfreight.operators.history import kpi_history
 from starfreight.operators.trend import backtest, fit_trend, forecast
 from starfreight.plans import export, warehouse
 from starfreight.plans import star as star_plan
-from starfreight.plans.incremental import merge_batch
 from starfreight.plans.shared_star import SharedStar, described_facts
 from starfreight.sources.csv_texts import read_order_texts, read_table_texts
 from starfreight.sources.quoted_csv import read_order_files
-from starfreight.sources.storage import VersionedStore, is_dir, new_version, run_concurrently
+from starfreight.sources.storage import VersionedStore, is_dir, list_files, new_version, run_concurrently
 from starfreight.sources.tables import read_table, table_path
 from starfreight.streaming import ingest as streaming
 from starfreight.streaming.progress import progress_dir
@@ -399,19 +398,24 @@ def incremental_refresh(spark: SparkSession, source_dir: str,
                         cutoff: datetime.datetime = INCREMENTAL_CUTOFF) -> DataFrame:
     """Star over lines ingested before ``cutoff``, then the later lines merged in.
 
-    The star stays while files are only added, and a later run merges their lines alone.
+    The star stays while files are only added, and a later run opens the new files alone.
     """
     config.configure(spark)
-    ws = star_plan.Workspace(spark, source_dir, progress_dir(
-        spark, table_path(source_dir, "order_lines"), f"merge-{cutoff:%Y%m%dT%H%M%S}",
-        (table_path(source_dir, "category_lookup"), table_path(source_dir, "region_lookup"))))
-    raw = read_table(spark, source_dir, "order_lines")
-    base = ws.star.latest()
-    if base is None:
-        early = clean_order_lines(raw.where(F.col("ingest_ts") < ntz_literal(cutoff)), prepare=star_plan.spread)
-        base = star_plan.transform(ws, star_plan.read_staging(ws, star_plan.stage(ws, early)))
-    merged = merge_batch(ws, base, raw)
-    return star_plan.row_counts(star_plan.read_star(ws, merged))
+    path = table_path(source_dir, "order_lines")
+    lookups = ("category_lookup", "region_lookup")
+    root = progress_dir(spark, path, f"merge-{cutoff:%Y%m%dT%H%M%S}", tuple(table_path(source_dir, name) for name in lookups))
+    star, files = SharedStar(spark, f"{root}/star"), sorted(list_files(spark, path))
+    for period, due in (("before", F.col("ingest_ts") < ntz_literal(cutoff)), ("from", F.col("ingest_ts") >= ntz_literal(cutoff))):
+        label = f"{period} {cutoff.isoformat()}: "
+
+        def read(names: list[str], due: Column = due, label: str = label) -> DataFrame:
+            new = read_table(spark, source_dir, "order_lines", [name.removeprefix(label) for name in names])
+            return new.where(due).drop(*schemas.DROPPED_COLUMNS)
+
+        star.merge([label + file for file in files], read, *[read_table(spark, source_dir, name) for name in lookups])
+    star.tidy()
+    tables = star.tables()
+    return star_plan.row_counts({name: tables[name] for name in schemas.STAR_TABLES})
 
 
 def backfill_star(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,25 +459,15 @@ def cascade_delete_category(spark: SparkSession, source_dir: str,
     ws = star_plan.workspace(spark, source_dir)
     version = ws.star.latest() or star_plan.refresh(ws)
     star = star_plan.read_star(ws, version)
-    removed = star["dim_category"].where(F.col("category_name") == category).select(
-        "category_name_id")
-    dim, kept = integrity.cascade_delete(
-        star["dim_category"], "category_name_id", removed,
-        {"fact_sales": star["fact_sales"], "fact_profit": star["fact_profit"]},
-    )
     store = ws.store("cascade")
-    out = new_version()
-    store.write_all(out, {"dim_category": dim, **kept})
-    # Shipping has no category, so its stored parts are listed as they are.
-    parts = {name: [store.path(out, name)] for name in ("dim_category", *kept)}
-    parts["fact_shipping"] = star_plan.star_parts(ws, version)["fact_shipping"]
-    star_plan.commit_star(store, out, parts, {"removed_category": category, "from_version": version})
-    rows = []
-    for name in ("dim_category", "fact_sales", "fact_profit", "fact_shipping"):
-        before = star[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = spark.read.parquet(*parts[name]).agg(F.count(F.lit(1)).alias("rows_after"))
-        rows.append(side_by_side([before, after]).select(
-            F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+    out = star_plan.remove_members(
+        store, star_plan.star_parts(ws, version), star["dim_category"].where(F.col("category_name") == category), "category_name_id",
+        ("dim_category", "fact_sales", "fact_profit"), {"removed_category": category, "from_version": version})
+    left = star_plan.read_parts(store, out)
+    rows = [
+        side_by_side([star[name].agg(F.count(F.lit(1)).alias("rows_before")), left[name].agg(F.count(F.lit(1)).alias("rows_after"))])
+        .select(F.lit(name).alias("table_name"), "rows_before", "rows_after")
+        for name in ("dim_category", "fact_sales", "fact_profit", "fact_shipping")]
     return rows[0].unionByName(rows[1]).unionByName(rows[2]).unionByName(rows[3])
 
 

@@ -1,4 +1,4 @@
-"""Declared constraints checked table-wide, and cascading deletes.
+"""Declared constraints checked table-wide.
 
 Parquet enforces no key or reference rule, so each rule is a job that counts
 the rows breaking it.  Every check is one aggregate or one anti join, never a
@@ -68,23 +68,6 @@ def check_max_length(
     ])
 
 
-def cascade_delete(
-    dimension: DataFrame, key: str, removed: DataFrame, dependents: dict[str, DataFrame]
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Remove ``removed`` keys from a dimension and from every dependent fact.
-
-    ``removed`` has one column, ``key``.  Fact rows with a null key never
-    match and stay.  Returns the reduced dimension and facts.
-    """
-    keys = removed.select(F.col(key).alias("_gone")).distinct()
-    kept_dim = dimension.join(keys, dimension[key] == keys["_gone"], "left_anti")
-    kept = {
-        name: df.join(keys, df[key] == keys["_gone"], "left_anti")
-        for name, df in dependents.items()
-    }
-    return kept_dim, kept
-
-
 # Star keys: each dimension key and fact id must be unique.
 STAR_KEYS = {
     "dim_date": "date_id", "dim_customer": "customer_key", "dim_product": "product_key",

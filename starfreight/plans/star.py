@@ -182,17 +182,36 @@ def read_star(ws: Workspace, version: str, keyed: bool = False) -> dict[str, Dat
     so reports needing sales and profit together read one table.  The daily
     totals are all that the dashboard needs.
     """
-    parts = star_parts(ws, version)
-    tables = {
-        name: ws.spark.read.schema(schema).parquet(*parts[name])
-        for name, schema in schemas.STAR_SCHEMAS.items()
-    }
-    if keyed:
-        for name in (KEYED_LINES, DAILY_TOTALS):
-            tables[name] = ws.spark.read.parquet(*parts[name])
+    return read_parts(ws.star, version, STORED_TABLES if keyed else schemas.STAR_TABLES)
+
+
+def read_parts(store: VersionedStore, version: str, names: tuple[str, ...] = schemas.STAR_TABLES) -> dict[str, DataFrame]:
+    """Tables of a star version, each without the rows whose key was removed from it."""
+    info, tables = store.info(version), {}
+    for name in names:
+        reader = store.spark.read
+        if name in schemas.STAR_SCHEMAS:
+            reader = reader.schema(schemas.STAR_SCHEMAS[name])
+        tables[name] = reader.parquet(*info[f"parts:{name}"].split(";"))
+        if f"removed:{name}" in info:
+            removed = store.spark.read.parquet(info[f"removed:{name}"])
+            tables[name] = tables[name].join(removed, removed.columns[0], "left_anti").select(tables[name].columns)
     return tables
 
 
+def remove_members(store: VersionedStore, parts: dict[str, list[str]], members: DataFrame, key: str, tables: tuple[str, ...],
+                   info: dict[str, str] | None = None) -> str:
+    """Remove ``members`` of a dimension from it and from every fact that points to them; the new version.
+
+    Only their keys are written, next to the parts, and left out on reading, so the cost
+    does not depend on how large the facts are.  Facts with a null key stay.
+    """
+    version = new_version()
+    path = store.write(version, "_removed", members.select(key).distinct())
+    commit_star(store, version, parts, {**(info or {}), **{f"removed:{name}": path for name in tables}})
+    return version
+
+
 def current_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The newest committed star of ``source_dir``'s inputs, built if there is none.
 

@@ -13,8 +13,8 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read an input table; known tables get their declared schema.
+def read_table(spark: SparkSession, source_dir: str, name: str, files: list[str] | None = None) -> DataFrame:
+    """Read an input table, or only some of its ``files``; known tables get their declared schema.
 
     Columns are matched by name, so the file may hold them in any order.  A
     declared column the file lacks raises, instead of reading as nulls.  The
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """
     path = table_path(source_dir, name)
     schema = schemas.INPUT_SCHEMAS.get(name)
-    found = spark.read.parquet(path)
+    found = spark.read.parquet(*(files or [path]))
     if schema is None:
         return found
     missing = [f.name for f in schema if f.name not in found.columns]

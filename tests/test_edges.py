@@ -143,16 +143,22 @@ def test_existing_but_empty_target_is_loaded(spark, tmp_path):
     assert got["dim_date"] == "loaded" and wh.table("dim_date").count() == 1
 
 
-def test_cascade_delete_keeps_null_keys(spark):
-    dim = spark.createDataFrame([(1, "Tents & Shelters"), (2, "Yoga Mats")],
-                                "category_name_id bigint, category_name string")
-    sales = spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 1)],
-                                  "sales_fact_id bigint, category_name_id bigint")
-    removed = dim.where(F.col("category_name") == "Tents & Shelters").select("category_name_id")
-    kept_dim, kept = integrity.cascade_delete(dim, "category_name_id", removed,
-                                              {"fact_sales": sales})
-    assert [r.category_name_id for r in kept_dim.collect()] == [2]
-    assert sorted(r.sales_fact_id for r in kept["fact_sales"].collect()) == [2, 3]
+def test_removing_a_category_writes_its_key_alone(spark, data_root, tmp_path):
+    from starfreight.plans import star as star_plan
+
+    source = f"{data_root}/sf0.001"
+    star = star_plan.current_star(spark, source)
+    ws = star_plan.workspace(spark, source)
+    store = VersionedStore(spark, str(tmp_path))
+    chosen = star["dim_category"].where(F.col("category_name_id") == star["fact_sales"].agg(F.min("category_name_id")).scalar())
+    version = star_plan.remove_members(store, star_plan.star_parts(ws, ws.star.latest()), chosen, "category_name_id", ("dim_category", "fact_sales"))
+    left = star_plan.read_parts(store, version)
+    key = chosen.first().category_name_id
+    other = F.col("category_name_id").isNull() | (F.col("category_name_id") != key)
+    assert left["fact_sales"].count() == star["fact_sales"].where(other).count() < star["fact_sales"].count()
+    assert left["fact_sales"].where("category_name_id is null").count() == star["fact_sales"].where("category_name_id is null").count()
+    assert left["dim_category"].where(~other).isEmpty() and left["fact_profit"].count() == star["fact_profit"].count()
+    assert spark.read.parquet(store.path(version, "_removed")).collect() == [(key,)]
 
 
 def test_unique_and_reference_checks_count_every_copy(spark):

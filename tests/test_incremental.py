@@ -1,58 +1,32 @@
-"""Incremental merge: keys kept, counts equal a full refresh, replays are no-ops."""
+"""The incremental refresh goes on from its star when files are added."""
 
 from __future__ import annotations
 
-import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from starfreight import jobs
-from starfreight.operators.clean import clean_order_lines
-from starfreight.plans import star as star_plan
-from starfreight.plans.incremental import merge_batch
 from starfreight.sources.tables import read_table
 
-CUT = dt.datetime(2017, 7, 1)
 
-
-def test_merge_keeps_keys_and_matches_full_counts(spark, data_root, tmp_path):
-    source = f"{data_root}/sf0.001"
-    ws = star_plan.Workspace(spark, source, str(tmp_path / "ws"))
-    raw = read_table(spark, source, "order_lines")
-    cut = F.lit(CUT.isoformat(sep=" ")).cast("timestamp_ntz")
-    base = star_plan.transform(ws, clean_order_lines(raw.where(F.col("ingest_ts") < cut)))
-    before = star_plan.read_star(ws, base)
-    merged = merge_batch(ws, base, raw.where(F.col("ingest_ts") >= cut))
-    after = star_plan.read_star(ws, merged)
-
-    full = {r.table_name: r.row_count for r in jobs.refresh_star_schema(spark, source).collect()}
-    counts = {r.table_name: r.row_count for r in star_plan.row_counts(after).collect()}
-    assert counts == full
-
-    for name, key in [("dim_customer", "customer_key"), ("dim_date", "date_id"),
-                      ("fact_sales", "sales_fact_id")]:
-        old = {tuple(r) for r in before[name].collect()}
-        new = {tuple(r) for r in after[name].collect()}
-        assert old <= new
-        keys = sorted(r[0] for r in after[name].select(key).collect())
-        assert keys == list(range(1, len(keys) + 1))
-
-    replay = merge_batch(ws, merged, raw.where(F.col("ingest_ts") >= cut))
-    assert replay == merged
-    again = {r.table_name: r.row_count for r in
-             star_plan.row_counts(star_plan.read_star(ws, replay)).collect()}
-    assert again == counts
-
-
-def test_registered_merge_goes_on_when_a_file_is_added(spark, data_root, tmp_path):
+def test_merge_opens_the_added_file_alone(spark, data_root, tmp_path):
     source = tmp_path / "source"
+    lines = source / "order_lines.parquet"
     raw = read_table(spark, f"{data_root}/sf0.001", "order_lines")
     for lookup in ("category_lookup", "region_lookup"):
         read_table(spark, f"{data_root}/sf0.001", lookup).write.parquet(str(source / f"{lookup}.parquet"))
     last = raw.agg(F.max("line_no")).first()[0] - 100
-    raw.where(F.col("line_no") <= last).coalesce(1).write.parquet(str(source / "order_lines.parquet"))
+    raw.where(F.col("line_no") <= last).coalesce(1).write.parquet(str(lines))
     jobs.incremental_refresh(spark, str(source)).collect()
-    raw.where(F.col("line_no") > last).coalesce(1).write.mode("append").parquet(str(source / "order_lines.parquet"))
+    early = next(lines.glob("part-*"))
+    text, stamp = early.read_bytes(), os.stat(early)
+    raw.where(F.col("line_no") > last).coalesce(1).write.mode("append").parquet(str(lines))
+    # The early file keeps its size and time but can't be read, so a run that opened it would fail.
+    early.write_bytes(bytes(len(text)))
+    os.utime(early, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    (lines / f".{early.name}.crc").unlink(missing_ok=True)
     grown = {r.table_name: r.row_count for r in jobs.incremental_refresh(spark, str(source)).collect()}
+    early.write_bytes(text)
     full = {r.table_name: r.row_count for r in jobs.refresh_star_schema(spark, str(source)).collect()}
     assert grown == full
