@@ -32,6 +32,8 @@ SAMPLED, AGREEMENT, RECALL = 6, 0.6, 0.999
 WALKS = 4
 # Bytes of text searched at once.
 TEXT_BYTES = 4_000_000
+# Bytes of window embeddings held at once.
+EMBEDDED_BYTES = 64 << 20
 # Benchmark bytes that one pass over the documents looks for.
 ITEM_BYTES = 4_000_000
 
@@ -130,10 +132,13 @@ class _SizeClass:
     def candidates(self, data: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a start and an item number that agree in some table."""
         found: set[tuple[int, int]] = set()
-        for keys, (known, order) in zip(self.sampled(data, starts), self.keys):
-            low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
-            for k in np.flatnonzero(high > low):
-                found.update((int(starts[k]), int(self.numbers[i])) for i in order[low[k]:high[k]])
+        at_once = max(1, EMBEDDED_BYTES // (WALKS * len(self.coins)))
+        for first in range(0, len(starts), at_once):
+            part = starts[first:first + at_once]
+            for keys, (known, order) in zip(self.sampled(data, part), self.keys):
+                low, high = np.searchsorted(known, keys), np.searchsorted(known, keys, "right")
+                for k in np.flatnonzero(high > low):
+                    found.update((int(part[k]), int(self.numbers[i])) for i in order[low[k]:high[k]])
         return found
 
 

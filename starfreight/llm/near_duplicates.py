@@ -31,8 +31,9 @@ from starfreight.llm.words import blocks, mix, shingles
 BANDS, ROWS = 40, 7
 # Rounds of random bin placement before each open bin gets a round of its own.
 RANDOM_ROUNDS = 16
-# Members of a cluster in one block.
-BLOCK = 1024
+# Members of a cluster in one block, and shingles of all of them; a comparison takes about
+# 120 bytes for each shingle of its two blocks.
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000
 _PLACES = "array<struct<one:int,two:int,block:int>>"
 
 
@@ -179,12 +180,17 @@ def _place(one: Column, two: Column, block: Column) -> Column:
     return F.struct(*[c.cast("int").alias(n) for c, n in ((one, "one"), (two, "two"), (block, "block"))])
 
 
+def _blocks() -> Column:
+    """Into how many blocks a group of members is dealt."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
 def _links(source: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) that join the members of each of ``clusters`` (node, component) as all their pairs would."""
+    """Exact links (a, b) that join the members of each of ``clusters`` (node, component, n_shingles) as all their pairs would."""
     zero, block, blocks = F.lit(0), F.col("block"), F.col("blocks")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("component").agg(_blocks().alias("blocks"))
     members = clusters.join(sizes, "component").select(
-        "node", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+        "node", "n_shingles", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
     first = members.select("node", "cluster", F.when(
         block == 0, F.transform(F.sequence(zero, blocks - 1), lambda k: _place(zero, k, zero))).otherwise(
         F.array(_place(zero, block, block))).alias("places"))
@@ -195,7 +201,7 @@ def _links(source: DataFrame, clusters: DataFrame, shingle_words: int, percent:
     if apart.isEmpty():
         return links
     apart = keep(members.join(apart, "node", "left_semi"))
-    parts = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = apart.groupBy("cluster").agg(_blocks().alias("parts"))
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
     ones = apart.join(parts, "cluster").select("node", "cluster", F.transform(
         F.sequence(F.lit(1), blocks - 1), lambda k: _place(part, k, zero)).alias("places"))
@@ -222,12 +228,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         lambda batches: _sketched(batches, shingle_words),
         "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
     usable = drawn.where("doc_id is not null and n_shingles > 0")
-    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    members = (usable.join(classes, ["set_a", "set_b"]).where("doc_id = node")
+    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"))
+    members = (usable.drop("n_shingles").join(classes, ["set_a", "set_b"]).where("doc_id = node")
                .select("node", F.explode("bands").alias("band")))
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     proposed = members.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = keep(connected_components(proposed))
+    sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
+    clusters = keep(connected_components(proposed).join(sizes, "node"))
     joined = connected_components(_links(source, clusters, shingle_words, percent))
     groups = classes.join(joined, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("group"))

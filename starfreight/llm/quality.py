@@ -160,6 +160,8 @@ def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.col("text").cast("string"), 256)
     judged = _judged(documents.select(F.struct("doc_id", digest.alias("digest")).alias("row"), "text"), labels)
-    kept = judged.where("kept").select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest")).distinct()
+    kept = judged.where("kept").select("row.*").distinct()
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("whole"), digest.alias("own_digest"))
     # The id is compared too, so that many copies of one text do not meet in one task.
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_semi")
+    same = F.col("whole.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("own_digest") == F.col("digest"))
+    return rows.join(kept, same, "left_semi").select("whole.*")

@@ -21,6 +21,8 @@ import pyarrow as pa
 
 # Bytes of text worked on at once; numpy needs about forty times as much memory.
 BLOCK_BYTES = 1 << 20
+# Rows in a block; their numbers must fit into 16 bits.
+BLOCK_ROWS = 65_535
 
 _STEP = 0x9E3779B97F4A7C15
 _BASE = 0xD1342543DE82EF95
@@ -111,7 +113,7 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
     at = 0
     while at < len(texts):
         end = int(np.searchsorted(edges, edges[at] + size, "right")) - 1
-        end = min(max(end, at + 1), len(texts))
+        end = min(max(end, at + 1), at + BLOCK_ROWS, len(texts))
         yield Block(data[edges[at]:edges[end]], edges[at:end + 1] - edges[at])
         at = end
 
