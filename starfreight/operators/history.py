@@ -1,19 +1,55 @@
 """What the dashboard totals were after each past daily refresh.
 
-Lines are first summed by arrival date and order day.  All that follows grows with
-the calendar and not with the lines: the running totals of each order day are laid
-out over the refresh dates on which they held, and every refresh date gets its own
-trends from the series as known then.
+Lines are first summed by arrival date and order day.  The trends then come from a
+tree over the calendar: each node keeps the regression sums of its stretch of days,
+one row for each refresh date that changed them.  A day that changes only adds rows
+on its path to the root, so the work follows the changes, not the calendar squared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfreight.operators.trend import fit_trend, forecast
+from starfreight.functions.calendar import FORECAST_HORIZON
 
 METRICS = ("sales", "profit", "delay")
+# Stretches of days that one node of the tree joins.
+BRANCHES = 8
+
+
+def _joined(stretches: list[Column]) -> Column:
+    """Regression sums of neighbouring stretches as one: positions go on where the last stretch ended."""
+    n, y, xy = (F.lit(0.0) for _ in range(3))
+    for stretch in stretches:
+        own = {name: F.coalesce(stretch[name], F.lit(0.0)) for name in ("n", "y", "xy")}
+        xy = xy + own["xy"] + n * own["y"]
+        n, y = n + own["n"], y + own["y"]
+    return F.struct(n.alias("n"), y.alias("y"), xy.alias("xy"))
+
+
+def _next_values(trend: Column) -> Column:
+    """Sum of the next values on the least-squares line through ``n`` values at positions 0, 1, ...; null if none."""
+    n, y = trend["n"], trend["y"]
+    slope = F.when(n > 1, (trend["xy"] - (n - 1) / 2 * y) / (n * (n * n - 1) / 12)).otherwise(0.0)
+    return F.when(n > 0, FORECAST_HORIZON * (y / n + slope * (n + FORECAST_HORIZON) / 2))
+
+
+def trend_history(days: DataFrame, span: int) -> DataFrame:
+    """Regression sums of whole series after each change: refresh_date and a struct for each metric.
+
+    ``days`` has the sums of each single day (``node``, from 0 to ``span`` - 1) from each
+    ``refresh_date`` that changed them.
+    """
+    while span > 1:
+        parent = F.floor(F.col("node") / BRANCHES)
+        so_far = Window.partitionBy(parent).orderBy("refresh_date")
+        latest = [F.last(F.when(F.col("node") % BRANCHES == k, F.struct(*METRICS)), ignorenulls=True).over(so_far).alias(f"part{k}")
+                  for k in range(BRANCHES)]
+        days = days.select(parent.alias("node"), "refresh_date", *latest).dropDuplicates(["node", "refresh_date"]).select(
+            "node", "refresh_date", *[_joined([F.col(f"part{k}")[m] for k in range(BRANCHES)]).alias(m) for m in METRICS])
+        span = -(-span // BRANCHES)
+    return days.drop("node")
 
 
 def kpi_history(lines: DataFrame) -> DataFrame:
@@ -32,31 +68,29 @@ def kpi_history(lines: DataFrame) -> DataFrame:
         F.count("day").alias("lines"), *[f(m).alias(f"{m}{end}") for m in METRICS for end, f in (("", F.sum), ("_n", F.count))],
     ).checkpoint()
 
-    # Each order day's totals hold from an arrival until the day before its next one.
+    first, last = arrived.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
     by_day = Window.partitionBy("day").orderBy("refresh_date")
-    last = arrived.agg(F.max("refresh_date")).scalar()
-    until = F.coalesce(F.date_sub(F.lead("refresh_date").over(by_day), 1), last)
-    known = arrived.where("day is not null").select(
-        "day", "refresh_date", until.alias("until"), *[F.sum(c).over(by_day).alias(c) for c in sums]).select(
-        "day", F.explode(F.sequence("refresh_date", "until")).alias("refresh_date"), *sums).join(
-        arrived.select("refresh_date").distinct(), "refresh_date", "left_semi")
-    values = known.select("refresh_date", "day", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.when(F.col(f"{m}_n") > 0, F.col(m) / F.col("delay_n") if m == "delay" else F.col(m))
-                 .alias("value")) for m in METRICS])).alias("v")).select("refresh_date", "day", "v.*").where("value is not null")
-    series = Window.partitionBy("refresh_date", "metric").orderBy("day")
-    group = ["refresh_date", "metric"]
-    model = fit_trend(values.withColumn("step", F.row_number().over(series) - 1), by=group)
-    predicted = forecast(model, "predicted", labels=None, by=group).groupBy("refresh_date").agg(*[
-        F.sum(F.when(F.col("metric") == m, F.col("predicted"))).alias(f"total_{m}_prediction") for m in METRICS])
+    totals = arrived.where("day is not null").select("day", "refresh_date", *[F.sum(c).over(by_day).alias(c) for c in sums])
+
+    def single(m: str) -> Column:
+        value = F.try_divide(m, "delay_n") if m == "delay" else F.col(m)
+        held = F.col(f"{m}_n") > 0
+        return F.struct(held.cast("double").alias("n"), F.when(held, value).otherwise(0.0).cast("double").alias("y"), F.lit(0.0).alias("xy"))
+
+    days = totals.select((F.unix_date("day") - F.lit(first or 0)).alias("node"), "refresh_date", *[single(m).alias(m) for m in METRICS])
+    trends = trend_history(days, 1 if first is None else last - first + 1).select(
+        "refresh_date", *[_next_values(F.col(m)).alias(f"total_{m}_prediction") for m in METRICS])
 
     so_far = Window.orderBy("refresh_date")
-    totals = arrived.groupBy("refresh_date").agg(F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in sums]).select(
-        "refresh_date", *[F.sum(c).over(so_far).alias(c) for c in ("lines", *sums)])
+    known = arrived.groupBy("refresh_date").agg(F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in sums]).join(
+        trends, "refresh_date", "left").select(
+        "refresh_date", *[F.sum(c).over(so_far).alias(c) for c in ("lines", *sums)],
+        *[F.last(f"total_{m}_prediction", ignorenulls=True).over(so_far).alias(f"total_{m}_prediction") for m in METRICS])
 
     def filled(value, name: str):
         return F.coalesce(value, F.lit(0.0)).alias(name)
 
-    return totals.join(predicted, "refresh_date", "left").select(
+    return known.select(
         "refresh_date", filled(F.col("sales"), "total_sales"), filled(F.col("profit"), "total_profit"),
         filled(F.try_divide("delay", "delay_n"), "avg_delay"), F.col("lines").alias("total_shipments"),
         *[filled(F.col(f"total_{m}_prediction"), f"total_{m}_prediction") for m in METRICS])
