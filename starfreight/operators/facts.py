@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfreight.operators.dimensions import CUSTOMER_GRAIN, PRODUCT_GRAIN
-from starfreight.operators.joins import lookup_key
+from starfreight.operators.joins import common_values, lookup_common_key, lookup_key
 from starfreight.operators.numbering import dense_number
 
 # Name of the table of keyed lines, stored beside the star: every fact column
@@ -27,6 +27,9 @@ KEYED_COLUMNS = (
     "sales", "profit", "shipping_delay", "is_late",
 )
 
+# Dimensions of up to this many members are left to adaptive execution, which broadcasts small ones.
+SMALL_DIMENSION = 100_000
+
 _KEYS = (
     "date_id", "customer_id", "customer_key", "product_id", "product_key",
     "shipping_mode_id", "order_region_id",
@@ -41,13 +44,15 @@ def attach_keys(
     dim_shipping_mode: DataFrame,
     category_lookup: DataFrame,
     region_lookup: DataFrame,
+    common: dict[str, list[int]] | None = None,
 ) -> DataFrame:
-    """Surviving lines with every dimension key, before fact ids are given.
+    """Surviving lines with every dimension key.
 
-    Adaptive execution broadcasts the dimensions that it measures as small and
-    splits skewed partitions of the others.  Customer and product are matched on
-    their whole grain, null equal to null, so no line is duplicated.
+    Adaptive execution broadcasts the dimensions that it measures as small.  ``common``
+    names, for a key of a large one, the values that many lines share.  Customer and
+    product are matched on their whole grain, null equal to null, so no line is duplicated.
     """
+    common = common or {}
     needed = sorted(
         {"line_no", "order_ts", "shipping_mode", "region", "sales", "profit",
          "shipping_delay", "is_late", *CUSTOMER_GRAIN, *PRODUCT_GRAIN}
@@ -55,8 +60,8 @@ def attach_keys(
     )
     keyed = lines.select(*needed)
     keyed = lookup_key(keyed, dim_date, [("order_ts", "date_time")], "date_id")
-    keyed = lookup_key(keyed, dim_customer, [(c, c) for c in CUSTOMER_GRAIN], "customer_key")
-    keyed = lookup_key(keyed, dim_product, [(c, c) for c in PRODUCT_GRAIN], "product_key")
+    for dimension, grain, key in ((dim_customer, CUSTOMER_GRAIN, "customer_key"), (dim_product, PRODUCT_GRAIN, "product_key")):
+        keyed = lookup_common_key(keyed, dimension, [(c, c) for c in grain], key, "line_no", common.get(key, []))
     keyed = lookup_key(
         keyed, dim_shipping_mode, [("shipping_mode", "shipping_mode_name")],
         "shipping_mode_id",
@@ -88,9 +93,12 @@ def keyed_facts(
     start: F.Column | int = 0,
 ) -> DataFrame:
     """Numbered surviving lines with every key: the table the three facts project."""
+    common = {key: common_values(lines, grain) for dimension, grain, key in (
+        (dim_customer, CUSTOMER_GRAIN, "customer_key"), (dim_product, PRODUCT_GRAIN, "product_key"))
+        if dimension.count() > SMALL_DIMENSION}
     return attach_keys(
         number_lines(lines, start), dim_date, dim_customer, dim_product, dim_shipping_mode,
-        category_lookup, region_lookup,
+        category_lookup, region_lookup, common,
     ).select(*KEYED_COLUMNS)
 
 
