@@ -16,6 +16,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_counted(rows: DataFrame, values: DataFrame, keys: list[str], count: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``values`` (unique on ``keys``), where a few keys may hold most rows.
+
+    ``values`` tells in ``count`` how many of the ``total`` rows have its keys.  Those of more
+    than a thousandth are at most a thousand; they go to every task, so their rows stay in place.
+    """
+    heavy = F.broadcast(values.where(F.col(count) * 1000 > total).drop(count))
+    light = values.where(F.col(count) * 1000 <= total).drop(count)
+    return rows.join(heavy, keys).unionByName(rows.join(heavy, keys, "left_anti").join(light, keys))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) reaches: (node, component).
 
@@ -27,11 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     both = edges.where("a is not null and b is not null")
     edges = keep(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    signature = None
+    size, signature = edges.count(), None
     while True:
         around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
+        large = (join_counted(around.where("b > a"), least, ["a"], "n", 2 * size).select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))).distinct())
         # Each node now points to smaller nodes or to itself; link those to the smallest.
         below = large.groupBy("a").agg(F.min("b").alias("m"))
@@ -41,4 +52,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == signature:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-        signature = now
+        size, signature = now[0], now

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starfreight.llm.components import connected_components, keep
+from starfreight.llm.components import connected_components, join_counted, keep
 from starfreight.llm.words import blocks, mix, shingles
 
 # 40 bands of 7 coordinates propose a pair of similarity 0.85 with probability
@@ -68,6 +68,14 @@ def sketch(row: np.ndarray, items: np.ndarray, rows: int, size: int) -> np.ndarr
     return bins.reshape(rows, size)
 
 
+def _digests(row: np.ndarray, items: np.ndarray, rows: int) -> list[np.ndarray]:
+    """Two digests of the set of items of each row."""
+    sums = [np.zeros(rows, np.uint64) for _ in range(2)]
+    for total, seed in zip(sums, (1, 2)):
+        np.add.at(total, row, mix(items * np.uint64(2 * seed + 1) + np.uint64(seed)))
+    return [total.view(np.int64) for total in sums]
+
+
 def _sketched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
@@ -78,21 +86,19 @@ def _sketched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), coordinates.shape[:2])
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, :, k])
-            sums = [np.zeros(block.rows, np.uint64) for _ in range(2)]
-            for total, seed in zip(sums, (1, 2)):
-                np.add.at(total, row, mix(items * np.uint64(2 * seed + 1) + np.uint64(seed)))
             full = count > 0
             ends = np.r_[0, np.cumsum(np.where(full, BANDS, 0))].astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(at, block.rows),
+                *(batch.column(c).slice(at, block.rows) for c in ("doc_id", "text_hash")),
                 pa.array(count.astype(np.int64)),
-                *(pa.array(total.view(np.int64), mask=~full) for total in sums),
+                *(pa.array(total, mask=~full) for total in _digests(row, items, block.rows)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].reshape(-1).view(np.int64))),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands"])
             at += block.rows
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text that has the digests asked for; others only share its doc_id."""
     for batch in batches:
         at = 0
         for block in blocks(batch.column("text")):
@@ -100,9 +106,12 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             edges = np.r_[0, np.cumsum(np.bincount(row, minlength=block.rows)) * 8].astype(np.int64)
             packed = pa.Array.from_buffers(pa.large_binary(), block.rows,
                                            [None, pa.py_buffer(edges), pa.py_buffer(items)])
+            own = np.ones(block.rows, dtype=bool)
+            for name, total in zip(("set_a", "set_b"), _digests(row, items, block.rows)):
+                own &= batch.column(name).slice(at, block.rows).to_numpy() == total
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).slice(at, block.rows) for c in ("node", "cluster", "places")]
-                + [packed.cast(pa.binary())], ["node", "cluster", "places", "items"])
+                + [packed.cast(pa.binary())], ["node", "cluster", "places", "items"]).filter(pa.array(own))
             at += block.rows
 
 
@@ -165,12 +174,13 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _compared(source: DataFrame, placed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links (a, b) between the members of ``placed`` (node, cluster, places).
+    """Links (a, b) between the members of ``placed`` (node, own, cluster, places).
 
-    Each of a member's ``places`` (one, two, block) takes it to the comparison
+    ``own`` tells a member's text by its doc_id and digests.  Each of its ``places`` (one, two, block) takes it to the comparison
     (cluster, one, two), as a member of ``block``.  See ``_linked`` for null ends.
     """
-    sets = source.join(placed, source.doc_id == placed.node).select("node", "cluster", "places", "text").mapInArrow(
+    wanted = placed.select("node", "cluster", "places", "own.*")
+    sets = source.join(wanted, "doc_id").select("node", "cluster", "places", "set_a", "set_b", "text").mapInArrow(
         lambda batches: _sets(batches, shingle_words), f"node long, cluster long, places {_PLACES}, items binary")
     return sets.select("node", "cluster", "items", F.inline("places")).groupBy("cluster", "one", "two").applyInArrow(
         lambda table: _linked(table, percent), "a long, b long")
@@ -186,12 +196,12 @@ def _blocks() -> Column:
 
 
 def _links(source: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Exact links (a, b) that join the members of each of ``clusters`` (node, component, n_shingles) as all their pairs would."""
+    """Exact links (a, b) that join the members of each of ``clusters`` (node, component, own, n_shingles) as all their pairs would."""
     zero, block, blocks = F.lit(0), F.col("block"), F.col("blocks")
     sizes = clusters.groupBy("component").agg(_blocks().alias("blocks"))
     members = clusters.join(sizes, "component").select(
-        "node", "n_shingles", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
-    first = members.select("node", "cluster", F.when(
+        "node", "own", "n_shingles", F.col("component").alias("cluster"), "blocks", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    first = members.select("node", "own", "cluster", F.when(
         block == 0, F.transform(F.sequence(zero, blocks - 1), lambda k: _place(zero, k, zero))).otherwise(
         F.array(_place(zero, block, block))).alias("places"))
     links = keep(_compared(source, first, shingle_words, percent))
@@ -203,13 +213,42 @@ def _links(source: DataFrame, clusters: DataFrame, shingle_words: int, percent:
     apart = keep(members.join(apart, "node", "left_semi"))
     parts = apart.groupBy("cluster").agg(_blocks().alias("parts"))
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))
-    ones = apart.join(parts, "cluster").select("node", "cluster", F.transform(
+    ones = apart.join(parts, "cluster").select("node", "own", "cluster", F.transform(
         F.sequence(F.lit(1), blocks - 1), lambda k: _place(part, k, zero)).alias("places"))
-    others = members.where("block > 0").join(parts, "cluster").select("node", "cluster", F.transform(
+    others = members.where("block > 0").join(parts, "cluster").select("node", "own", "cluster", F.transform(
         F.sequence(zero, F.col("parts") - 1), lambda k: _place(k, block, block)).alias("places"))
     return links.union(_compared(source, ones.union(others), shingle_words, percent))
 
 
+def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the hash of each text and a number for its group (null: linked with nothing)."""
+    source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    drawn = keep(source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        lambda batches: _sketched(batches, shingle_words),
+        "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>"))
+    usable = drawn.where("doc_id is not null and n_shingles > 0")
+    # Texts of equal sets are one node, known by its number: different texts may share a doc_id.
+    classes = keep(usable.groupBy("set_a", "set_b").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")).withColumn(
+        "node", F.monotonically_increasing_id()))
+    nodes, rows = classes.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    members = (usable.select("set_a", "set_b", "doc_id", "bands").join(classes.select("set_a", "set_b", "doc_id", "node"), ["set_a", "set_b", "doc_id"])
+               .select("node", F.explode("bands").alias("band")))
+    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("n")).where("hub < last").drop("last")
+    proposed = join_counted(members, hubs, ["band"], "n", nodes * BANDS).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    clusters = keep(connected_components(proposed).join(
+        classes.select("node", "n_shingles", F.struct("doc_id", "set_a", "set_b").alias("own")), "node"))
+    joined = connected_components(_links(source, clusters, shingle_words, percent))
+    groups = keep(classes.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    leaders = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    known = join_counted(groups.select("set_a", "set_b", "copies", "group"), leaders, ["group"], "n", nodes)
+    linked = join_counted(usable.drop("bands"), known, ["set_a", "set_b"], "copies", rows)
+    alone = drawn.where("doc_id is null or n_shingles = 0").withColumns({"group": F.lit(None).cast("long"), "component_id": F.col("doc_id")})
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id", "group"]
+    return linked.select(columns).union(alone.select(columns)).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -217,39 +256,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Two documents are linked when their sets share at least ``percent`` per cent of
     their union.  Returns one row per row of ``documents`` (doc_id, text, ...):
     doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and
-    kept (whether that is the row itself).
+    kept (whether that is the row's own).
 
-    A null, empty or blank text has no shingles and is linked with nothing.  Rows
-    that share a doc_id count as one document.  A row without doc_id is linked with
-    nothing: its component_id is null and it is kept.  Other columns are ignored.
+    A null, empty or blank text has no shingles and is linked with nothing.  Different
+    texts that share a doc_id are judged each by its own links.  A row without doc_id is
+    linked with nothing: its component_id is null and it is kept.  Other columns are ignored.
     """
-    source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    drawn = keep(source.mapInArrow(
-        lambda batches: _sketched(batches, shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
-    usable = drawn.where("doc_id is not null and n_shingles > 0")
-    classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"))
-    members = (usable.drop("n_shingles").join(classes, ["set_a", "set_b"]).where("doc_id = node")
-               .select("node", F.explode("bands").alias("band")))
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    proposed = members.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    clusters = keep(connected_components(proposed).join(sizes, "node"))
-    joined = connected_components(_links(source, clusters, shingle_words, percent))
-    groups = classes.join(joined, "node", "left").select(
-        "set_a", "set_b", F.coalesce("component", "node").alias("group"))
-    return drawn.join(groups, ["set_a", "set_b"], "left").select(
-        "doc_id", "n_shingles",
-        F.coalesce("group", "doc_id").alias("component_id"),
-        F.coalesce(F.col("doc_id") == F.coalesce("group", "doc_id"), F.lit(True)).alias("kept"))
+    return _grouped(documents, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group of near-duplicates, that of the smallest doc_id; all columns stay.
+    """One row of each group of near-duplicates, one of the smallest doc_id; all columns stay.
 
-    Rows that share a doc_id count as one document, so one of them stays.  Rows
-    without doc_id all stay.
+    Of repeated rows one stays, but different texts that share a doc_id all do.  So do
+    rows without doc_id.
     """
-    kept = near_duplicates(documents, shingle_words, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    known = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(documents.columns).union(documents.where("doc_id is null"))
+    grouped = _grouped(documents, shingle_words, percent).where("kept and doc_id is not null")
+    kept = grouped.groupBy("doc_id", "group").agg(F.min("text_hash").alias("text_hash")).select(
+        F.struct("doc_id", "text_hash").alias("_kept"))
+    known = documents.where("doc_id is not null").select(
+        F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("_kept"))
+    return known.join(kept, "_kept", "left_semi").dropDuplicates(["_kept"]).select("row.*").union(documents.where("doc_id is null"))
