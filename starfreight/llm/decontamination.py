@@ -9,6 +9,8 @@
    places.
 3. Repeated samples of embedding positions are compared with those of the items.
 4. What agrees in a sample is verified by its exact edit distance.
+
+Items too short to stand an edit are looked for word for word.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -24,7 +27,7 @@ from starfreight.llm.words import WHITE, blocks, mix
 
 # Share of an item's characters that may be edited.
 EDITS = 0.05
-# Shorter items occur by chance and are not looked for.
+# Shorter items have no room for an edit and count only as whole words.
 LEAST_CHARACTERS = 20
 # Sampled positions per table, and the share of embedding positions that agree at
 # the largest edit distance; both give the number of tables for the target recall.
@@ -59,6 +62,11 @@ def _lower(text: str) -> str:
     return text.encode("utf-8", "replace").translate(_LOWER.tobytes()).decode("utf-8")
 
 
+def _apart(left: str, right: str) -> bool:
+    """Whether a word may end between two neighbouring characters (see ``_word_starts`` for scripts without spaces)."""
+    return not (left.isalnum() and right.isalnum()) or max(left, right) >= "\u0800"
+
+
 def _grams(data: np.ndarray, bits: int) -> np.ndarray:
     """The place in a table of 2^bits of every sequence of eight bytes."""
     data = np.ascontiguousarray(data)
@@ -146,13 +154,18 @@ class PassageFinder:
     """Looks for the items, a list of (item_id, text), in texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, _lower(text)) for i, text in items if text and len(text) >= LEAST_CHARACTERS]
+        self.items = [(i, _lower(text)) for i, text in items if text and text.strip()]
+        short: dict[str, list[int]] = {}
         # At most one place in 64 is taken.
         self.bits = 6 + max(10, sum(len(text.encode()) for _, text in self.items).bit_length())
         self.table = np.zeros(1 << self.bits, dtype=np.uint64)
         self.edits = []
         classes: dict[int, list[tuple[int, bytes, int]]] = {}
         for number, (_, text) in enumerate(self.items):
+            if len(text) < LEAST_CHARACTERS:
+                short.setdefault(text.strip(), []).append(number)
+                self.edits.append(0)
+                continue
             data = text.encode()
             # One edit touches at most this many sequences.
             touched = _GRAM - 1 + max(len(c.encode()) for c in set(text))
@@ -166,6 +179,10 @@ class PassageFinder:
             for _, data, _ in items:
                 self.table[_grams(np.frombuffer(data, np.uint8), self.bits)] |= np.uint64(1 << k % 64)
         self.known = self.table != 0
+        self.short = ahocorasick.Automaton()
+        for text, numbers in short.items():
+            self.short.add_word(text, (len(text), numbers))
+        self.short.make_automaton()
 
     def find(self, data: np.ndarray, edges: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """The best place of every item in every row that holds it.
@@ -197,6 +214,14 @@ class PassageFinder:
             starts = _word_starts(data, places[full], edges)
             if len(starts):
                 self._verify(data, edges, group, starts, best)
+        if len(self.short):
+            for row, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+                text = data[low:high].tobytes().decode("utf-8", "replace")
+                for last, (length, numbers) in self.short.iter(text):
+                    start, end = last + 1 - length, last + 1
+                    if (start == 0 or _apart(text[start - 1], text[start])) and (end == len(text) or _apart(text[last], text[end])):
+                        for number in numbers:
+                            best.setdefault((row, number), (0, start, end))
         return [(row, self.items[number][0], start, end, distance)
                 for (row, number), (distance, start, end) in sorted(best.items())]
 
@@ -249,14 +274,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item counts as held where a stretch of the text is at most 5 % of the item's
     characters of edits away from it, A-Z lower-cased.  Each row of ``documents``
     gives one row for each item it holds, at the closest (then first) place, in code
-    points.  Null and empty texts hold nothing, and items that are null or shorter
-    than 20 characters are not looked for.  Other columns are ignored.
+    points.  Items under 20 characters count only word for word, between the borders of
+    words.  Null and empty texts hold nothing, and null, empty or blank items are in no
+    text.  Other columns are ignored.
 
     The benchmark is the query set: it goes to the workers in blocks of at most
     about 4 MB, and every block is looked for in all documents.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(
-        F.length("text") >= LEAST_CHARACTERS).distinct()
+        F.trim("text") != "").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil(size / ITEM_BYTES) or 1
     rows = documents.select(F.struct("doc_id").alias("row"), F.col("text").cast("string").alias("text"))
