@@ -2,14 +2,15 @@
 
 Each page is parsed once into text blocks, each with the path of elements that
 holds it.  Elements that say what they are (menus, footers, adverts, forms, reader
-comments and so on) are left out, and where a page declares an article, only the
-article counts, and all of it.
-
-The other pages of a host are merged into one style tree: each of its branches is a
-path of elements with all the ways in which pages fill it.  Entropy over the pages
-tells how much a branch matters.  Its presentation matters as far as pages arrange it
-differently, its content as far as they say different things there.  Branches of low
-importance, which the site repeats from page to page, are removed from each page.
+comments and so on) are left out.
+
+All pages of a host are merged into one style tree: each of its branches is a path of
+elements with all the ways in which pages fill it.  Entropy over the pages tells how
+much a branch matters.  Its presentation matters as far as pages arrange it differently,
+its content as far as they say different things there.  Branches of low importance, which
+the site repeats from page to page, are removed from each page.  Where a page declares an
+article, that corrects the choice: all of the article stays, and nothing else.
+
 Headings and paragraphs are no branches of their own: a title such as "Ingredients"
 may stand on every page, and belongs to the varying text around it.
 """
@@ -19,6 +20,8 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -131,26 +134,24 @@ class _Page(HTMLParser):
             self.text.append(data)
 
 
-def _hash(value: object) -> int:
+# Most pages of a site share their paths.
+@lru_cache(maxsize=100_000)
+def _hash(value: tuple[str, ...]) -> int:
     return int.from_bytes(hashlib.blake2b(repr(value).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def page_blocks(html: str) -> tuple[list[tuple[int | None, str]], list[tuple[int, int | None, int]]]:
-    """The text blocks of a page in order, without what is declared not to be the article, and its style tree.
-
-    A block is (branch, text), where the branch is a hash of the path that holds it, or
-    None in a declared article.  The tree has (branch, the branch above, style) for each
-    path; the style is a hash of how the page arranges what lies right below the path.
-    """
+def _read(html: str) -> list[tuple[tuple[str, ...], str, str, bool]]:
+    """The text blocks of a page in order: path, part, text, and whether a declared article holds it."""
     page = _Page()
     page.feed(html)
     page.close()
     page._finish()
-    article = [(None, text) for _, _, text, inside in page.blocks if inside]
-    if article:
-        return article, []
+    return page.blocks
+
+
+def _with_tree(found: list[tuple[tuple[str, ...], str, str, bool]]) -> tuple[list[tuple[int, str]], list[tuple[int, int | None, int]]]:
     below: dict[tuple[str, ...], list[str]] = {}
-    for path, part, _, _ in page.blocks:
+    for path, part, _, _ in found:
         for depth in range(len(path) + 1):
             children = below.setdefault(path[:depth], [])
             child = path[depth] if depth < len(path) else part
@@ -158,24 +159,41 @@ def page_blocks(html: str) -> tuple[list[tuple[int | None, str]], list[tuple[int
             if depth == len(path) or not children or children[-1] != child:
                 children.append(child)
     branches = {path: _hash(path) for path in below}
-    return ([(branches[path], text) for path, _, text, _ in page.blocks],
-            [(branch, branches[path[:-1]] if path else None, _hash(below[path])) for path, branch in branches.items()])
+    return ([(branches[path], text) for path, _, text, _ in found],
+            [(branch, branches[path[:-1]] if path else None, _hash(tuple(below[path]))) for path, branch in branches.items()])
+
+
+def page_blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[int, int | None, int]]]:
+    """The text blocks of a page in order, without what is declared not to be the article, and its style tree.
+
+    A block is (branch, text), where the branch is a hash of the path that holds it.  The
+    tree has (branch, the branch above, style) for each path; the style is a hash of how
+    the page arranges what lies right below the path.
+    """
+    return _with_tree(_read(html))
 
 
-_BLOCKS = pa.list_(pa.struct([("branch", pa.int64()), ("text", pa.string())]))
+_BLOCK = {"branch": pa.int64(), "text": pa.string()}
+_TREE = {"branch": pa.int64(), "above": pa.int64(), "style": pa.int64()}
 
 
-_TREE = pa.list_(pa.struct([("branch", pa.int64()), ("above", pa.int64()), ("style", pa.int64())]))
+def _lists(rows: list[list[tuple]], kinds: dict[str, pa.DataType]) -> pa.Array:
+    """An array of lists of structs with the fields ``kinds``."""
+    columns = [*zip(*(item for row in rows for item in row))] or [()] * len(kinds)
+    items = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], [*kinds])
+    return pa.ListArray.from_arrays(pa.array([0, *accumulate(len(row) for row in rows)], pa.int32()), items)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for start in range(0, whole.num_rows, 500):
             batch = whole.slice(start, 500)
-            found = [page_blocks(html.as_py() or "") for html in batch.column("html")]
-            blocks = [[{"branch": b, "text": t} for b, t in blocks] for blocks, _ in found]
-            trees = [[{"branch": b, "above": a, "style": s} for b, a, s in tree] for _, tree in found]
-            yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(blocks, _BLOCKS), pa.array(trees, _TREE)], ["page", "blocks", "tree"])
+            read = [_read(html.as_py() or "") for html in batch.column("html")]
+            found = [_with_tree(page) for page in read]
+            inside = [[x[3] for x in page] for page in read]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("page"), _lists([blocks for blocks, _ in found], _BLOCK), _lists([tree for _, tree in found], _TREE),
+                 pa.array([x if any(x) else None for x in inside], pa.list_(pa.bool_()))], ["page", "blocks", "tree", "article"])
 
 
 def host_of(url: Column) -> Column:
@@ -187,8 +205,7 @@ def host_of(url: Column) -> Column:
 def branch_importance(pages: DataFrame) -> DataFrame:
     """The style tree of each host: host, branch and importance (0 to 1).
 
-    ``pages`` has host, blocks and tree.  Pages with a declared article have no tree and
-    do not count; copies of one page count once.
+    ``pages`` has host, blocks and tree.  Copies of one page count once.
     """
     distinct = keep(pages.where("host <> '' and size(tree) > 0").select(
         "host", F.xxhash64("blocks").alias("copy"), "tree",
@@ -232,13 +249,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(F.struct("page_id", "url").alias("page"), F.col("html").cast("string").alias("html"))
     kind = rows.schema["page"].dataType.simpleString()
     parsed = keep(rows.mapInArrow(_parsed, f"page {kind}, blocks array<struct<branch:bigint,text:string>>, "
-                                  "tree array<struct<branch:bigint,above:bigint,style:bigint>>")
+                                  "tree array<struct<branch:bigint,above:bigint,style:bigint>>, article array<boolean>")
                   .withColumn("host", host_of(F.col("page.url").cast("string"))))
     dull = keep(branch_importance(parsed).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("branch").alias("dull")))
     if (dull.agg(F.sum(F.size("dull") + 1)).first()[0] or 0) <= BROADCAST_BRANCHES:
         dull = F.broadcast(dull)
-    left = F.when(F.col("dull").isNull(), F.col("blocks")).otherwise(
-        F.filter("blocks", lambda b: b["branch"].isNull() | ~F.array_contains("dull", b["branch"])))
+    telling = F.when(F.col("dull").isNull(), F.col("blocks")).otherwise(
+        F.filter("blocks", lambda b: ~F.array_contains("dull", b["branch"])))
+    left = F.when(F.col("article").isNull(), telling).otherwise(F.filter("blocks", lambda _, k: F.get("article", k)))
     return parsed.join(dull, "host", "left").select(
         "page.page_id", "page.url", F.array_join(F.transform(left, lambda b: b["text"]), "\n").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -347,6 +347,17 @@ def test_names_do_not_cut_a_declared_article(spark):
     assert {r.page_id: r.text for r in got.collect()} == {1: "Shares fell.\nOthers did so.\nDone.", 2: "Only here."}
 
 
+def test_pages_with_a_declared_article_count_in_the_style_tree(spark):
+    offer = "<div class=offer>Always the same offer</div>"
+    rows = [(k, f"http://a.example/{k}", f"<body>{offer}<article><p>{prose(k, 9)}</p><div>Same end</div></article></body>") for k in range(20)]
+    rows.append((20, "http://a.example/20", f"<body>{offer}<div class=story>{prose(20, 9)}</div></body>"))
+    blocks, tree = page_blocks(rows[0][2])
+    assert {b for b, _ in blocks} <= {b for b, _, _ in tree}
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # Only the other pages show that the offer is the site's, not the last page's.
+    assert got == {20: prose(20, 9)} | {k: f"{prose(k, 9)}\nSame end" for k in range(20)}
+
+
 def test_importance_equals_entropies_by_hand(spark):
     # Three pages: one shared line, one line of their own, and a list that each arranges differently.
     html = "<body><div id=a>Same</div><div id=b>{0}</div><ul id=c>{1}</ul></body>"
