@@ -28,6 +28,15 @@ def source(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+def test_dashboard_of_dated_lines_reads_totals_per_day(spark, source):
+    lines = surviving_lines(current_staging(spark, source))
+    star = dated_star(lines)
+    facts = {name: table for name, table in star.items() if name != DAILY_TOTALS}
+    assert DAILY_TOTALS in star and star[DAILY_TOTALS].count() == lines.select(F.to_date("order_ts")).distinct().count()
+    for found, expected in zip(Dashboard(star).summary_kpis().first(), Dashboard(facts).summary_kpis().first()):
+        assert found == pytest.approx(expected)
+
+
 def test_rows_that_a_join_left_together_are_numbered_in_place(spark):
     rows = [(k * 37 % 101 * 2**17, k % 7, f"t{k}") for k in range(500)]
     df = spark.createDataFrame(rows, "a long, b int, text string").repartition(8, "a")
