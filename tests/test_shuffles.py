@@ -28,6 +28,14 @@ def source(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+def test_text_of_lines_is_not_shuffled_for_their_keys(spark, source):
+    star, lines = current_star(spark, source), surviving_lines(current_staging(spark, source))
+    keyed = keyed_facts(lines, *[star[f"dim_{name}"] for name in ("date", "customer", "product", "shipping_mode")],
+                        read_table(spark, source, "category_lookup"), read_table(spark, source, "region_lookup"))
+    shuffled = _shuffled(keyed)
+    assert shuffled and not [line for line in shuffled if "city#" in line or "department#" in line]
+
+
 def test_dashboard_of_dated_lines_reads_totals_per_day(spark, source):
     lines = surviving_lines(current_staging(spark, source))
     star = dated_star(lines)
