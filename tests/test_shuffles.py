@@ -36,6 +36,12 @@ def test_text_of_lines_is_not_shuffled_for_their_keys(spark, source):
     assert shuffled and not [line for line in shuffled if "city#" in line or "department#" in line]
 
 
+def test_lines_are_not_shuffled_for_totals_per_day(spark, source):
+    star = current_star(spark, source)
+    days = star["dim_date"].hint("merge")
+    assert not [line for line in _shuffled(daily_totals(star["_keyed_lines"], days)) if "Scan parquet" in line or "Filter" in line and "sales#" in line]
+
+
 def test_dashboard_of_dated_lines_reads_totals_per_day(spark, source):
     lines = surviving_lines(current_staging(spark, source))
     star = dated_star(lines)
