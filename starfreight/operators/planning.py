@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ CLASS_A, CLASS_B = 0.8, 0.95
 STEADY, VARIABLE = 0.5, 1.0
 
 CUBE_LEVELS = {"by_month": "order_month", "by_region": "region", "by_category": "category_name", "by_mode": "shipping_mode"}
+# Combinations of an order or customer with the levels that one task splits, at most about so many:
+# its memory grows with them times the 16 subsets.
+CUBE_ROWS = 50_000
 
 SEGMENTS = 4
 # Customers from which the first centres are found, in this many attempts.
@@ -52,7 +57,9 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 
     Sums are cubed from totals of the finest combinations.  Distinct orders and
     customers can't be added up, so each is cubed by itself from its distinct
-    combinations, which keeps the rows that the cube multiplies few.
+    combinations.  All those of one order or customer are in one task, which splits them
+    by each subset of the levels and counts every combination once, so that only counts
+    are shuffled.
     """
     levels = list(CUBE_LEVELS.values())
     flags = [(F.grouping(c) == 0).alias(flag) for flag, c in CUBE_LEVELS.items()]
@@ -64,9 +71,15 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     sums = lines.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("sales").alias("s"), F.sum("profit").alias("p"), F.count_if("is_late").alias("l"))
     cubed = measured(sums.cube(*levels).agg(*flags, *[F.sum(c).alias(c) for c in "nspl"]),
                      lines=F.col("n"), total_sales=F.col("s"), total_profit=F.col("p"), late=F.col("l"))
+    parts = 1 + lines.count() // CUBE_ROWS
     for name, key in (("orders", "order_id"), ("customers", "customer_id")):
-        distinct = lines.select(*levels, key).distinct().cube(*levels).agg(*flags, F.count_distinct(key).alias("n"))
-        cubed = cubed.unionByName(measured(distinct, **{name: F.col("n")}))
+        places = lines.where(F.col(key).isNotNull()).select(*levels, key).distinct()
+        subsets = F.explode(F.array(*[F.struct(*[F.lit(on).alias(flag) for flag, on in zip(CUBE_LEVELS, chosen)])
+                                      for chosen in product((True, False), repeat=len(levels))]))
+        split = places.repartition(parts, key).select(key, *levels, subsets.alias("by")).select(
+            key, "by.*", *[F.when(F.col("by")[flag], F.col(c)).alias(c) for flag, c in CUBE_LEVELS.items()])
+        once = split.distinct()
+        cubed = cubed.unionByName(measured(once.groupBy(*CUBE_LEVELS, *levels).agg(F.count("*").alias("n")), **{name: F.col("n")}))
     totals = ("lines", "orders", "customers", "total_sales", "total_profit", "late")
     return cubed.groupBy(*CUBE_LEVELS, *levels).agg(*[F.sum(c).alias(c) for c in totals]).select(
         *CUBE_LEVELS, *levels, *totals[:-1], (F.col("late") / F.col("lines")).alias("late_rate"))

@@ -58,3 +58,19 @@ def test_rows_that_a_join_left_together_are_numbered_in_place(spark):
     assert len([line for line in _shuffled(numbered) if "text#" in line]) == 0
     assert [tuple(r)[:3] for r in numbered.orderBy("n").collect()] == sorted(rows)
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 501))
+
+
+def test_cube_counts_orders_once_and_in_many_tasks(spark, monkeypatch):
+    # Made-up lines, some without a region or an order.
+    rows = [(f"2017-0{k % 3 + 1}", None if k % 5 == 0 else f"r{k % 2}", f"c{k % 4}", "m", None if k % 11 == 0 else k // 3, k % 13, 1.0, 1.0, False)
+            for k in range(300)]
+    lines = spark.createDataFrame(rows, "order_month string, region string, category_name string, shipping_mode string, order_id long, "
+                                        "customer_id long, sales double, profit double, is_late boolean")
+    monkeypatch.setattr(planning, "CUBE_ROWS", 20)
+    cube = planning.sales_cube(lines)
+    assert cube._jdf.queryExecution().executedPlan().toString().count("Expand") == 1
+    expected = Counter()
+    for by in product((True, False), repeat=4):
+        for *levels, order in {(*[v if on else None for on, v in zip(by, r)], r[4]) for r in rows if r[4] is not None}:
+            expected[(*by, *levels)] += 1
+    assert {tuple(r)[:8]: r.orders for r in cube.collect() if r.orders} == expected
