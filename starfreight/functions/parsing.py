@@ -57,21 +57,20 @@ def parse_timestamp(c: Column | str) -> Column:
     """Text to a time-zone-free timestamp, or null.
 
     The whole text must have one of the accepted shapes and name a real
-    calendar time; impossible dates such as 2016-13-40 give null.  The text
-    is split once and the date fields are picked by shape outside of any
-    branch, so common-subexpression elimination evaluates the split and each
-    shape test once per row.  Missing-value tokens match neither shape.
+    calendar time; impossible dates such as 2016-13-40 give null.  Without one
+    of the shapes there is no year.  So the timestamp itself needs no branch, and
+    the text is split once per row: inside a branch, common expressions are
+    evaluated each time.  Missing-value tokens match neither shape.
     """
     c = _col(c)
     parts = _fields(c)
     us = c.rlike(US_TIMESTAMP)
     iso = c.rlike(ISO_TIMESTAMP)
-    year = F.when(us, F.get(parts, 2)).otherwise(F.get(parts, 0)).try_cast("int")
+    year = F.when(us, F.get(parts, 2)).when(iso, F.get(parts, 0)).try_cast("int")
     month = F.when(us, F.get(parts, 0)).otherwise(F.get(parts, 1)).try_cast("int")
     day = F.when(us, F.get(parts, 1)).otherwise(F.get(parts, 2)).try_cast("int")
-    made = F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         year, month, day, _part(parts, 3, 0), _part(parts, 4, 0), _part(parts, 5, 0))
-    return F.when(us | iso, made)
 
 
 def parse_number(c: Column | str) -> Column:

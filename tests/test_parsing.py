@@ -91,3 +91,10 @@ def test_cutoff_literal_is_not_shifted_by_the_session_zone(spark):
         assert got == dt.datetime(2017, 7, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_the_text_of_a_timestamp_is_split_once(spark):
+    parsed = spark.range(3).select(F.concat(F.lit("1/2/2015 3:4"), F.col("id").cast("string")).alias("t")).select(parse_timestamp("t"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = parsed._jdf.queryExecution().explainString(mode)
+    assert 1 <= code.count(".split(") <= 2
