@@ -23,6 +23,8 @@ from starfreight.operators.clean import clean_order_lines, surviving_lines
 from starfreight.sources.storage import exists, new_version
 
 DAY_MICROS = 86_400_000_000
+# Tasks among which the lines of a batch are dealt.
+TASKS_PER_CORE = 4
 BATCH_TOTALS = ("full_date date, lines long, total_sales double, dropped_late long, "
                 "batch_id long, attempt string")
 
@@ -38,6 +40,17 @@ def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def _dated_sales(lines: DataFrame) -> DataFrame:
+    """What daily totals need of the surviving lines of a stream, parsed by all cores however few row groups its files have.
+
+    The parsed values leave as the row of an array, so that Spark parses them once: a filter
+    on plain columns would be moved before the parsing and repeat it.
+    """
+    tasks = TASKS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    cleaned = clean_order_lines(lines, prepare=lambda kept: kept.repartition(tasks, "line_no"))
+    return surviving_lines(cleaned.select(F.inline(F.array(F.struct("order_ts", "ship_ts", "sales", "ingest_ts")))))
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -92,8 +105,7 @@ def stream_daily_sales(spark: SparkSession, source: str, out: str,
                        max_files_per_trigger: int | None = None,
                        glob: str | None = None) -> DataFrame:
     """Per-day lines and sales of all surviving lines, late ones included."""
-    lines = surviving_lines(clean_order_lines(
-        order_line_stream(spark, source, max_files_per_trigger, glob)))
+    lines = _dated_sales(order_line_stream(spark, source, max_files_per_trigger, glob))
     _stream_totals(lines, F.lit(True), out)
     return read_totals(spark, out).where(F.col("total_sales").isNotNull()).drop("dropped_late")
 
@@ -108,8 +120,7 @@ def stream_daily_sales_with_lateness(
     lines are rejected and counted per day as dropped_late.  A line without an
     arrival time is rejected.
     """
-    lines = surviving_lines(clean_order_lines(
-        order_line_stream(spark, source, max_files_per_trigger, glob)))
+    lines = _dated_sales(order_line_stream(spark, source, max_files_per_trigger, glob))
     lag = F.expr("timestampdiff(MICROSECOND, order_ts, ingest_ts)")
     _stream_totals(lines, F.coalesce(lag <= accept_days * DAY_MICROS, F.lit(False)), out)
     return read_totals(spark, out)

@@ -132,3 +132,11 @@ def test_jobs_stream_a_table_of_many_files_and_read_only_new_ones(spark, dated_l
     # Replacing a file that was read starts afresh.
     dated_lines([(3, "1/6/2015 8:00", "2015-01-07 00:00:00", "1")]).write.mode("overwrite").parquet(str(table))
     assert _by_day(jobs.streaming_daily_sales(spark, str(tmp_path))) == {"2015-01-06": (1, 1.0)}
+
+
+def test_lines_of_one_row_group_are_parsed_once_and_by_all_cores(spark, dated_lines):
+    lines = dated_lines([(1, "1/5/2015 8:00", "2015-01-06 00:00:00", "5")]).coalesce(1)
+    dated = ingest._dated_sales(lines)
+    assert dated.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    plan = dated._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    assert [line for line in plan if "Filter" in line] and not [line for line in plan if "Filter" in line and "make_timestamp" in line]
