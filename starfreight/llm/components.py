@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from starfreight.config import shared_dir
 
+# Rows of a few numbers that one task works on at least, if there are so many.
+TASK_ROWS = 100_000
+
 
 def keep(df: DataFrame) -> DataFrame:
     """``df`` computed once into the shared checkpoint folder, with its lineage cut."""
@@ -16,6 +19,15 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gather(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which holds about ``rows`` rows, in no more partitions than they fill.
+
+    Every task leaves files behind for each shuffle after it, and the driver keeps a record
+    of it.  Over many passes those of nearly empty tasks would outgrow the data.
+    """
+    return df.coalesce(1 + rows // TASK_ROWS)
+
+
 def join_counted(rows: DataFrame, values: DataFrame, keys: list[str], count: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``values`` (unique on ``keys``), where a few keys may hold most rows.
 
@@ -40,15 +52,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = keep(both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     size, signature = edges.count(), None
     while True:
+        edges = gather(edges, size)
         around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
         large = (join_counted(around.where("b > a"), least, ["a"], "n", 2 * size).select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least.select("a", F.col("m").alias("b"))).distinct())
+                 .union(least.select("a", F.col("m").alias("b"))))
+        large = gather(gather(large, 2 * size).distinct(), 2 * size)
         # Each node now points to smaller nodes or to itself; link those to the smallest.
         below = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = keep(large.join(below, "a").select(F.explode(F.array(
+        linked = large.join(below, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")),
-            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*").distinct())
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
+        edges = keep(gather(gather(linked, 2 * size).distinct(), 2 * size))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == signature:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

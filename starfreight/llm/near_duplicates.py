@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starfreight.llm.components import connected_components, join_counted, keep
+from starfreight.llm.components import connected_components, gather, join_counted, keep
 from starfreight.llm.words import blocks, mix, shingles
 
 # 40 bands of 7 coordinates propose a pair of similarity 0.85 with probability
@@ -232,14 +232,16 @@ def _grouped(documents: DataFrame, shingle_words: int, percent: int) -> DataFram
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")).withColumn(
         "node", F.monotonically_increasing_id()))
     nodes, rows = classes.agg(F.count("*"), F.coalesce(F.sum("copies"), F.lit(0))).first()
+    usable, classes = gather(usable, rows * BANDS), gather(classes, nodes)
     members = (usable.select("set_a", "set_b", "doc_id", "bands").join(classes.select("set_a", "set_b", "doc_id", "node"), ["set_a", "set_b", "doc_id"])
                .select("node", F.explode("bands").alias("band")))
+    members = gather(members, nodes * BANDS)
     hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("n")).where("hub < last").drop("last")
     proposed = join_counted(members, hubs, ["band"], "n", nodes * BANDS).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = keep(connected_components(proposed).join(
-        classes.select("node", "n_shingles", F.struct("doc_id", "set_a", "set_b").alias("own")), "node"))
+    clusters = gather(keep(connected_components(proposed).join(
+        classes.select("node", "n_shingles", F.struct("doc_id", "set_a", "set_b").alias("own")), "node")), nodes)
     joined = connected_components(_links(source, clusters, shingle_words, percent))
-    groups = keep(classes.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")))
+    groups = gather(keep(classes.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))), nodes)
     leaders = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
     known = join_counted(groups.select("set_a", "set_b", "copies", "group"), leaders, ["group"], "n", nodes)
     linked = join_counted(usable.drop("bands"), known, ["set_a", "set_b"], "copies", rows)

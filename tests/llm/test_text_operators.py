@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from starfreight.llm import boosted_trees, decontamination, near_duplicates as near_duplicates_module, secret_scan
+from starfreight.llm import boosted_trees, components, decontamination, near_duplicates as near_duplicates_module, secret_scan
 from starfreight.llm.decontamination import PassageFinder, edit_match, find_passages, remove_contaminated
 from starfreight.llm.licenses import TEMPLATES, find_licenses
 from starfreight.llm.near_duplicates import keep_one_of_each, near_duplicates, shared_counts, sketch
@@ -406,3 +406,18 @@ def test_shards_fit_their_limit(spark, odd):
     names = sorted(sizes.index)
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
     assert assign_shards(odd, "doc_id", "depth", 10).count() == odd.count() and assign_shards(odd.limit(0), "doc_id", "row", 10).count() == 0
+
+
+def test_few_links_are_joined_in_few_tasks(spark, monkeypatch):
+    parts, keep = [], components.keep
+    monkeypatch.setattr(components, "keep", lambda df: parts.append(df.rdd.getNumPartitions()) or keep(df))
+    links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(30, 31)], "a long, b long").repartition(8)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = {r.node: r.component for r in components.connected_components(links).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {**{k: 0 for k in range(21)}, 30: 30, 31: 30}
+    assert len(parts) > 2 and set(parts[1:]) == {1}
