@@ -51,6 +51,27 @@ def test_dashboard_of_dated_lines_reads_totals_per_day(spark, source):
         assert found == pytest.approx(expected)
 
 
+def test_dated_lines_are_not_shuffled_to_find_their_date(spark, source):
+    lines = surviving_lines(current_staging(spark, source))
+    # With many lines, Spark takes their dates for a large table too.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dated_star(lines)["fact_sales"]._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not [line for line in plan if "Exchange hashpartitioning" in line and "order_ts#" in line]
+
+
+def test_numbering_shuffles_joined_keys_once_to_count_them(spark):
+    keys, texts = (spark.createDataFrame([(k * 2**17, k) for k in range(500)], f"a long, {c} long") for c in "bc")
+    numbered = dense_number_composite(keys.join(texts.hint("merge"), "a"), ["a", "b"], "n")
+    assert [r.n for r in numbered.orderBy("a").collect()] == list(range(1, 501))
+    numbered.collect()
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].split("\n")
+    # Each side of the join is shuffled once with its columns, and once as keys alone.
+    assert len([line for line in plan if "- Exchange hashpartitioning(a#" in line]) == 4
+
+
 def test_rows_that_a_join_left_together_are_numbered_in_place(spark):
     rows = [(k * 37 % 101 * 2**17, k % 7, f"t{k}") for k in range(500)]
     df = spark.createDataFrame(rows, "a long, b int, text string").repartition(8, "a")
