@@ -179,9 +179,10 @@ def read_order_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     records, headers = read_records(spark, paths)
     places = with_places(headers, F.col("header"), "file", ";", ORDER_HEADERS, REQUIRED_COLUMNS)
-    # One row for each file, of which a read lists all anyway.
+    # One row for each file, of which a read lists all anyway.  It goes to every task: a join by file
+    # would bring all records of a large file to one task.
     places = places.withColumn("file_no", F.row_number().over(Window.orderBy("file")) - 1)
     line_no = F.shiftleft(F.col("file_no").cast("long"), RECORD_BITS) + F.col("record")
     arrived = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("changed") / 1_000_000)
-    fields = with_fields(records.join(places, "file").select(line_no.alias("line_no"), arrived.alias("ingest_ts"), F.col("text").alias("record"), "place"), ";", ORDER_HEADERS)
+    fields = with_fields(records.join(F.broadcast(places), "file").select(line_no.alias("line_no"), arrived.alias("ingest_ts"), F.col("text").alias("record"), "place"), ";", ORDER_HEADERS)
     return fields.select("line_no", "ingest_ts", *order_lines(fields))

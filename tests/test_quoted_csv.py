@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 
@@ -86,3 +87,15 @@ def test_order_files_find_their_columns_by_header(small_splits, tmp_path):
     (tmp_path / "2.csv").write_text(";".join(sorted(NAMED_HEADERS - {"Latitude"})))
     with pytest.raises(ValueError, match="2.csv lacks the headers Latitude"):
         read_order_files(small_splits, [str(tmp_path / "2.csv")])
+
+
+def test_records_of_one_file_stay_in_many_tasks(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text(";".join(names[0] for names in ORDER_HEADERS.values()) + "\n" + (";" * (len(ORDER_HEADERS) - 1) + "\n") * 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_order_files(spark, [str(path)])
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert lines.count() == 50 and not re.search(r"Exchange hashpartitioning\(file#\d+, \d+\)", plan)
